@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskcohort.functions.vocab import VITALS
-from riskcohort.operators.sizing import broadcast_if_small
 
 
 def _members(df: DataFrame, cohort: DataFrame | None) -> DataFrame:
@@ -105,7 +104,7 @@ def frequent_categories(
 
 def frequent_family(frequent: DataFrame, family: str, name: str) -> DataFrame:
     col = F.col("category").cast("int") if family == "prefix" else F.col("category")
-    return broadcast_if_small(frequent.where(F.col("family") == family).select(col.alias(name)))
+    return frequent.where(F.col("family") == family).select(col.alias(name))
 
 
 def diagnosis_flags(diagnoses: DataFrame, cohort: DataFrame, frequent_prefixes: DataFrame) -> DataFrame:

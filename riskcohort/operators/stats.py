@@ -1,8 +1,7 @@
 """Distributed order statistics that never gather a whole group into one task.
 
 * `exact_quantiles` brackets each target rank with `percentile_approx`, then
-  ranks only the distinct values inside the bracket. A group whose bracket
-  misses the target rank is redone over its full value range.
+  ranks only the distinct values inside the bracket.
 * `running_sums` computes per-group cumulative sums in a sort order in two
   levels: totals per bucket, offsets over the (few) buckets of a group, then
   a window inside each bucket only.
@@ -15,7 +14,6 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskcohort.operators.sizing import broadcast_if_small
 
 DEFAULT_ACCURACY = 100_000
 
@@ -41,7 +39,6 @@ def _quantiles_in_brackets(
     lo_all = F.least(*[F.col(f"_a{i}") for i in range(k)]) if k > 1 else F.col("_a0")
     hi_all = F.greatest(*[F.col(f"_b{i}") for i in range(k)]) if k > 1 else F.col("_b0")
     b = brackets.select(*group_cols, "_n", lo_all.alias("_lo"), hi_all.alias("_hi"))
-    b = broadcast_if_small(b)
     joined = values.join(b, group_cols)
     below = joined.groupBy(*group_cols).agg(F.sum(F.when(F.col(value_col) < F.col("_lo"), 1).otherwise(0)).alias("_below"))
     inside = (
@@ -75,6 +72,11 @@ def exact_quantiles(
     Same definition as the default of NumPy and pandas: position p * (n - 1).
     Null values are ignored; a group with no values is absent. Returns the
     group columns, `n` and one column per probability.
+
+    Groups of at most 2 * accuracy values are ranked whole; larger groups rank
+    only the values between approximate quantiles taken a few rank-error
+    margins (n / accuracy each) below and above every target, so no task ever
+    holds more than about max(2 * accuracy, 8 * n / accuracy) distinct values.
     """
     names = names or [f"q{i}" for i in range(len(probs))]
     values = df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
@@ -86,34 +88,19 @@ def exact_quantiles(
         F.max("_v").alias("_max"),
     )
     k = len(probs)
+    small = F.col("_n") <= 2 * accuracy
     brackets = approx.select(
         *group_cols,
         "_n",
-        "_min",
-        "_max",
-        *[F.col("_ab")[i].alias(f"_a{i}") for i in range(k)],
-        *[F.col("_ab")[k + i].alias(f"_b{i}") for i in range(k)],
-    )
-    first = _quantiles_in_brackets(values, brackets, group_cols, "_v", probs)
-    ok = F.lit(True)
-    for i in range(k):
-        ok = ok & F.col(f"_vlo{i}").isNotNull() & F.col(f"_vhi{i}").isNotNull()
-    good = first.where(ok)
-    # Groups the approximate bracket missed are ranked again over [min, max].
-    missed = brackets.join(good.select(*group_cols), group_cols, "left_anti")
-    full = missed.select(
-        *group_cols,
-        "_n",
-        *[F.col("_min").alias(f"_a{i}") for i in range(k)],
-        *[F.col("_max").alias(f"_b{i}") for i in range(k)],
+        *[F.when(small, F.col("_min")).otherwise(F.col("_ab")[i]).alias(f"_a{i}") for i in range(k)],
+        *[F.when(small, F.col("_max")).otherwise(F.col("_ab")[k + i]).alias(f"_b{i}") for i in range(k)],
     )
-    second = _quantiles_in_brackets(values.join(missed.select(*group_cols), group_cols, "left_semi"), full, group_cols, "_v", probs)
-    both = good.unionByName(second)
+    ranked = _quantiles_in_brackets(values, brackets, group_cols, "_v", probs)
     outs = []
     for i, p in enumerate(probs):
         _, _, frac = _ranks_for(p, F.col("_n"))
         outs.append((F.col(f"_vlo{i}") + (F.col(f"_vhi{i}") - F.col(f"_vlo{i}")) * frac).alias(names[i]))
-    return both.select(*group_cols, F.col("_n").alias("n"), *outs)
+    return ranked.select(*group_cols, F.col("_n").alias("n"), *outs)
 
 
 def exact_median(df: DataFrame, group_cols: list[str], value_col: str, name: str = "median") -> DataFrame:
@@ -126,7 +113,6 @@ def quantile_buckets(df: DataFrame, group_cols: list[str], value_col: str, n_buc
         return df.withColumn("_bucket", F.lit(0))
     probs = [i / n_buckets for i in range(1, n_buckets)]
     bounds = df.groupBy(*group_cols).agg(F.percentile_approx(value_col, probs, 10 * n_buckets).alias("_bounds"))
-    bounds = broadcast_if_small(bounds)
     v = F.col(value_col)
     return df.join(bounds, group_cols).withColumn(
         "_bucket", F.size(F.filter("_bounds", lambda b: b < v))

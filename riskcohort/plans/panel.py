@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from riskcohort.functions import vocab as V
 from riskcohort.operators import features as FT
-from riskcohort.operators.sizing import broadcast_if_small
 
 
 class CohortPanel:
@@ -28,7 +27,7 @@ class CohortPanel:
     @cached_property
     def frequent(self) -> DataFrame:
         s = self.study
-        return FT.frequent_categories(s.diagnoses, s.labs, self.cohort, self.config.min_prefix_rows, self.min_test_rows)
+        return s.keep(FT.frequent_categories(s.diagnoses, s.labs, self.cohort, self.config.min_prefix_rows, self.min_test_rows))
 
     @cached_property
     def frequent_prefixes(self) -> DataFrame:
@@ -42,7 +41,7 @@ class CohortPanel:
     def lab_values(self) -> DataFrame:
         """Yearly mean lab values of members for frequent tests."""
         members = self.study.year_labs.join(self.cohort.select("patient_id"), "patient_id", "left_semi")
-        return members.join(self.frequent_tests, "test", "left_semi")
+        return self.study.keep(members.join(self.frequent_tests, "test", "left_semi"))
 
     @cached_property
     def vitals(self) -> DataFrame:
@@ -50,41 +49,41 @@ class CohortPanel:
 
     @cached_property
     def dx_flags(self) -> DataFrame:
-        return FT.diagnosis_flags(self.study.diagnoses, self.cohort, self.frequent_prefixes)
+        return self.study.keep(FT.diagnosis_flags(self.study.diagnoses, self.cohort, self.frequent_prefixes))
 
     @cached_property
     def med_flags(self) -> DataFrame:
-        return FT.medication_flags(self.study.med_classes, self.cohort)
+        return self.study.keep(FT.medication_flags(self.study.med_classes, self.cohort))
 
     @cached_property
     def rows(self) -> DataFrame:
-        return FT.panel_rows(
+        return self.study.keep(FT.panel_rows(
             self.cohort, self.study.patients, self.config.baseline, self.lab_values, self.vitals, self.dx_flags, self.med_flags
-        )
+        ))
 
     @cached_property
     def carried_labs(self) -> DataFrame:
-        return FT.carry_forward(self.rows, self.lab_values, "test")
+        return self.study.keep(FT.carry_forward(self.rows, self.lab_values, "test"))
 
     @cached_property
     def ever(self) -> DataFrame:
-        return FT.ever_flags(self.rows, self.dx_flags)
+        return self.study.keep(FT.ever_flags(self.rows, self.dx_flags))
 
     def meds_carried(self, n: int) -> DataFrame:
         return FT.carry_forward_rows(self.rows, self.med_flags, "class_id", n)
 
     @cached_property
     def top_tests(self) -> DataFrame:
-        return FT.top_tests(self.carried_labs, self.config.baseline, self.config.n_tests)
+        return self.study.keep(FT.top_tests(self.carried_labs, self.config.baseline, self.config.n_tests))
 
     @cached_property
     def top_codes(self) -> DataFrame:
         c = self.config
-        return FT.top_codes(self.ever, c.baseline, c.n_codes, list(c.barred_prefixes), c.drop_250)
+        return self.study.keep(FT.top_codes(self.ever, c.baseline, c.n_codes, list(c.barred_prefixes), c.drop_250))
 
     def baseline_labs(self) -> DataFrame:
         """(patient_id, test, value) carried-forward values of top tests at baseline."""
-        tests = broadcast_if_small(self.top_tests.select("test"))
+        tests = self.top_tests.select("test")
         return (
             self.carried_labs.where(F.col("year") == self.config.baseline)
             .join(tests, "test", "left_semi")
@@ -114,7 +113,7 @@ class CohortPanel:
         ).select("patient_id", "f.feature", "f.value")
         labs = self.carried_labs.where(F.col("year") == b)
         if tests is None:
-            labs = labs.join(broadcast_if_small(self.top_tests.select("test")), "test", "left_semi")
+            labs = labs.join(self.top_tests.select("test"), "test", "left_semi")
         else:
             labs = labs.where(F.col("test").isin(tests))
         lab_rows = labs.select("patient_id", F.col("test").alias("feature"), "value")

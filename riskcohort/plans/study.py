@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from riskcohort.functions import clinical as C
 from riskcohort.functions import vocab as V
 from riskcohort.operators import cleaning, cohorts, features
+from riskcohort.operators.sizing import cut_lineage
 from riskcohort.sources.tables import Tables
 
 
@@ -51,16 +52,28 @@ class StudyConfig:
 class Study:
     """Lazy DataFrames of one study over one folder of extracts."""
 
-    def __init__(self, spark: SparkSession, folder: str, config: StudyConfig | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str, config: StudyConfig | None = None, materialize: bool = True
+    ):
         self.spark = spark
         self.folder = folder
         self.config = config or StudyConfig()
         self.tables = Tables(spark, folder)
+        self.materialize = materialize
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Materialise a per-patient table that many later steps reuse.
+
+        Cohorts, labels and panel pieces are small next to the raw events but
+        feed dozens of joins; cutting their lineage keeps every later plan
+        short and computes each of them once.
+        """
+        return cut_lineage(df) if self.materialize else df
 
     # ---- cleaned tables -------------------------------------------------
     @cached_property
     def patients(self) -> DataFrame:
-        return cleaning.clean_patients(self.tables.demographics)
+        return self.keep(cleaning.clean_patients(self.tables.demographics))
 
     @cached_property
     def vitals(self) -> DataFrame:
@@ -127,7 +140,7 @@ class Study:
     @cached_property
     def diabetes(self) -> DataFrame:
         c = self.config
-        return cohorts.diabetes_cohort(
+        return self.keep(cohorts.diabetes_cohort(
             self.labs,
             self.diagnoses,
             self.med_classes,
@@ -138,12 +151,12 @@ class Study:
             hba1c_threshold=c.diabetes_hba1c,
             diabetes_prefix=c.diabetes_prefix,
             antidiabetic_class=c.antidiabetic_class,
-        )
+        ))
 
     @cached_property
     def prediabetes(self) -> DataFrame:
         c = self.config
-        return cohorts.prediabetes_cohort(
+        return self.keep(cohorts.prediabetes_cohort(
             self.labs,
             self.diagnoses,
             self.vitals,
@@ -154,7 +167,7 @@ class Study:
             low=c.prediabetes_low,
             high=c.diabetes_hba1c,
             code_text=c.prediabetes_code,
-        )
+        ))
 
     def cohort(self, population: str) -> DataFrame:
         if population == "diabetes":
@@ -177,14 +190,14 @@ class Study:
             )
             low_gfr = self.egfr("ckd-epi").where(F.col("egfr") < c.egfr_level).select("patient_id", "year")
             extra["renal"] = [albumin, low_gfr]
-        return cohorts.outcome_onset(self.diagnoses, patterns=c.outcome_patterns, extra=extra)
+        return self.keep(cohorts.outcome_onset(self.diagnoses, patterns=c.outcome_patterns, extra=extra))
 
     @cached_property
     def labels(self) -> DataFrame:
         c = self.config
-        return cohorts.training_labels(
+        return self.keep(cohorts.training_labels(
             self.cohorts, self.outcome_onset, list(c.outcomes), baseline=c.baseline, horizon=c.horizon
-        )
+        ))
 
     def population_labels(self, population: str) -> DataFrame:
         return self.labels.where(F.col("population") == population)
