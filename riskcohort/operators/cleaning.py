@@ -108,14 +108,18 @@ def medication_classes(medications: DataFrame, drug_names: DataFrame, drug_class
     )
 
 
-def clean_labs(lab_results: DataFrame) -> DataFrame:
-    """Lab readings with normalised test names; value 0 means not measured and is dropped."""
+def clean_labs(lab_results: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Lab readings with normalised test names; value 0 means not measured and is dropped.
+
+    `keep` names raw columns (such as loaded_at) carried through unchanged.
+    """
     return lab_results.select(
         "patient_id",
         C.period_year("sampled_on").alias("year"),
         C.period_date("sampled_on").alias("event_date"),
         C.lab_test_name("test_name").alias("test"),
         F.col("result_value").alias("test_outcome"),
+        *keep,
     ).where(
         F.col("year").isNotNull()
         & F.col("test").isNotNull()
