@@ -34,15 +34,19 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame that iterative work reuses many times.
 
-    With a shared checkpoint folder the result is checkpointed there, which
-    also survives the loss of the executors that computed it. Without one it is
-    persisted to memory and disk; lost blocks are then recomputed from lineage.
+    With a shared checkpoint folder the rows are written there once as a
+    Parquet table and read back: the plan is computed a single time (an RDD
+    checkpoint would compute it twice), later plans start from the files, and
+    the table survives the loss of the executors that computed it. Without a
+    shared folder it is persisted to memory and disk; lost blocks are then
+    recomputed from lineage.
     """
     spark = df.sparkSession
     folder = checkpoint_dir(spark)
     if folder:
-        spark.sparkContext.setCheckpointDir(folder)
-        return df.checkpoint(eager=True)
+        path = f"{folder.rstrip('/')}/riskcohort-tables/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out

@@ -118,3 +118,36 @@ class CohortPanel:
             labs = labs.where(F.col("test").isin(tests))
         lab_rows = labs.select("patient_id", F.col("test").alias("feature"), "value")
         return demo.unionByName(vit).unionByName(lab_rows).where(F.col("value").isNotNull())
+
+    def baseline_matrix(self, features: list[str]) -> DataFrame:
+        """(patient_id, x): every member's baseline values of `features` as one array.
+
+        Age and sex come from the baseline panel row; vitals and lab tests are
+        their last yearly value carried forward to baseline along the panel
+        rows. A feature without any value is null in the array.
+        """
+        b = self.config.baseline
+        vital_names = [f for f in features if f in V.VITALS]
+        tests = [f for f in features if f not in V.VITALS and f not in ("age", "sex")]
+        demo = self.rows.where(F.col("year") == b).select(
+            "patient_id",
+            F.explode(
+                F.array(
+                    F.struct(F.lit("age").alias("feature"), F.col("age").cast("double").alias("value")),
+                    F.struct(F.lit("sex").alias("feature"), F.col("sex").cast("double").alias("value")),
+                )
+            ).alias("f"),
+        ).select("patient_id", "f.feature", "f.value")
+        vit = FT.vitals_long(self.vitals).where(F.col("measure").isin(vital_names))
+        vit = FT.carry_forward(self.rows, vit, "measure").where(F.col("year") == b)
+        labs = self.study.year_labs.join(self.cohort.select("patient_id"), "patient_id", "left_semi")
+        labs = FT.carry_forward(self.rows, labs.where(F.col("test").isin(tests)), "test").where(F.col("year") == b)
+        long = demo.unionByName(vit.select("patient_id", F.col("measure").alias("feature"), "value")).unionByName(
+            labs.select("patient_id", F.col("test").alias("feature"), "value")
+        )
+        wide = long.groupBy("patient_id").agg(
+            F.array(*[F.max(F.when(F.col("feature") == f, F.col("value"))) for f in features]).alias("x")
+        )
+        members = self.cohort.select("patient_id")
+        empty = F.array(*[F.lit(None).cast("double") for _ in features])
+        return members.join(wide, "patient_id", "left").select("patient_id", F.coalesce(F.col("x"), empty).alias("x"))
