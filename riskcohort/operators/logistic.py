@@ -39,21 +39,26 @@ def _coef_frame(spark, keys: list[str], key_types: dict, coefs: dict) -> DataFra
     return spark.createDataFrame(rows, schema)
 
 
-def _lasso_cd(A: np.ndarray, r: np.ndarray, penalty: float, b: np.ndarray, sweeps: int = 200) -> np.ndarray:
-    """Minimise 1/2 b'Ab - r'b + penalty * |b[1:]|_1 by coordinate descent."""
+def lasso_cd(A: np.ndarray, r: np.ndarray, penalty: np.ndarray, b: np.ndarray, sweeps: int = 300) -> np.ndarray:
+    """Minimise 1/2 b'Ab - r'b + penalty * |b[1:]|_1 for a stack of models by coordinate descent.
+
+    A is (m, p, p), r and b are (m, p), penalty is (m,); coordinate 0 is the
+    unpenalised intercept. All models are updated together, one coordinate at
+    a time.
+    """
     b = b.copy()
+    diag = np.einsum("mjj->mj", A)
+    safe = np.where(diag > 0, diag, 1.0)
     for _ in range(sweeps):
         old = b.copy()
-        for j in range(len(b)):
-            if A[j, j] <= 0:
-                b[j] = 0.0
-                continue
-            rho = r[j] - A[j] @ b + A[j, j] * b[j]
+        for j in range(b.shape[1]):
+            rho = r[:, j] - np.einsum("mk,mk->m", A[:, j, :], b) + diag[:, j] * b[:, j]
             if j == 0:
-                b[j] = rho / A[j, j]
+                new = rho / safe[:, j]
             else:
-                b[j] = np.sign(rho) * max(abs(rho) - penalty, 0.0) / A[j, j]
-        if np.max(np.abs(b - old)) < 1e-10:
+                new = np.sign(rho) * np.maximum(np.abs(rho) - penalty, 0.0) / safe[:, j]
+            b[:, j] = np.where(diag[:, j] > 0, new, 0.0)
+        if np.max(np.abs(b - old), initial=0.0) < 1e-10:
             break
     return b
 
@@ -89,20 +94,22 @@ def fit_l1_logistic(
         sums = [F.sum(F.col("_w") * v[a] * v[b]).alias(f"g_{a}_{b}") for a, b in pairs]
         sums += [F.sum(F.col("_w") * v[a] * F.col("_z")).alias(f"r_{a}") for a in range(d + 1)]
         got = wz.groupBy(*keys).agg(*sums).toPandas()
-        moved = set()
-        for rec in got.itertuples(index=False):
-            rec = rec._asdict()
-            key = tuple(rec[k] for k in keys)
-            n, c = info[key]
-            A = np.zeros((d + 1, d + 1))
-            for a, b in pairs:
-                A[a, b] = A[b, a] = rec[f"g_{a}_{b}"]
-            A += np.eye(d + 1) * 1e-9
-            r = np.array([rec[f"r_{a}"] for a in range(d + 1)])
-            new = _lasso_cd(A, r, 1.0 / c if c else 0.0, coefs[key])
-            if np.max(np.abs(new - coefs[key])) > tol:
-                moved.add(key)
-            coefs[key] = new
+        if got.empty:
+            break
+        batch = [tuple(v.item() if hasattr(v, "item") else v for v in row) for row in got[keys].itertuples(index=False, name=None)]
+        m = len(batch)
+        A = np.zeros((m, d + 1, d + 1))
+        for a, b in pairs:
+            A[:, a, b] = A[:, b, a] = got[f"g_{a}_{b}"].to_numpy()
+        A += np.eye(d + 1)[None, :, :] * 1e-9
+        r = np.stack([got[f"r_{a}"].to_numpy() for a in range(d + 1)], axis=1)
+        penalty = np.array([1.0 / info[k][1] if info[k][1] else 0.0 for k in batch])
+        start_b = np.stack([coefs[k] for k in batch])
+        new = lasso_cd(A, r, penalty, start_b)
+        change = np.max(np.abs(new - start_b), axis=1)
+        moved = {k for k, c in zip(batch, change) if c > tol}
+        for k, row in zip(batch, new):
+            coefs[k] = row
         active = moved
     out = pd.DataFrame(
         [(*k, float(b[0]), [float(x) for x in b[1:]]) for k, b in coefs.items()], columns=[*keys, "intercept", "coef"]

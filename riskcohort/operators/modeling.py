@@ -88,13 +88,25 @@ def nested_logistic(
     return LogisticRun(search, preds, coefs)
 
 
-def fixed_logistic(rows: DataFrame, task_cols: list[str], d: int, seed: int, c: float = 1.0, k_outer: int = 5, scale: bool = True) -> DataFrame:
-    """Held-out scores of one L1 logistic model per outer fold, without tuning."""
-    keys = [*task_cols, "outer", "inner"]
+def fixed_logistic(
+    rows: DataFrame,
+    task_cols: list[str],
+    d: int,
+    seed: int,
+    c: float = 1.0,
+    k_outer: int = 5,
+    scale: bool = True,
+    shared_keys: list[str] | None = None,
+) -> DataFrame:
+    """Held-out scores of one L1 logistic model per outer fold, without tuning.
+
+    With `shared_keys`, one model per fold serves every task sharing them.
+    """
+    keys = [*(shared_keys if shared_keys is not None else task_cols), "outer", "inner"]
     splits = cut_lineage(nested_splits(rows, task_cols, k_outer, 0, seed))
     stats = fit_fill_and_scale(splits, keys, d, "median")
     z = cut_lineage(apply_fill_and_scale(splits, stats, keys, d, scale=scale)).withColumn("c", F.lit(c))
-    fits = fit_l1_logistic(z.where(F.col("role") == "train"), keys, d)
+    fits = fit_l1_logistic(z.where(F.col("role") == "train").select(*keys, "y", "x", "c"), keys, d)
     held = z.where(F.col("role") == "eval")
     return logistic_scores(held, fits, keys, d).select(
         *task_cols, "patient_id", F.col("outer").cast("int").alias("fold"), F.col("y").cast("int"), "score"
@@ -117,6 +129,7 @@ def nested_trees(
     n_trees: int = 50,
     depth: int = 3,
     learning_rate: float = 0.1,
+    shared_keys: list[str] | None = None,
 ) -> TreesRun:
     """Boosted trees per outer fold on unimputed features, plus sigmoid calibration.
 
@@ -124,22 +137,30 @@ def nested_trees(
     set: a model fitted on the other parts scores a part, a one-input logistic
     map from that margin to y is fitted on the part, and a held-out row's
     calibrated score is the mean of the k_cal maps applied to their models'
-    margins. All ensembles (refit and calibration) grow in one batch.
+    margins. All ensembles (refit and calibration) grow in one batch. With
+    `shared_keys`, one ensemble per fold serves every task that shares them
+    (the multi-label case); k_cal = 0 skips calibration.
     """
-    keys = [*task_cols, "outer", "inner"]
+    model_keys = [*(shared_keys if shared_keys is not None else task_cols), "outer", "inner"]
     splits = cut_lineage(nested_splits(rows, task_cols, k_outer, k_cal, seed))
-    model = fit_boosted_trees(splits.where(F.col("role") == "train"), keys, d, n_trees, depth, learning_rate)
+    train = splits.where(F.col("role") == "train").select(*model_keys, "y", "x")
+    model = fit_boosted_trees(train, model_keys, d, n_trees, depth, learning_rate)
     held = splits.where((F.col("role") == "eval") & (F.col("inner") == k_cal))
     raw = boosted_scores(held, model, d).select(*task_cols, "outer", "patient_id", "y", "score")
-    parts = splits.where((F.col("role") == "eval") & (F.col("inner") < k_cal))
-    part_margin = boosted_scores(parts, model, d).select(*keys, "y", F.array(F.col("margin")).alias("x"))
-    maps = fit_l1_logistic(part_margin.withColumn("c", F.lit(1e12)), keys, 1)
-    each = held.drop("inner").select("*", F.explode(F.sequence(F.lit(0), F.lit(k_cal - 1))).alias("inner"))
-    margins = boosted_scores(each, model, d).select(*keys, "patient_id", F.array(F.col("margin")).alias("x"))
-    calibrated = logistic_scores(margins, maps, keys, 1).groupBy(*task_cols, "outer", "patient_id").agg(
-        F.avg("score").alias("score_calibrated")
-    )
-    preds = raw.join(calibrated, [*task_cols, "outer", "patient_id"], "left").select(
+    if k_cal > 1:
+        parts = splits.where((F.col("role") == "eval") & (F.col("inner") < k_cal))
+        part_margin = boosted_scores(parts, model, d).select(*model_keys, "y", F.array(F.col("margin")).alias("x"))
+        maps = fit_l1_logistic(part_margin.withColumn("c", F.lit(1e12)), model_keys, 1)
+        each = held.drop("inner").select("*", F.explode(F.sequence(F.lit(0), F.lit(k_cal - 1))).alias("inner"))
+        margins = boosted_scores(each, model, d).select(*task_cols, *model_keys, "patient_id", F.array(F.col("margin")).alias("x"))
+        margins = margins.select(*dict.fromkeys([*task_cols, *model_keys, "patient_id", "x"]))
+        calibrated = logistic_scores(margins, maps, model_keys, 1).groupBy(*task_cols, "outer", "patient_id").agg(
+            F.avg("score").alias("score_calibrated")
+        )
+        raw = raw.join(calibrated, [*task_cols, "outer", "patient_id"], "left")
+    else:
+        raw = raw.withColumn("score_calibrated", F.lit(None).cast("double"))
+    preds = raw.select(
         *task_cols, "patient_id", F.col("outer").cast("int").alias("fold"), F.col("y").cast("int"), "score", "score_calibrated"
     )
     return TreesRun(model, preds)

@@ -78,10 +78,11 @@ def calibrate_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def multi_outcome_model(spark: SparkSession, folder: str, population: str = "diabetes") -> DataFrame:
-    """One boosted model per fold scoring all seven labels of the complication-free members.
+    """One model per fold scoring all seven labels of the complication-free members.
 
-    Rows are (patient, task) with the task's index appended to the features,
-    so one ensemble per fold learns every task; folds are by patient.
+    Rows are (patient, task) with one 0/1 indicator per task appended to the
+    eight predictors, so a single L1 logistic model per fold learns a shared
+    risk direction and one offset per task; folds are by whole patients.
     """
     from riskcohort.plans.cohort_jobs import multi_outcome_labels
 
@@ -97,12 +98,11 @@ def multi_outcome_model(spark: SparkSession, folder: str, population: str = "dia
     rows = long.join(members, "patient_id").join(panel.baseline_matrix(FEATURES), "patient_id", "left")
     rows = rows.select(
         F.lit("all").alias("run"), "patient_id", "task", "y", "fold",
-        F.concat(F.col("x"), F.array(F.col("task_id").cast("double"))).alias("x"),
+        F.concat(F.col("x"), F.array(*[(F.col("task_id") == i).cast("double") for i in range(len(tasks))])).alias("x"),
     )
     # Folds hold whole patients, so a patient's seven rows share one held-out model.
-    run = nested_trees(rows.withColumn("patient_id", F.col("patient_id")), ["run"], len(FEATURES) + 1, SEED, k_cal=0)
-    preds = run.predictions
-    return preds.select("patient_id", "fold", "y", "score")
+    preds = fixed_logistic(rows, ["run", "task"], len(FEATURES) + len(tasks), SEED, shared_keys=["run"])
+    return preds.select("patient_id", "task", "fold", "y", "score")
 
 
 def sequence_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,3 +148,114 @@ def expected_margins(model) -> dict:
             for f, t, lv, c in zip(model.feat[k], model.thr[k], model.leaf[k], model.cover[k])
         )
     return out
+
+
+def impute_chained(spark: SparkSession, folder: str, rounds: int = 3) -> DataFrame:
+    """Eight baseline predictors per diabetes outcome and outer fold, filled by chained equations.
+
+    Each outer fold's training rows fit the median start and the regressions;
+    its held-out rows are filled with them. One row per split row and feature.
+    """
+    from riskcohort.operators.imputation import chained_imputation
+    from riskcohort.operators.splits import nested_splits
+
+    rows = model_rows(Study(spark, folder))
+    splits = nested_splits(rows, ["outcome"], 5, 0, SEED)
+    filled = chained_imputation(splits, ["outcome", "outer", "inner"], len(FEATURES), rounds)
+    names = F.array(*[F.lit(f) for f in FEATURES])
+    return filled.select(
+        "outcome", F.col("outer").cast("int").alias("fold"), "role", "patient_id",
+        F.posexplode(F.arrays_zip(names.alias("feature"), F.col("x").alias("value"), F.col("observed").alias("observed"))).alias("j", "v"),
+    ).select("outcome", "fold", "role", "patient_id", "v.feature", "v.value", (~F.col("v.observed")).cast("int").alias("imputed"))
+
+
+PREDICTION_COLUMNS = ["population", "model", "outcome", "patient_id", "fold", "sex", "y", "score", "score_calibrated"]
+
+
+def stored_model_rows(study: Study, path: str, features: list[str] = FEATURES, sets: dict | None = None) -> DataFrame:
+    """Write the model rows of both populations (and feature sets) to a training-set store and read them back."""
+    from riskcohort.sources import stores
+
+    sets = sets or {"eight": features}
+    parts = []
+    for population in ("diabetes", "prediabetes"):
+        for name, chosen in sets.items():
+            rows = model_rows(study, population, features)
+            keep = F.array(*[(F.col("x")[i] if f in chosen else F.lit(None).cast("double")) for i, f in enumerate(features)])
+            parts.append(rows.select(F.lit(population).alias("population"), F.lit(name).alias("feature_set"), "outcome", "patient_id", "y", "fold", keep.alias("x")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    stores.write_partitions(out, path, ["population", "feature_set", "outcome"])
+    return study.spark.read.parquet(path).select(
+        "population", "feature_set", "outcome", F.col("patient_id").cast("long"), F.col("y").cast("int"), F.col("fold").cast("int"), "x"
+    )
+
+
+def _both_models(rows: DataFrame, tasks: list[str]) -> DataFrame:
+    d = len(FEATURES)
+    lr = nested_logistic(rows, tasks, d, SEED).predictions.select(
+        *tasks, "patient_id", "fold", "y", "score", F.lit(None).cast("double").alias("score_calibrated"), F.lit("logreg").alias("model")
+    )
+    tr = nested_trees(rows, tasks, d, SEED).predictions.select(
+        *tasks, "patient_id", "fold", "y", "score", "score_calibrated", F.lit("trees").alias("model")
+    )
+    return lr.unionByName(tr)
+
+
+def nested_cv_predictions(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Tune, refit and score held-out patients per outer fold for both populations and models, stored by run.
+
+    Reads the stored training sets, fits every (population, outcome) of a
+    model in one batch and writes predictions partitioned by population,
+    outcome and model; rewriting a run replaces only its partitions.
+    """
+    from riskcohort.operators.sizing import fresh_folder
+    from riskcohort.sources import stores
+
+    s = Study(spark, folder)
+    root = path or fresh_folder(spark, "nested-cv")
+    rows = stored_model_rows(s, f"{root}/training_sets").where(F.col("feature_set") == "eight").drop("feature_set")
+    preds = _both_models(rows, ["population", "outcome"]).join(s.patients.select("patient_id", "sex"), "patient_id", "left")
+    stores.write_partitions(preds.select(*PREDICTION_COLUMNS), f"{root}/predictions", ["population", "outcome", "model"])
+    out = spark.read.parquet(f"{root}/predictions")
+    return out.select(
+        "population", "model", "outcome", F.col("patient_id").cast("long"), F.col("fold").cast("int"),
+        F.col("sex").cast("int"), F.col("y").cast("int"), "score", "score_calibrated",
+    )
+
+
+# Feature sets of the main experiment: the eight predictors and their demographic part.
+EXPERIMENT_SETS = {"eight": FEATURES, "demographic": ["age", "sex", *V.VITALS]}
+
+
+def experiment_grid(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Every configuration into one stored predictions table.
+
+    Population x model (logreg, trees) x feature set x outcome, fitted in one
+    batch per model, plus the sequence run and the multi-label run of the
+    diabetes cohort.
+    """
+    from riskcohort.operators.sizing import fresh_folder
+    from riskcohort.sources import stores
+
+    s = Study(spark, folder)
+    root = path or fresh_folder(spark, "experiment")
+    rows = stored_model_rows(s, f"{root}/training_sets", sets=EXPERIMENT_SETS)
+    grid = _both_models(rows, ["population", "feature_set", "outcome"]).select(
+        "population", "model", "feature_set", F.col("outcome").alias("task"), "patient_id", "fold", "y", "score"
+    )
+    seq = sequence_model(spark, folder).select(
+        F.lit("diabetes").alias("population"), F.lit("sequence").alias("model"), F.lit("vitals_history").alias("feature_set"),
+        F.lit("eyes").alias("task"), "patient_id", "fold", "y", "score",
+    )
+    multi = multi_outcome_model(spark, folder).select(
+        F.lit("diabetes").alias("population"), F.lit("multi_label").alias("model"), F.lit("eight").alias("feature_set"),
+        "task", "patient_id", "fold", "y", "score",
+    )
+    table = grid.unionByName(seq).unionByName(multi)
+    stores.write_partitions(table, f"{root}/predictions", ["population", "model", "feature_set"])
+    return spark.read.parquet(f"{root}/predictions").select(
+        "population", "model", "feature_set", "task", F.col("patient_id").cast("long"), F.col("fold").cast("int"),
+        F.col("y").cast("int"), "score",
+    )
