@@ -130,7 +130,7 @@ def shap_values(spark: SparkSession, folder: str, n_trees: int = 50, depth: int
     table = F.broadcast(model.table(spark).select("outcome", "_edges"))
     from riskcohort.operators.boosting import bins_expr
 
-    binned = rows.join(table, "outcome").select("outcome", "patient_id", bins_expr(d).alias("_bins"))
+    binned = rows.join(table, "outcome").select("outcome", "patient_id", bins_expr(d).alias("bins"))
     shap = binned.mapInPandas(explain_batches(trees, ["outcome"], d, depth), "outcome string, patient_id long, j int, shap double")
     values = rows.select("outcome", "patient_id", F.posexplode("x").alias("j", "value"))
     names = F.array(*[F.lit(f) for f in FEATURES])
