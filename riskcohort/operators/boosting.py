@@ -153,6 +153,7 @@ def fit_boosted_trees(
         carried = [*keys, "y", "_bins", "_F", "_g", "_h"]
         cur = rows.select(*keys, "y", "_bins", "_F", (p - F.col("y")).alias("_g"), (p * (1 - p)).alias("_h"), F.lit(0).alias("_node"))
         feats = {k: [0] * n_nodes for k in model.base}
+        leaf_sums = {k: {} for k in model.base}
         thrs = {k: [NO_SPLIT] * n_nodes for k in model.base}
         covers = {k: [0.0] * (2 * n_nodes + 1) for k in model.base}
         for level in range(depth):
@@ -162,11 +163,17 @@ def fit_boosted_trees(
                 .agg(F.sum("_g").alias("G"), F.sum("_h").alias("H"), F.count(F.lit(1)).alias("N"))
             )
             split_rows = []
-            for k, node, j, b, n_rows in _best_splits(hist.toPandas(), keys, l2, min_child_rows):
+            last = level == depth - 1
+            for k, node, j, b, n_rows, left, right in _best_splits(hist.toPandas(), keys, l2, min_child_rows):
                 covers[k][node] = n_rows
                 if j is not None:
                     feats[k][node], thrs[k][node] = j, b
                     split_rows.append((*k, node, j, b))
+                if last:
+                    # Leaf sums come from the chosen split, so no extra pass is needed.
+                    for child, (g_sum, h_sum, n_sum) in ((2 * node + 1, left), (2 * node + 2, right)):
+                        if n_sum > 0:
+                            leaf_sums[k][child] = (g_sum, h_sum, n_sum)
             schema = T.StructType(
                 [T.StructField(c, key_types[c]) for c in keys]
                 + [T.StructField("_node", T.IntegerType()), T.StructField("_sj", T.IntegerType()), T.StructField("_sb", T.IntegerType())]
@@ -176,15 +183,14 @@ def fit_boosted_trees(
             cur = cur.join(splits, [*keys, "_node"], "left").select(
                 *carried, (F.col("_node") * 2 + 1 + right).alias("_node")
             )
-        leaves = cur.groupBy(*keys, "_node").agg(F.sum("_g").alias("G"), F.sum("_h").alias("H"), F.count(F.lit(1)).alias("N")).collect()
         leaf_vals = {k: [0.0] * (n_nodes + 1) for k in model.base}
         leaf_rows = []
-        for lf in leaves:
-            k = tuple(lf[c] for c in keys)
-            value = -learning_rate * lf["G"] / (lf["H"] + l2)
-            leaf_vals[k][lf["_node"] - n_nodes] = float(value)
-            covers[k][lf["_node"]] = float(lf["N"])
-            leaf_rows.append((*k, lf["_node"], float(value)))
+        for k, sums in leaf_sums.items():
+            for node, (g_sum, h_sum, n_sum) in sums.items():
+                value = -learning_rate * g_sum / (h_sum + l2)
+                leaf_vals[k][node - n_nodes] = float(value)
+                covers[k][node] = float(n_sum)
+                leaf_rows.append((*k, node, float(value)))
         for k in model.base:
             model.feat[k].append(feats[k])
             model.thr[k].append(thrs[k])
@@ -215,8 +221,10 @@ def fit_boosted_trees(
 def _best_splits(hist: pd.DataFrame, keys: list[str], l2: float, min_child_rows: int):
     """Best split per (model, node) from its gradient histograms.
 
-    Yields (key, node, feature, bin, rows in node); feature and bin are None
-    when no split gains. Ties go to the lowest feature, then the lowest bin.
+    Yields (key, node, feature, bin, rows in node, left sums, right sums) with
+    sums as (G, H, N); feature and bin are None when no split gains, and then
+    the left child receives the whole node. Ties go to the lowest feature, then
+    the lowest bin.
     The histogram is bounded by models x nodes x features x bins, whatever the
     number of rows.
     """
@@ -228,15 +236,18 @@ def _best_splits(hist: pd.DataFrame, keys: list[str], l2: float, min_child_rows:
     gt, ht, nt = g["G"].transform("sum"), g["H"].transform("sum"), g["N"].transform("sum")
     gain = gl**2 / (hl + l2) + (gt - gl) ** 2 / (ht - hl + l2) - gt**2 / (ht + l2)
     ok = (nl >= min_child_rows) & (nt - nl >= min_child_rows) & (gain > 1e-12)
-    h = h.assign(gain=gain.where(ok), Nt=nt)
+    h = h.assign(gain=gain.where(ok), Nt=nt, Gt=gt, Ht=ht, GL=gl, HL=hl, NL=nl)
     for key_node, grp in h.groupby([*keys, "_node"], sort=False):
         key = tuple(v.item() if hasattr(v, "item") else v for v in key_node[:-1])
         node = int(key_node[-1])
-        n_rows = float(grp["Nt"].iloc[0])
+        first = grp.iloc[0]
+        total = (float(first["Gt"]), float(first["Ht"]), float(first["Nt"]))
         cand = grp.dropna(subset=["gain"])
         if cand.empty:
-            yield key, node, None, None, n_rows
+            yield key, node, None, None, total[2], total, (0.0, 0.0, 0.0)
             continue
         best = cand.sort_values(["gain", "_j", "_b"], ascending=[False, True, True]).iloc[0]
-        yield key, node, int(best["_j"]), int(best["_b"]), n_rows
+        left = (float(best["GL"]), float(best["HL"]), float(best["NL"]))
+        right = (total[0] - left[0], total[1] - left[1], total[2] - left[2])
+        yield key, node, int(best["_j"]), int(best["_b"]), total[2], left, right
 
