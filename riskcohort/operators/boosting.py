@@ -26,6 +26,10 @@ from riskcohort.operators.sizing import cut_lineage
 
 NO_SPLIT = 1 << 30
 MAX_MODELS = 100_000
+# Gradients and hessians are summed as integers in units of 2^-32: integer sums
+# do not depend on the order in which partial sums are merged, so the same
+# rows and seed always grow the same trees.
+FIXED_POINT = float(1 << 32)
 
 
 @dataclass
@@ -160,7 +164,11 @@ def fit_boosted_trees(
             hist = (
                 cur.select(*keys, "_node", F.posexplode("_bins").alias("_j", "_b"), "_g", "_h")
                 .groupBy(*keys, "_node", "_j", "_b")
-                .agg(F.sum("_g").alias("G"), F.sum("_h").alias("H"), F.count(F.lit(1)).alias("N"))
+                .agg(
+                    (F.sum(F.round(F.col("_g") * FIXED_POINT).cast("long")) / FIXED_POINT).alias("G"),
+                    (F.sum(F.round(F.col("_h") * FIXED_POINT).cast("long")) / FIXED_POINT).alias("H"),
+                    F.count(F.lit(1)).alias("N"),
+                )
             )
             split_rows = []
             last = level == depth - 1
@@ -236,18 +244,18 @@ def _best_splits(hist: pd.DataFrame, keys: list[str], l2: float, min_child_rows:
     gt, ht, nt = g["G"].transform("sum"), g["H"].transform("sum"), g["N"].transform("sum")
     gain = gl**2 / (hl + l2) + (gt - gl) ** 2 / (ht - hl + l2) - gt**2 / (ht + l2)
     ok = (nl >= min_child_rows) & (nt - nl >= min_child_rows) & (gain > 1e-12)
-    h = h.assign(gain=gain.where(ok), Nt=nt, Gt=gt, Ht=ht, GL=gl, HL=hl, NL=nl)
-    for key_node, grp in h.groupby([*keys, "_node"], sort=False):
-        key = tuple(v.item() if hasattr(v, "item") else v for v in key_node[:-1])
-        node = int(key_node[-1])
-        first = grp.iloc[0]
-        total = (float(first["Gt"]), float(first["Ht"]), float(first["Nt"]))
-        cand = grp.dropna(subset=["gain"])
-        if cand.empty:
-            yield key, node, None, None, total[2], total, (0.0, 0.0, 0.0)
+    h = h.assign(gain=gain.where(ok, -np.inf), Nt=nt, Gt=gt, Ht=ht, GL=gl, HL=hl, NL=nl)
+    h = h.sort_values([*keys, "_node", "gain", "_j", "_b"], ascending=[True] * (len(keys) + 1) + [False, True, True])
+    best = h.drop_duplicates([*keys, "_node"], keep="first")
+    cols = [*keys, "_node", "_j", "_b", "gain", "Gt", "Ht", "Nt", "GL", "HL", "NL"]
+    for rec in best[cols].itertuples(index=False, name=None):
+        key = tuple(v.item() if hasattr(v, "item") else v for v in rec[: len(keys)])
+        node, j, b, g, gt_, ht_, nt_, gl_, hl_, nl_ = rec[len(keys):]
+        total = (float(gt_), float(ht_), float(nt_))
+        if not np.isfinite(g):
+            yield key, int(node), None, None, total[2], total, (0.0, 0.0, 0.0)
             continue
-        best = cand.sort_values(["gain", "_j", "_b"], ascending=[False, True, True]).iloc[0]
-        left = (float(best["GL"]), float(best["HL"]), float(best["NL"]))
+        left = (float(gl_), float(hl_), float(nl_))
         right = (total[0] - left[0], total[1] - left[1], total[2] - left[2])
-        yield key, node, int(best["_j"]), int(best["_b"]), total[2], left, right
+        yield key, int(node), int(j), int(b), total[2], left, right
 

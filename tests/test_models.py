@@ -120,3 +120,11 @@ def test_tree_shap_matches_brute_force_enumeration():
                     tree = (feat, thr, leaf, cover)
                     brute[j] += w * (cond_exp(bins, set(S) | {j}, *tree) - cond_exp(bins, set(S), *tree))
         assert phi == pytest.approx(brute)
+
+
+def test_boosted_trees_do_not_depend_on_partitioning(spark):
+    rows = _planted(spark).select("task", "patient_id", "y", "x")
+    a = fit_boosted_trees(rows, ["task"], 4, n_trees=4, depth=3, learning_rate=0.3)
+    b = fit_boosted_trees(rows.repartition(7, "patient_id"), ["task"], 4, n_trees=4, depth=3, learning_rate=0.3)
+    key = ("t",)
+    assert a.feat[key] == b.feat[key] and a.thr[key] == b.thr[key] and a.leaf[key] == b.leaf[key]
