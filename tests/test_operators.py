@@ -1,5 +1,6 @@
 """Operators checked on small rows built here, including odd ones (nulls, junk
-dates, malformed codes, ties), against brute-force or hand-computed answers."""
+dates, malformed codes, ties), against brute-force or hand-computed answers.
+All patients, codes, drug texts and readings here are made up for the tests."""
 
 from __future__ import annotations
 
