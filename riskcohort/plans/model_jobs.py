@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskcohort.functions import vocab as V
 from riskcohort.operators import validation as VAL
-from riskcohort.operators.boosting import boosted_scores, fit_boosted_trees
+from riskcohort.operators.boosting import bins_expr, fit_boosted_trees
 from riskcohort.operators.modeling import fixed_logistic, nested_logistic, nested_trees
 from riskcohort.operators.sizing import cut_lineage
 from riskcohort.operators.treeshap import expected_tree_value, explain_batches
@@ -128,7 +128,6 @@ def shap_values(spark: SparkSession, folder: str, n_trees: int = 50, depth: int
     model = fit_boosted_trees(rows, ["outcome"], d, n_trees, depth)
     trees = {k: (model.feat[k], model.thr[k], model.leaf[k], model.cover[k]) for k in model.base}
     table = F.broadcast(model.table(spark).select("outcome", "_edges"))
-    from riskcohort.operators.boosting import bins_expr
 
     binned = rows.join(table, "outcome").select("outcome", "patient_id", bins_expr(d).alias("bins"))
     shap = binned.mapInPandas(explain_batches(trees, ["outcome"], d, depth), "outcome string, patient_id long, j int, shap double")
