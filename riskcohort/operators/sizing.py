@@ -52,9 +52,49 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return out
 
 
+class ScratchTables:
+    """Intermediate tables of one job, written to the shared checkpoint folder and deleted once nothing reads them.
+
+    Only tables that this object wrote are ever deleted. Without a checkpoint folder the rows are persisted instead.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.tables = spark, []
+
+    def put(self, df: DataFrame) -> DataFrame:
+        """Compute the rows once and return them read back."""
+        folder = checkpoint_dir(self.spark)
+        if folder:
+            path = f"{folder.rstrip('/')}/riskcohort-tables/{uuid.uuid4().hex}"
+            df.write.parquet(path)
+            self.tables.append((self.spark.read.schema(df.schema).parquet(path), path))
+        else:
+            kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+            kept.count()
+            self.tables.append((kept, None))
+        return self.tables[-1][0]
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Delete tables that `put` returned and that no later plan reads."""
+        for table, path in [t for t in self.tables if any(t[0] is x for x in tables)]:
+            if path:
+                target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+                target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
+            else:
+                table.unpersist()
+        self.tables = [t for t in self.tables if not any(t[0] is x for x in tables)]
+
+
 def store_root(spark: SparkSession) -> str:
-    """Shared folder for tables written by jobs: the checkpoint folder, else the warehouse."""
-    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    """Shared folder for tables written by jobs: the checkpoint folder, else the warehouse.
+
+    On a cluster, a warehouse on the driver's own disk is refused: executors would write to theirs.
+    """
+    named = checkpoint_dir(spark)
+    base = named or spark.conf.get("spark.sql.warehouse.dir")
+    local = base.startswith(("file:", "/"))
+    if not named and local and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return base.rstrip("/")
 
 
