@@ -14,7 +14,7 @@ from riskcohort.llm import corpus_jobs as jobs
 from riskcohort.llm.decontaminate import find_contamination
 from riskcohort.llm.near_duplicates import near_duplicate_classes
 from riskcohort.llm.packing import pack_documents
-from riskcohort.llm.secrets import find_secrets, fit_secret_field, redact
+from riskcohort.llm.secret_scan import find_secrets, fit_secret_field, redact
 from riskcohort.operators.sizing import fresh_folder
 
 

@@ -19,7 +19,7 @@ from riskcohort.llm.near_duplicates import near_duplicate_classes
 from riskcohort.llm.nearest import top_k, whole_vector
 from riskcohort.llm.packing import pack_documents
 from riskcohort.llm.quality import fit_grader, grade_documents
-from riskcohort.llm.secrets import find_secrets, fit_secret_field
+from riskcohort.llm.secret_scan import find_secrets, fit_secret_field
 from riskcohort.llm.token_store import read_token_store, write_token_store
 from riskcohort.operators.sizing import fresh_folder
 

@@ -6,8 +6,9 @@ reaches the threshold falls below a tolerance. The rest is verified exactly on
 the whole texts.
 
 Groups of copies never become all their pairs. Equal texts are one text from
-the start. In each band bucket the other members are first compared with one
-pivot, and only members that this leaves in different classes with each other.
+the start. In each band bucket all members are first compared with a few pivots;
+members that this leaves in different classes are then compared with each other
+inside tasks, block by block, and only links between classes come out.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ BANDS, BAND_VALUES = 20, 5
 VALUES = BANDS * BAND_VALUES
 # MinHash values per comparison step, and the posterior probability below which a pair is dropped.
 STEP, TOLERANCE = 20, 1e-4
+# Members of each bucket that all others are compared with first, and members per block of what is left.
+PIVOTS, BLOCK = 8, 500
 MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 _MIX = np.random.default_rng(20).integers(1, 1 << 63, (VALUES, 2), dtype=np.uint64) | np.uint64(1)
@@ -108,29 +111,71 @@ def fewest_matches(compared: int, similarity: float = SIMILARITY, tolerance: flo
     return compared
 
 
+def likely(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Which rows of two signature tables stay when their values are compared a few at a time."""
+    alive, equal = np.arange(len(left)), np.zeros(len(left), np.int64)
+    for stop in range(STEP, VALUES + 1, STEP):
+        part = slice(stop - STEP, stop)
+        equal = equal + (left[alive, part] == right[alive, part]).sum(1)
+        stay = equal >= fewest_matches(stop)
+        alive, equal = alive[stay], equal[stay]
+    return alive
+
+
+def _values(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, VALUES)
+
+
 def _prune(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        left, right = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint32).reshape(-1, VALUES) for c in ("left_values", "right_values"))
-        alive, equal = np.arange(len(left)), np.zeros(len(left), np.int64)
-        for stop in range(STEP, VALUES + 1, STEP):
-            part = slice(stop - STEP, stop)
-            equal = equal + (left[alive, part] == right[alive, part]).sum(1)
-            stay = equal >= fewest_matches(stop)
-            alive, equal = alive[stay], equal[stay]
-        yield batch.select(["a", "b"]).take(pa.array(alive))
+        yield batch.select(["a", "b"]).take(pa.array(likely(_values(batch["left_values"]), _values(batch["right_values"]))))
+
+
+def _across(members: pa.Table) -> pa.Table:
+    """Links between different classes in two blocks of a bucket, one for each two classes that they join."""
+    ids, roots, block = (members[c].to_numpy().copy() for c in ("doc_id", "root", "block"))
+    values, first = _values(members["values"]), members["first"][0].as_py()
+    sets = [np.frombuffer(x, np.uint64) for x in members["shingles"].to_pylist()]
+    size = np.array([len(x) for x in sets])
+    links = []
+    for i in np.flatnonzero(block == first).tolist():
+        others = np.flatnonzero((roots != roots[i]) & ((block != first) | (ids > ids[i])))
+        others = others[likely(np.broadcast_to(values[i], (len(others), VALUES)), values[others])]
+        # Sets whose sizes differ too much cannot be similar enough.
+        others = others[np.minimum(size[others], size[i]) >= SIMILARITY * np.maximum(size[others], size[i])]
+        if len(others):
+            owner = np.repeat(np.arange(len(others)), size[others])
+            both = np.bincount(owner, np.isin(np.concatenate([sets[k] for k in others]), sets[i]), len(others))
+            for k in others[both >= SIMILARITY * (size[others] + size[i] - both)].tolist():
+                if roots[k] != roots[i]:
+                    links.append((min(ids[i], ids[k]), max(ids[i], ids[k])))
+                    roots[roots == roots[k]] = roots[i]
+    found = np.array(links, np.int64).reshape(-1, 2)
+    return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+
+def _distinct_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingle hashes of each text, sorted, and their owners."""
+    hashes, owners, _ = shingles(texts)
+    order = np.lexsort((hashes, owners))
+    hashes, owners = hashes[order], owners[order]
+    new = np.ones(len(hashes), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])
+    return hashes[new], owners[new]
+
+
+def _shingle_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches):
+        hashes, owners = _distinct_shingles(texts_of(batch))
+        ends = np.cumsum(np.bincount(owners, minlength=batch.num_rows))
+        rows = [hashes[a:b].tobytes() for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(rows, pa.binary())], ["doc_id", "shingles"])
 
 
 def _verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in text_slices(batches, "left_text"):
         for batch in text_slices([whole], "right_text"):
-            sets = []
-            for side in ("left_text", "right_text"):
-                hashes, owners, _ = shingles(texts_of(batch, side))
-                order = np.lexsort((hashes, owners))
-                hashes, owners = hashes[order], owners[order]
-                new = np.ones(len(hashes), bool)
-                new[1:] = (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])
-                sets.append((hashes[new], owners[new]))
+            sets = [_distinct_shingles(texts_of(batch, side)) for side in ("left_text", "right_text")]
             hashes, owners = (np.concatenate(x) for x in zip(*sets))
             order = np.lexsort((hashes, owners))
             hashes, owners = hashes[order], owners[order]
@@ -140,12 +185,16 @@ def _verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.select(["a", "b"]).filter(pa.array(both >= SIMILARITY * either))
 
 
-def _links(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of similarity 0.8 or more."""
+def _prune_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs (a, b) that the comparison of their MinHash values leaves."""
     sides = [sketches.select(F.col("doc_id").alias(c), F.col("values").alias(f"{side}_values")) for c, side in (("a", "left"), ("b", "right"))]
-    kept = pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "left_values", "right_values").mapInArrow(_prune, "a bigint, b bigint")
+    return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "left_values", "right_values").mapInArrow(_prune, "a bigint, b bigint")
+
+
+def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) whose whole texts have a similarity of 0.8 or more."""
     whole = [texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"{side}_text")) for c, side in (("a", "left"), ("b", "right"))]
-    return kept.join(whole[0], "a").join(whole[1], "b").select("a", "b", "left_text", "right_text").mapInArrow(_verify, "a bigint, b bigint")
+    return pairs.join(whole[0], "a").join(whole[1], "b").select("a", "b", "left_text", "right_text").mapInArrow(_verify, "a bigint, b bigint")
 
 
 def smallest_member(links: DataFrame, scratch: ScratchTables, rounds: int | None = None) -> DataFrame:
@@ -188,19 +237,26 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     whole = texts.join(single.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
     bands = single.mapInArrow(_band_keys, "doc_id bigint, band bigint")
-    pivots = bands.groupBy("band").agg(F.min("doc_id").alias("a"), F.count("*").alias("size")).where("size > 1").drop("size")
-    members = scratch.put(bands.join(pivots, "band"))
-    with_pivot = members.where("doc_id != a").select("a", F.col("doc_id").alias("b")).distinct()
-    links = scratch.put(_links(with_pivot, single, whole))
-    roots = smallest_member(links, scratch, rounds=2)
-
-    rooted = members.select("band", "doc_id").join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-    mixed = rooted.groupBy("band").agg((F.min("root") != F.max("root")).alias("mixed")).where("mixed").select("band")
-    open_members = scratch.put(rooted.join(mixed, "band"))
-    left = open_members.select("band", F.col("doc_id").alias("a"), F.col("root").alias("left_root"))
-    right = open_members.select("band", F.col("doc_id").alias("b"), F.col("root").alias("right_root"))
-    across = left.join(right, "band").where("left_root != right_root and a < b").select("a", "b").distinct()
-    more = scratch.put(_links(across.join(with_pivot, ["a", "b"], "left_anti"), single, whole))
+    parts = bands.groupBy("band", F.pmod(F.xxhash64("doc_id"), F.lit(PIVOTS)).alias("part")).agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
+    buckets = parts.groupBy("band").agg(F.collect_list("pivot").alias("pivots"), F.sum("size").alias("size")).where("size > 1")
+    members = scratch.put(bands.join(buckets, "band"))
+    with_pivot = members.select("doc_id", F.explode("pivots").alias("pivot")).where("doc_id != pivot")
+    pairs = with_pivot.select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct()
+    links = scratch.put(_similar(_prune_pairs(pairs, single), whole))
+    roots = smallest_member(links, scratch)
+
+    # Buckets in which two members or more are no pivots, and these do not share a class yet.
+    others = members.where("size >= size(pivots) + 2 and not array_contains(pivots, doc_id)").select("band", "doc_id")
+    rooted = others.join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    mixed = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.ceil(F.count("*") / BLOCK).alias("blocks")).where("low != high")
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).alias("block")
+    blocked = rooted.join(mixed.select("band", "blocks"), "band").select("band", "doc_id", "root", block, "blocks")
+    open_texts = whole.join(blocked.select("doc_id").distinct(), "doc_id", "left_semi")
+    blocked = blocked.join(single, "doc_id").join(open_texts.mapInArrow(_shingle_sets, "doc_id bigint, shingles binary"), "doc_id")
+    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other")
+    paired = blocked.select("*", other).withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")}).drop("blocks", "other")
+    across = paired.groupBy("band", "first", "second").applyInArrow(_across, "a bigint, b bigint")
+    more = scratch.put(across.distinct())
     all_links = links.unionAll(more)
     classes = smallest_member(all_links, scratch)
     degree = all_links.selectExpr("explode(array(a, b)) first").groupBy("first").agg(F.count("*").alias("n_links"))
