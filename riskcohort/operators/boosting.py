@@ -1,11 +1,9 @@
 """Gradient-boosted trees (logistic loss) for many models at once.
 
-Each model's features are binned by approximate quantiles of its own training
-rows; a missing value gets bin 0, below every observed value, so trees route
-it like the smallest values. Every tree level is one Spark aggregation of
-gradient and hessian histograms per (model, node, feature, bin); the best
-split of every node is chosen in Spark with a window over the bins, and only
-the chosen splits (models x nodes) and leaf values reach the driver. Trees are
+Each model's features are binned by quantiles of its own training rows; a missing value gets bin 0, below every observed value, so trees route
+it like the smallest values. Each model grows in a task of its own, from a bounded
+number of rows, so thousands of small models take one Spark job; only the
+finished trees reach the driver. Trees are
 complete binary trees in heap order; a node that does not split sends all
 rows left. Scoring walks the trees with SQL higher-order functions, so it
 stays inside the JVM.
@@ -16,16 +14,16 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
-from pyspark import StorageLevel
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskcohort.operators.sizing import cut_lineage
-
 NO_SPLIT = 1 << 30
-MAX_MODELS = 100_000
+# Training rows per model; more would not fit into a task's memory with certainty.
+MAX_ROWS = 500_000
+# All trees of a batch are held by the driver and sent to tasks.
+MAX_MODEL_BYTES = 200_000_000
 # Gradients and hessians are summed as integers in units of 2^-32: integer sums
 # do not depend on the order in which partial sums are merged, so the same
 # rows and seed always grow the same trees.
@@ -107,15 +105,6 @@ def boosted_scores(rows: DataFrame, model: BoostedTrees, d: int) -> DataFrame:
     return out.drop("_base", "_edges", "_feat", "_thr", "_leaf", "_bins")
 
 
-def _quantile_edges(train: DataFrame, keys: list[str], d: int, n_bins: int) -> DataFrame:
-    probs = [i / n_bins for i in range(1, n_bins)]
-    long = train.select(*keys, F.posexplode("x").alias("j", "v")).where(F.col("v").isNotNull())
-    q = long.groupBy(*keys, "j").agg(F.array_distinct(F.percentile_approx("v", probs, 10_000)).alias("e"))
-    return q.groupBy(*keys).agg(
-        F.array(*[F.coalesce(F.max(F.when(F.col("j") == i, F.col("e"))), F.array().cast("array<double>")) for i in range(d)]).alias("_edges")
-    )
-
-
 def fit_boosted_trees(
     train: DataFrame,
     keys: list[str],
@@ -126,136 +115,96 @@ def fit_boosted_trees(
     n_bins: int = 32,
     l2: float = 1.0,
     min_child_rows: int = 1,
-    checkpoint_every: int = 1,
+    max_rows: int = MAX_ROWS,
 ) -> BoostedTrees:
-    """Fit one boosted ensemble per `keys` group of `train` (keys, y, x with nulls)."""
-    spark = train.sparkSession
+    """Fit one boosted ensemble per `keys` group of `train` (keys, y, x with nulls).
+
+    All models grow in one Spark job, each in a task of its own. A model learns
+    from `max_rows` of its rows at most, chosen by a hash of their values.
+    """
     key_types = {f.name: f.dataType for f in train.schema if f.name in keys}
     model = BoostedTrees(keys, key_types, depth, learning_rate)
-    rates = train.groupBy(*keys).agg(F.avg(F.col("y").cast("double")).alias("r"), F.count(F.lit(1)).alias("n")).collect()
-    if len(rates) > MAX_MODELS:
-        raise ValueError(f"{len(rates)} models exceed the batch limit of {MAX_MODELS}")
-    for r in rates:
-        k = tuple(r[c] for c in keys)
-        p = min(max(r["r"], 1e-6), 1 - 1e-6)
-        model.base[k] = float(np.log(p / (1 - p)))
-        model.feat[k], model.thr[k], model.leaf[k], model.cover[k] = [], [], [], []
-    edges = _quantile_edges(train, keys, d, n_bins).collect()
-    for e in edges:
-        model.edges[tuple(e[c] for c in keys)] = [list(v) for v in e["_edges"]]
-    for k in model.base:
-        model.edges.setdefault(k, [[] for _ in range(d)])
-    base_table = F.broadcast(model.table(spark).select(*keys, "_base", "_edges"))
-    rows = train.join(base_table, keys).select(
-        *keys, F.col("y").cast("double").alias("y"), bins_expr(d).alias("_bins"), F.col("_base").alias("_F")
-    )
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    stale = []
-    n_nodes = (1 << depth) - 1
-    for t in range(n_trees):
-        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_F")))
-        carried = [*keys, "y", "_bins", "_F", "_g", "_h"]
-        cur = rows.select(*keys, "y", "_bins", "_F", (p - F.col("y")).alias("_g"), (p * (1 - p)).alias("_h"), F.lit(0).alias("_node"))
-        feats = {k: [0] * n_nodes for k in model.base}
-        leaf_sums = {k: {} for k in model.base}
-        thrs = {k: [NO_SPLIT] * n_nodes for k in model.base}
-        covers = {k: [0.0] * (2 * n_nodes + 1) for k in model.base}
-        for level in range(depth):
-            hist = (
-                cur.select(*keys, "_node", F.posexplode("_bins").alias("_j", "_b"), "_g", "_h")
-                .groupBy(*keys, "_node", "_j", "_b")
-                .agg(
-                    (F.sum(F.round(F.col("_g") * FIXED_POINT).cast("long")) / FIXED_POINT).alias("G"),
-                    (F.sum(F.round(F.col("_h") * FIXED_POINT).cast("long")) / FIXED_POINT).alias("H"),
-                    F.count(F.lit(1)).alias("N"),
-                )
-            )
-            split_rows = []
-            last = level == depth - 1
-            for k, node, j, b, n_rows, left, right in _best_splits(hist.toPandas(), keys, l2, min_child_rows):
-                covers[k][node] = n_rows
-                if j is not None:
-                    feats[k][node], thrs[k][node] = j, b
-                    split_rows.append((*k, node, j, b))
-                if last:
-                    # Leaf sums come from the chosen split, so no extra pass is needed.
-                    for child, (g_sum, h_sum, n_sum) in ((2 * node + 1, left), (2 * node + 2, right)):
-                        if n_sum > 0:
-                            leaf_sums[k][child] = (g_sum, h_sum, n_sum)
-            schema = T.StructType(
-                [T.StructField(c, key_types[c]) for c in keys]
-                + [T.StructField("_node", T.IntegerType()), T.StructField("_sj", T.IntegerType()), T.StructField("_sb", T.IntegerType())]
-            )
-            splits = F.broadcast(spark.createDataFrame(split_rows, schema))
-            right = F.when(F.col("_sj").isNotNull() & (F.get(F.col("_bins"), F.col("_sj")) > F.col("_sb")), 1).otherwise(0)
-            cur = cur.join(splits, [*keys, "_node"], "left").select(
-                *carried, (F.col("_node") * 2 + 1 + right).alias("_node")
-            )
-        leaf_vals = {k: [0.0] * (n_nodes + 1) for k in model.base}
-        leaf_rows = []
-        for k, sums in leaf_sums.items():
-            for node, (g_sum, h_sum, n_sum) in sums.items():
-                value = -learning_rate * g_sum / (h_sum + l2)
-                leaf_vals[k][node - n_nodes] = float(value)
-                covers[k][node] = float(n_sum)
-                leaf_rows.append((*k, node, float(value)))
-        for k in model.base:
-            model.feat[k].append(feats[k])
-            model.thr[k].append(thrs[k])
-            model.leaf[k].append(leaf_vals[k])
-            model.cover[k].append(covers[k])
-        schema = T.StructType(
-            [T.StructField(c, key_types[c]) for c in keys]
-            + [T.StructField("_node", T.IntegerType()), T.StructField("_v", T.DoubleType())]
-        )
-        leaf_table = F.broadcast(spark.createDataFrame(leaf_rows, schema))
-        upd = cur.join(leaf_table, [*keys, "_node"], "left").select(
-            *keys, "y", "_bins", (F.col("_F") + F.coalesce(F.col("_v"), F.lit(0.0))).alias("_F")
-        )
-        if (t + 1) % checkpoint_every == 0:
-            new_rows = cut_lineage(upd)
-        else:
-            # Materialised by the next tree's first histogram job.
-            new_rows = upd.persist(StorageLevel.MEMORY_AND_DISK)
-        stale.append(rows)
-        rows = new_rows
-        while len(stale) > 1:
-            stale.pop(0).unpersist()
-    for r in [*stale, rows]:
-        r.unpersist()
+    sizes = train.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    n_models, most = sizes.agg(F.count(F.lit(1)), F.max("_n")).first()
+    if n_models * n_trees * (3 << depth) * 8 > MAX_MODEL_BYTES:
+        raise ValueError(f"{n_models} models of {n_trees} trees exceed the batch limit of {MAX_MODEL_BYTES} bytes")
+    rows = train.select(*keys, F.col("y").cast("double").alias("y"), "x")
+    if most and most > max_rows:
+        share = F.lit(max_rows) / F.col("_n") * (1 << 20)
+        rows = rows.join(F.broadcast(sizes), keys).where(F.pmod(F.xxhash64("x", "y"), F.lit(1 << 20)) < share).drop("_n")
+    schema = T.StructType([*(T.StructField(c, key_types[c]) for c in keys), *T.StructType.fromDDL(ENSEMBLE)])
+    grow = _grower(schema.names, n_trees, depth, learning_rate, d, n_bins, l2, min_child_rows)
+    for found in rows.groupBy(*keys).applyInArrow(grow, schema).collect():
+        k = tuple(found[c] for c in keys)
+        model.base[k] = found["base"]
+        for part in ("edges", "feat", "thr", "leaf", "cover"):
+            getattr(model, part)[k] = found[part]
     return model
 
 
-def _best_splits(hist: pd.DataFrame, keys: list[str], l2: float, min_child_rows: int):
-    """Best split per (model, node) from its gradient histograms.
+ENSEMBLE = "base double, edges array<array<double>>, feat array<array<int>>, thr array<array<int>>, leaf array<array<double>>, cover array<array<double>>"
 
-    Yields (key, node, feature, bin, rows in node, left sums, right sums) with
-    sums as (G, H, N); feature and bin are None when no split gains, and then
-    the left child receives the whole node. Ties go to the lowest feature, then
-    the lowest bin.
-    The histogram is bounded by models x nodes x features x bins, whatever the
-    number of rows.
-    """
-    if hist.empty:
-        return
-    h = hist.sort_values([*keys, "_node", "_j", "_b"]).reset_index(drop=True)
-    g = h.groupby([*keys, "_node", "_j"], sort=False)
-    gl, hl, nl = g["G"].cumsum(), g["H"].cumsum(), g["N"].cumsum()
-    gt, ht, nt = g["G"].transform("sum"), g["H"].transform("sum"), g["N"].transform("sum")
-    gain = gl**2 / (hl + l2) + (gt - gl) ** 2 / (ht - hl + l2) - gt**2 / (ht + l2)
-    ok = (nl >= min_child_rows) & (nt - nl >= min_child_rows) & (gain > 1e-12)
-    h = h.assign(gain=gain.where(ok, -np.inf), Nt=nt, Gt=gt, Ht=ht, GL=gl, HL=hl, NL=nl)
-    h = h.sort_values([*keys, "_node", "gain", "_j", "_b"], ascending=[True] * (len(keys) + 1) + [False, True, True])
-    best = h.drop_duplicates([*keys, "_node"], keep="first")
-    cols = [*keys, "_node", "_j", "_b", "gain", "Gt", "Ht", "Nt", "GL", "HL", "NL"]
-    for rec in best[cols].itertuples(index=False, name=None):
-        key = tuple(v.item() if hasattr(v, "item") else v for v in rec[: len(keys)])
-        node, j, b, g, gt_, ht_, nt_, gl_, hl_, nl_ = rec[len(keys):]
-        total = (float(gt_), float(ht_), float(nt_))
-        if not np.isfinite(g):
-            yield key, int(node), None, None, total[2], total, (0.0, 0.0, 0.0)
-            continue
-        left = (float(gl_), float(hl_), float(nl_))
-        right = (total[0] - left[0], total[1] - left[1], total[2] - left[2])
-        yield key, int(node), int(j), int(b), total[2], left, right
 
+def bin_edges(values: np.ndarray, n_bins: int) -> np.ndarray:
+    """Distinct observed values at the inner quantiles of a feature; missing values are NaN and do not count."""
+    seen = np.sort(values[~np.isnan(values)])
+    return np.unique(seen[np.arange(1, n_bins) * len(seen) // n_bins]) if len(seen) else seen
+
+
+def best_splits(hist: np.ndarray, l2: float, min_child_rows: int) -> tuple[np.ndarray, ...]:
+    """Feature, last bin that goes left, and sums of both sides for each node of a histogram.
+
+    `hist` is (node, feature, bin, [gradient, hessian, rows]). Ties go to the
+    lowest feature, then the lowest bin. A node without a gainful split sends
+    all rows left.
+    """
+    left = np.cumsum(hist, axis=2)
+    every = left[:, :, -1:, :]
+    right = every - left
+    score = [side[..., 0] ** 2 / (side[..., 1] + l2) for side in (left, right, every)]
+    fine = (left[..., 2] >= min_child_rows) & (right[..., 2] >= min_child_rows)
+    gain = np.where(fine, score[0] + score[1] - score[2], -np.inf).reshape(len(hist), -1)
+    nodes, best = np.arange(len(hist)), gain.argmax(1)
+    j, b = np.divmod(best, hist.shape[2])
+    splits = gain[nodes, best] > 1e-12
+    to_left = np.where(splits[:, None], left[nodes, j, b], every[:, 0, 0])
+    return np.where(splits, j, 0), np.where(splits, b, NO_SPLIT), to_left, every[:, 0, 0] - to_left
+
+
+def _grower(names: list[str], n_trees: int, depth: int, learning_rate: float, d: int, n_bins: int, l2: float, min_child_rows: int):
+    """applyInArrow function: the rows of one model -> its ensemble."""
+    n_nodes, width_of_bins = (1 << depth) - 1, n_bins + 1
+
+    def run(key: tuple, rows: pa.Table) -> pa.Table:
+        y = rows["y"].to_numpy()
+        x = rows["x"].combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(y), d)
+        edges = [bin_edges(column, n_bins) for column in x.T]
+        bins = np.stack([np.where(np.isnan(c), 0, np.searchsorted(e, c) + 1) for e, c in zip(edges, x.T)], 1)
+        rate = min(max(float(y.mean()), 1e-6), 1 - 1e-6)
+        base = float(np.log(rate / (1 - rate)))
+        margin = np.full(len(y), base)
+        every, trees = np.arange(len(y)), []
+        for t in range(n_trees):
+            p = 1 / (1 + np.exp(-margin))
+            # Whole numbers in doubles are exact here, so sums do not depend on the order of rows.
+            sums = [np.repeat(np.round(v * FIXED_POINT), d) for v in (p - y, p * (1 - p))]
+            feat, thr = np.zeros(n_nodes, np.int32), np.full(n_nodes, NO_SPLIT, np.int32)
+            leaf, cover, node = np.zeros(n_nodes + 1), np.zeros(2 * n_nodes + 1), np.zeros(len(y), np.int64)
+            for level in range(depth):
+                width = 1 << level
+                at = (((node - (width - 1))[:, None] * d + np.arange(d)) * width_of_bins + bins).ravel()
+                hist = np.stack([*(np.bincount(at, v, width * d * width_of_bins) / FIXED_POINT for v in sums), np.bincount(at, minlength=width * d * width_of_bins)], 1)
+                heap = np.arange(width - 1, 2 * width - 1)
+                feat[heap], thr[heap], *sides = best_splits(hist.reshape(width, d, width_of_bins, 3), l2, min_child_rows)
+                cover[heap] = sides[0][:, 2] + sides[1][:, 2]
+                node = 2 * node + 1 + (bins[every, feat[node]] > thr[node])
+            for child, (g, h, n) in ((2 * heap + 1, sides[0].T), (2 * heap + 2, sides[1].T)):
+                cover[child] = n
+                leaf[child - n_nodes] = np.where(n > 0, -learning_rate * g / (h + l2), 0.0)
+            margin += leaf[node - n_nodes]
+            trees.append([part.tolist() for part in (feat, thr, leaf, cover)])
+        values = [*(k.as_py() for k in key), base, [e.tolist() for e in edges], *map(list, zip(*trees))]
+        kinds = [*(k.type for k in key), pa.float64(), *(pa.list_(pa.list_(t)) for t in (pa.float64(), pa.int32(), pa.int32(), pa.float64(), pa.float64()))]
+        return pa.table([pa.array([v], t) for v, t in zip(values, kinds)], names=names)
+
+    return run

@@ -101,3 +101,10 @@ def store_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the store root for one run of a job."""
     return f"{store_root(spark)}/riskcohort-{job}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """Write a job's table to a fresh folder and return it read back."""
+    path = fresh_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

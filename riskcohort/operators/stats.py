@@ -9,8 +9,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,31 +29,27 @@ def _ranks_for(prob: float, n: Column) -> tuple[Column, Column, Column]:
     return lo, hi, pos - lo
 
 
-def _quantiles_in_brackets(
-    values: DataFrame, brackets: DataFrame, group_cols: list[str], value_col: str, probs: list[float]
-) -> DataFrame:
-    """Exact quantiles from each group's bracket [a_i, b_i] of candidate values."""
-    k = len(probs)
-    lo_all = F.least(*[F.col(f"_a{i}") for i in range(k)]) if k > 1 else F.col("_a0")
-    hi_all = F.greatest(*[F.col(f"_b{i}") for i in range(k)]) if k > 1 else F.col("_b0")
-    b = brackets.select(*group_cols, "_n", lo_all.alias("_lo"), hi_all.alias("_hi"))
-    joined = values.join(b, group_cols)
-    below = joined.groupBy(*group_cols).agg(F.sum(F.when(F.col(value_col) < F.col("_lo"), 1).otherwise(0)).alias("_below"))
-    inside = (
-        joined.where((F.col(value_col) >= F.col("_lo")) & (F.col(value_col) <= F.col("_hi")))
-        .groupBy(*group_cols, value_col)
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    w = Window.partitionBy(*group_cols).orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
+def _quantiles_in_brackets(values: DataFrame, brackets: DataFrame, group_cols: list[str], k: int, probs: list[float]) -> DataFrame:
+    """Exact quantiles from each group's brackets of candidate values.
+
+    `_brackets` holds (i, lo, hi): one range per quantile, or a single range 0 that serves all.
+    """
+    value = F.col("_v")
+    joined = values.join(brackets, group_cols)
+    below = joined.groupBy(*group_cols).agg(*[F.sum((value < F.get("_brackets", F.lit(i))["lo"]).cast("long")).alias(f"_below{i}") for i in range(k)])
+    hit = F.filter("_brackets", lambda b: (value >= b["lo"]) & (value <= b["hi"]))
+    inside = joined.select(*group_cols, "_v", F.explode(F.transform(hit, lambda b: b["i"])).alias("_i")).groupBy(*group_cols, "_i", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*group_cols, "_i").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     inside = inside.withColumn("_end", F.sum("_c").over(w))
-    inside = inside.join(below, group_cols).join(b.select(*group_cols, "_n"), group_cols)
-    start = F.col("_below") + F.col("_end") - F.col("_c")
-    end = F.col("_below") + F.col("_end") - 1
+    inside = inside.join(below, group_cols).join(brackets.select(*group_cols, "_n", F.size("_brackets").alias("_ranges")), group_cols)
+    start_at = F.array(*[F.coalesce(f"_below{i}", F.lit(0)) for i in range(k)])[F.col("_i")]
+    start, end = start_at + F.col("_end") - F.col("_c"), start_at + F.col("_end") - 1
     aggs = []
     for i, p in enumerate(probs):
         lo, hi, _ = _ranks_for(p, F.col("_n"))
-        aggs.append(F.max(F.when((start <= lo) & (lo <= end), F.col(value_col))).alias(f"_vlo{i}"))
-        aggs.append(F.max(F.when((start <= hi) & (hi <= end), F.col(value_col))).alias(f"_vhi{i}"))
+        own = (F.col("_ranges") == 1) | (F.col("_i") == i)
+        aggs.append(F.max(F.when(own & (start <= lo) & (lo <= end), value)).alias(f"_vlo{i}"))
+        aggs.append(F.max(F.when(own & (start <= hi) & (hi <= end), value)).alias(f"_vhi{i}"))
     return inside.groupBy(*group_cols, "_n").agg(*aggs)
 
 
@@ -73,10 +67,11 @@ def exact_quantiles(
     Null values are ignored; a group with no values is absent. Returns the
     group columns, `n` and one column per probability.
 
-    Groups of at most 2 * accuracy values are ranked whole; larger groups rank
-    only the values between approximate quantiles taken a few rank-error
-    margins (n / accuracy each) below and above every target, so no task ever
-    holds more than about max(2 * accuracy, 8 * n / accuracy) distinct values.
+    Groups of at most accuracy / 2 values are ranked whole. In larger groups
+    every quantile has a bracket of its own, a few rank-error margins
+    (n / accuracy each) wide, and only values inside a bracket are ranked. So
+    no task sorts more than about max(accuracy / 2, 8 * n / accuracy) values,
+    however far apart the quantiles lie.
     """
     names = names or [f"q{i}" for i in range(len(probs))]
     values = df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
@@ -88,14 +83,10 @@ def exact_quantiles(
         F.max("_v").alias("_max"),
     )
     k = len(probs)
-    small = F.col("_n") <= 2 * accuracy
-    brackets = approx.select(
-        *group_cols,
-        "_n",
-        *[F.when(small, F.col("_min")).otherwise(F.col("_ab")[i]).alias(f"_a{i}") for i in range(k)],
-        *[F.when(small, F.col("_max")).otherwise(F.col("_ab")[k + i]).alias(f"_b{i}") for i in range(k)],
-    )
-    ranked = _quantiles_in_brackets(values, brackets, group_cols, "_v", probs)
+    each = F.array(*[F.struct(F.lit(i).alias("i"), F.col("_ab")[i].alias("lo"), F.col("_ab")[k + i].alias("hi")) for i in range(k)])
+    whole = F.array(F.struct(F.lit(0).alias("i"), F.col("_min").alias("lo"), F.col("_max").alias("hi")))
+    brackets = approx.select(*group_cols, "_n", F.when(F.col("_n") <= accuracy // 2, whole).otherwise(each).alias("_brackets"))
+    ranked = _quantiles_in_brackets(values, brackets, group_cols, k, probs)
     outs = []
     for i, p in enumerate(probs):
         _, _, frac = _ranks_for(p, F.col("_n"))
@@ -159,6 +150,3 @@ def seeded_key(seed: int, *cols) -> Column:
     text = F.concat_ws(":", F.lit(str(seed)), *[F.col(c).cast("string") for c in cols])
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long").bitwiseAND(F.lit(0x7FFFFFFF))
 
-
-def buckets_for(n_rows: int, rows_per_bucket: int = 200_000, max_buckets: int = 4096) -> int:
-    return int(min(max_buckets, max(1, math.ceil(n_rows / rows_per_bucket))))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riskcohort.functions import vocab as V
 from riskcohort.operators import cohorts
+from riskcohort.operators.sizing import written
 from riskcohort.plans.study import Study, StudyConfig
 
 
@@ -25,13 +26,13 @@ def clean_vitals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_diagnoses(spark: SparkSession, folder: str) -> DataFrame:
-    """Diagnosis events with cleaned code, numeric prefix and chapter."""
-    return Study(spark, folder).diagnoses
+    """Write the diagnosis events with cleaned code, numeric prefix and chapter, and return the table."""
+    return written(Study(spark, folder).diagnoses, "clean-diagnoses")
 
 
 def clean_medications(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct (patient, year, drug word) dispensing events."""
-    return Study(spark, folder).medications.select("patient_id", "year", "med")
+    """Write the distinct (patient, year, drug word) dispensing events and return the table."""
+    return written(Study(spark, folder).medications.select("patient_id", "year", "med"), "clean-medications")
 
 
 def medication_classes(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,8 +41,8 @@ def medication_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_labs(spark: SparkSession, folder: str) -> DataFrame:
-    """Lab readings with normalised test names; unmeasured (0) and incomplete rows dropped."""
-    return Study(spark, folder).labs
+    """Write the lab readings with normalised test names, without unmeasured (0) and incomplete rows; return the table."""
+    return written(Study(spark, folder).labs, "clean-labs")
 
 
 def egfr_ckd_epi(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,20 +10,8 @@ from riskcohort.operators import features as FT
 from riskcohort.operators.stats import exact_quantiles
 from riskcohort.plans.study import Study
 
-# A test becomes a feature when it has at least this share of all clean lab
-# rows among the cohort's rows, capped at the study's absolute 5,000 rows, so
-# the rule keeps its meaning on small extracts.
-MIN_TEST_SHARE = 0.001
-
-
-def scaled_min_test_rows(study: Study) -> int:
-    n = study.labs.count()
-    return int(min(study.config.min_test_rows, max(1, math.ceil(MIN_TEST_SHARE * n))))
-
-
 def diabetes_panel(spark: SparkSession, folder: str):
-    s = Study(spark, folder)
-    return s.panel("diabetes", scaled_min_test_rows(s))
+    return Study(spark, folder).panel("diabetes")
 
 
 def vitals_per_period(spark: SparkSession, folder: str) -> DataFrame:

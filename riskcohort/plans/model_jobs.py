@@ -17,7 +17,6 @@ from riskcohort.operators.boosting import bins_expr, fit_boosted_trees
 from riskcohort.operators.modeling import fixed_logistic, nested_logistic, nested_trees
 from riskcohort.operators.sizing import cut_lineage
 from riskcohort.operators.treeshap import expected_tree_value, explain_batches
-from riskcohort.plans.feature_jobs import scaled_min_test_rows
 from riskcohort.plans.study import Study
 
 SEED = 23
@@ -27,7 +26,7 @@ FEATURES = list(V.EIGHT_PREDICTORS)
 
 def model_rows(study: Study, population: str = "diabetes", features: list[str] = FEATURES, seed: int = SEED, k: int = 5) -> DataFrame:
     """(outcome, patient_id, y, fold, x) for the at-risk members of one population."""
-    panel = study.panel(population, scaled_min_test_rows(study))
+    panel = study.panel(population)
     matrix = panel.baseline_matrix(features)
     labels = study.population_labels(population).select("outcome", "patient_id", "y")
     rows = labels.join(matrix, "patient_id", "left")
@@ -89,7 +88,7 @@ def multi_outcome_model(spark: SparkSession, folder: str, population: str = "dia
     s = Study(spark, folder)
     tasks = list(V.OUTCOMES) + ["any"]
     wide = multi_outcome_labels(spark, folder).where(F.col("population") == population)
-    panel = s.panel(population, scaled_min_test_rows(s))
+    panel = s.panel(population)
     members = VAL.assign_folds(wide.select("patient_id"), [], 5, SEED, stratify=None).select("patient_id", "fold")
     long = wide.select(
         "patient_id",

@@ -41,8 +41,9 @@ class StudyConfig:
     include_kidney_labs: bool = True
     outcome_patterns: dict = field(default_factory=lambda: dict(V.OUTCOME_PATTERNS))
     outcomes: tuple = tuple(V.OUTCOMES)
+    # Rows that a code or test needs among the cohort to become a feature. National extracts want about 5,000 per test.
     min_prefix_rows: int = 50
-    min_test_rows: int = 5000
+    min_test_rows: int = 50
     n_tests: int = 60
     n_codes: int = 60
     drop_250: bool = True
@@ -80,6 +81,12 @@ class Study:
         t = self.tables
         return cleaning.clean_vitals(t.bmi_readings, t.bp_readings, self.patients)
 
+    @property
+    def measured(self) -> DataFrame:
+        """Patients with any row in the vitals table, found without joining its readings."""
+        t = self.tables
+        return cleaning.bmi_rows(t.bmi_readings).select("patient_id").union(cleaning.bp_rows(t.bp_readings).select("patient_id"))
+
     @cached_property
     def diagnoses(self) -> DataFrame:
         return cleaning.clean_diagnoses(self.tables.diagnosis_events)
@@ -144,7 +151,7 @@ class Study:
             self.labs,
             self.diagnoses,
             self.med_classes,
-            self.vitals,
+            self.measured,
             self.follow_up,
             baseline=c.baseline,
             hba1c_test=c.hba1c_test,
@@ -159,7 +166,7 @@ class Study:
         return self.keep(cohorts.prediabetes_cohort(
             self.labs,
             self.diagnoses,
-            self.vitals,
+            self.measured,
             self.follow_up,
             self.diabetes,
             baseline=c.baseline,

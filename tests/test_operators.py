@@ -149,4 +149,39 @@ def test_merge_is_order_free_and_idempotent(spark):
     reverse = merge_changes(merge_changes(None, second, "patient_id", ["sex_code", "birth_date"], "updated_at"), first, "patient_id", ["sex_code", "birth_date"], "updated_at")
     want = {1: (2, "19510101", t[2]), 2: (2, "1961", t[0])}
     for out in (once, twice, reverse):
-        assert {r[0]: tuple(r[1:]) for r in out.collect()} == want
+        assert {r[0]: tuple(r[1:4]) for r in out.collect()} == want
+
+
+def test_merge_keeps_the_time_of_each_value(spark):
+    import datetime as dt
+
+    t = [dt.datetime(2010, 1, d) for d in range(1, 5)]
+    schema = "patient_id long, sex_code int, updated_at timestamp"
+    early = spark.createDataFrame([(1, 1, t[0]), (1, None, t[3])], schema)
+    late = spark.createDataFrame([(1, 2, t[2])], schema)
+    for batches in ((early, late), (late, early)):
+        out = None
+        for batch in batches:
+            out = merge_changes(out, batch, "patient_id", ["sex_code"], "updated_at")
+        assert [r[:3] for r in out.collect()] == [(1, 2, t[3])]
+
+
+def test_fold_spread_keeps_groups_without_a_valid_fold(spark):
+    from riskcohort.operators.metrics import fold_spread
+
+    df = spark.createDataFrame([("eyes", None), ("eyes", None), ("renal", 0.5), ("renal", 0.7), ("renal", None)], "outcome string, value double")
+    out = {r[0]: tuple(r[1:]) for r in fold_spread(df, ["outcome"], "value").collect()}
+    assert out["eyes"] == (None, None, 0)
+    assert out["renal"][2] == 2 and abs(out["renal"][0] - 0.6) < 1e-12
+
+
+def test_quantiles_of_large_groups_rank_only_narrow_brackets(spark):
+    import numpy as np
+
+    from riskcohort.operators.stats import exact_quantiles
+
+    df = spark.range(5000).select((F.col("id") % 2).alias("g"), (F.pmod(F.xxhash64("id"), F.lit(100_003)) / 7).alias("v"))
+    probs = [0.001, 0.3, 0.999]
+    rows = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", probs, accuracy=1000).collect()}
+    for g, part in df.toPandas().groupby("g"):
+        assert np.allclose([rows[g][f"q{i}"] for i in range(3)], np.quantile(part["v"], probs))
