@@ -111,8 +111,10 @@ def decode_stretch(frame: Frame, checkpoint: int, table: tuple | None = None) ->
         state[empty] = (state[empty] << WORD) | taken
         at += len(empty)
     ids = symbols[found]
-    if zlib.crc32(ids.tobytes()) != np.frombuffer(frame.checksums, "<u4")[checkpoint]:
-        raise ValueError("checksum of a token frame does not match")
+    # Each coder must arrive where the next checkpoint, or the empty message, begins.
+    after = np.frombuffer(frame.states, "<i8").reshape(-1, blocks)[checkpoint + 1 : checkpoint + 2]
+    if (state != (after[0] if len(after) else LOW)).any() or zlib.crc32(ids.tobytes()) != np.frombuffer(frame.checksums, "<u4")[checkpoint]:
+        raise ValueError("token frame is damaged")
     return ids
 
 

@@ -33,9 +33,9 @@ SPAN = "array<struct<kind:string,start:bigint,end:bigint>>"
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 NEIGHBOURS = 512
 FILE_LEVELS = (0.02, 0.1, 0.3)
-# The field is fitted on one window each of about this many documents, chosen by hash.
-SAMPLE_DOCUMENTS = 3_000
-WINDOW = 40
+# The field is fitted on a few windows each of about this many documents, chosen by hash.
+SAMPLE_DOCUMENTS = 1_500
+WINDOW, WINDOWS = 40, 3
 ROUNDS, RATE, SHRINK = 80, 0.2, 2e-4
 CUES = ("password", "passwd", "pwd", "secret", "token", "key", "api_key", "apikey", "credential", "credentials", "auth", "bearer", "authorization", "private_key", "access_key", "client_secret")
 SECRET_CHARS = re.compile("[A-Za-z0-9+/_.=-]{6,}")
@@ -45,11 +45,12 @@ _CLASSES[np.frombuffer(b"0123456789", np.uint8)] = 1
 _CLASSES[np.frombuffer(b"abcdefghijklmnopqrstuvwxyz", np.uint8)] = 2
 _CLASSES[np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", np.uint8)] = 3
 _CLASSES[np.frombuffer(b"+/_=-", np.uint8)] = 4
-SHAPES = 6 * 3 * 3 * 2 * 2
+FORMS, LENGTHS = 3 * 3 * 2 * 2, 6 * 3
+FEATURES = ("form", "length", "before", "second", "after", "file")
 
 
-def word_shapes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A shape number per word (length, share of digits, mix of cases, marks, other letters), and which have digits."""
+def word_shapes(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shape of each word: its form (digits, mix of cases, marks, other letters), its length with digits, and whether it has digits."""
     offsets = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1].astype(np.int64)
     data = np.frombuffer(words.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
     offsets = offsets - offsets[0]
@@ -59,7 +60,7 @@ def word_shapes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     digits = np.where(count[1] == 0, 0, np.where(count[1] * 5 < size, 1, 2))
     cases = np.where((count[2] > 0) & (count[3] > 1), 2, np.where(count[3] > 1, 1, 0))
     plain = (sum(count.values()) + 4 < size) & (size > 0)
-    return (((length * 3 + digits) * 3 + cases) * 2 + (count[4] > 0)) * 2 + plain, count[1] > 0
+    return ((digits * 3 + cases) * 2 + (count[4] > 0)) * 2 + plain, length * 3 + digits, count[1] > 0
 
 
 def neighbour_buckets(words: pa.Array) -> np.ndarray:
@@ -70,17 +71,18 @@ def neighbour_buckets(words: pa.Array) -> np.ndarray:
 
 
 class SecretField(NamedTuple):
-    """Weights per tag: of the word's shape, two words before, one after, the file; and of tag pairs."""
+    """Weights per tag: of the word's form and length, two words before, one after, the file; and of tag pairs."""
 
-    shape: np.ndarray
+    form: np.ndarray
+    length: np.ndarray
     before: np.ndarray
     second: np.ndarray
     after: np.ndarray
     file: np.ndarray
     pairs: np.ndarray
 
-    def evidence(self, shape, before, second, after, file) -> np.ndarray:
-        return self.shape[shape] + self.before[before] + self.second[second] + self.after[after] + self.file[file]
+    def evidence(self, *features: np.ndarray) -> np.ndarray:
+        return sum(weights[values] for weights, values in zip(self, features))
 
     def decode(self, evidence: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Best tags of texts in a row that begin at `starts`.
@@ -115,9 +117,9 @@ class SecretField(NamedTuple):
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """Words, and per word its shape, neighbour buckets and the file's level."""
+    """Words, and per word its form, length, neighbour buckets and the file's level."""
     words = split_words(texts)
-    shape, digits = word_shapes(words.distinct)
+    form, length, digits = word_shapes(words.distinct)
     bucket = neighbour_buckets(words.distinct)[words.codes]
     owner = words.owner()
     level = np.searchsorted(FILE_LEVELS, np.bincount(owner, digits[words.codes], len(texts)) / np.maximum(np.diff(words.bounds), 1), side="right")
@@ -127,7 +129,7 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, ...]:
     before[starts] = second[starts] = 0
     second[np.minimum(starts + 1, len(bucket) - 1)] = 0
     after[starts[1:] - 1] = 0
-    return words, shape[words.codes], before, second, after, level[owner]
+    return words, form[words.codes], length[words.codes], before, second, after, level[owner]
 
 
 def base_spans(text: str) -> list[tuple[str, int, int]]:
@@ -150,11 +152,11 @@ def made_up_secret(rng: random.Random) -> list[str]:
 
 
 def _window_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One window of words per document; every other one gets a made-up secret."""
+    """A few windows of words per document; every other one gets a made-up secret."""
     for batch in text_slices(batches):
         texts, tags = [], []
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), texts_of(batch).to_pylist()):
-            rng = random.Random(doc_id)
+        for doc_id, text in zip(batch["doc_id"].to_pylist() * WINDOWS, texts_of(batch).to_pylist() * WINDOWS):
+            rng = random.Random(doc_id * WINDOWS + len(texts) // batch.num_rows)
             words = re.split("[ \n]", text)
             at = rng.randrange(max(1, len(words) - WINDOW))
             words = words[at : at + WINDOW]
@@ -175,7 +177,7 @@ def _window_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, *features = _features(pa.array(texts, pa.string()))
         bounds = np.concatenate([[0], np.cumsum([len(t) for t in tags])]).astype(np.int32)
         columns = [pa.ListArray.from_arrays(bounds, pa.array(np.asarray(x, np.int32))) for x in (*features, np.concatenate(tags))]
-        yield pa.RecordBatch.from_arrays(columns, ["shape", "before", "second", "after", "file", "tag"])
+        yield pa.RecordBatch.from_arrays(columns, [*FEATURES, "tag"])
 
 
 def fit_secret_field(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> SecretField | None:
@@ -183,10 +185,10 @@ def fit_secret_field(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Se
     rows = documents.select("doc_id", "text").where("text is not null and doc_id is not null")
     share = min(1.0, sample / max(1, rows.select("doc_id").count()))
     chosen = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    found = chosen.mapInArrow(_window_rows, ", ".join(f"{c} array<int>" for c in ("shape", "before", "second", "after", "file", "tag"))).toArrow()
+    found = chosen.mapInArrow(_window_rows, ", ".join(f"{c} array<int>" for c in (*FEATURES, "tag"))).toArrow()
     if not found.num_rows:
         return None
-    size = pc.list_value_length(found["shape"]).to_numpy()
+    size = pc.list_value_length(found["file"]).to_numpy()
     steps = int(size.max())
     inside = np.arange(steps)[None, :] < size[:, None]
 
@@ -195,12 +197,12 @@ def fit_secret_field(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Se
         out[inside] = found[name].combine_chunks().flatten().to_numpy()
         return out
 
-    return fit_field([grid(c) for c in ("shape", "before", "second", "after", "file")], grid("tag"), inside)
+    return fit_field([grid(c) for c in FEATURES], grid("tag"), inside)
 
 
 def fit_field(features: list[np.ndarray], tags: np.ndarray, inside: np.ndarray) -> SecretField:
     """Maximum likelihood by Adam; expected tag counts come from the forward-backward pass over all windows at once."""
-    widths = (SHAPES, NEIGHBOURS, NEIGHBOURS, NEIGHBOURS, len(FILE_LEVELS) + 1)
+    widths = (FORMS, LENGTHS, NEIGHBOURS, NEIGHBOURS, NEIGHBOURS, len(FILE_LEVELS) + 1)
     weights = [np.zeros((w, 3)) for w in widths] + [np.zeros((3, 3))]
     first = [np.zeros_like(w) for w in weights]
     second = [np.zeros_like(w) for w in weights]
@@ -211,7 +213,7 @@ def fit_field(features: list[np.ndarray], tags: np.ndarray, inside: np.ndarray)
     np.add.at(gold_pairs, (tags[:, :-1][both], tags[:, 1:][both]), 1)
     for turn in range(1, ROUNDS + 1):
         evidence = sum(w[f] for w, f in zip(weights, features))
-        pairs = np.exp(weights[5])
+        pairs = np.exp(weights[-1])
         local = np.exp(evidence - evidence.max(2, keepdims=True))
         ahead, behind = np.ones((n, steps, 3)), np.ones((n, steps, 3))
         ahead[:, 0] = local[:, 0] / local[:, 0].sum(1, keepdims=True)
