@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskcohort.operators.sizing import MAX_FIT_ROWS, rows_for_fitting
+
 NO_SPLIT = 1 << 30
-# Training rows per model; more would not fit into a task's memory with certainty.
-MAX_ROWS = 500_000
 # All trees of a batch are held by the driver and sent to tasks.
 MAX_MODEL_BYTES = 200_000_000
 # Gradients and hessians are summed as integers in units of 2^-32: integer sums
@@ -115,7 +115,7 @@ def fit_boosted_trees(
     n_bins: int = 32,
     l2: float = 1.0,
     min_child_rows: int = 1,
-    max_rows: int = MAX_ROWS,
+    max_rows: int = MAX_FIT_ROWS,
 ) -> BoostedTrees:
     """Fit one boosted ensemble per `keys` group of `train` (keys, y, x with nulls).
 
@@ -124,14 +124,10 @@ def fit_boosted_trees(
     """
     key_types = {f.name: f.dataType for f in train.schema if f.name in keys}
     model = BoostedTrees(keys, key_types, depth, learning_rate)
-    sizes = train.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    n_models, most = sizes.agg(F.count(F.lit(1)), F.max("_n")).first()
+    n_models = train.select(*keys).distinct().count()
     if n_models * n_trees * (3 << depth) * 8 > MAX_MODEL_BYTES:
         raise ValueError(f"{n_models} models of {n_trees} trees exceed the batch limit of {MAX_MODEL_BYTES} bytes")
-    rows = train.select(*keys, F.col("y").cast("double").alias("y"), "x")
-    if most and most > max_rows:
-        share = F.lit(max_rows) / F.col("_n") * (1 << 20)
-        rows = rows.join(F.broadcast(sizes), keys).where(F.pmod(F.xxhash64("x", "y"), F.lit(1 << 20)) < share).drop("_n")
+    rows = rows_for_fitting(train.select(*keys, F.col("y").cast("double").alias("y"), "x"), keys, max_rows)
     schema = T.StructType([*(T.StructField(c, key_types[c]) for c in keys), *T.StructType.fromDDL(ENSEMBLE)])
     grow = _grower(schema.names, n_trees, depth, learning_rate, d, n_bins, l2, min_child_rows)
     for found in rows.groupBy(*keys).applyInArrow(grow, schema).collect():

@@ -1,42 +1,21 @@
 """L1-penalised logistic regression for many models at once.
 
-Each model (a split x penalty candidate, say) is fitted by iteratively
-reweighted least squares. One Spark aggregation per iteration computes every
-active model's weighted Gram matrix and right-hand side from its rows, with
-map-side partial aggregation, so the rows never leave their partitions; only
-one (d+1) x (d+1) matrix per model reaches the driver, where the weighted
-lasso step is solved by coordinate descent. The objective is the one of
-C-parameterised solvers: mean log-loss + |coef|_1 / (C * n), intercept
-unpenalised.
+Each split's models are fitted in a task of its own by iteratively reweighted
+least squares, all penalty candidates together, with coordinate descent for the
+weighted lasso step. A split contributes a bounded number of rows, so all
+splits of a job take one Spark job. The objective is the one of C-parameterised
+solvers: mean log-loss + |coef|_1 / (C * n), intercept unpenalised.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Models fitted in one batch; their coefficient table is broadcast.
-MAX_MODELS = 200_000
-
-
-def _eta(d: int):
-    x = F.col("x")
-    b = F.col("_b")
-    eta = b[0]
-    for j in range(d):
-        eta = eta + b[j + 1] * x[j]
-    return eta
-
-
-def _coef_frame(spark, keys: list[str], key_types: dict, coefs: dict) -> DataFrame:
-    schema = T.StructType(
-        [T.StructField(k, key_types[k]) for k in keys] + [T.StructField("_b", T.ArrayType(T.DoubleType()))]
-    )
-    rows = [(*k, [float(v) for v in b]) for k, b in coefs.items()]
-    return spark.createDataFrame(rows, schema)
+from riskcohort.operators.sizing import rows_for_fitting
 
 
 def lasso_cd(A: np.ndarray, r: np.ndarray, penalty: np.ndarray, b: np.ndarray, sweeps: int = 300) -> np.ndarray:
@@ -63,62 +42,45 @@ def lasso_cd(A: np.ndarray, r: np.ndarray, penalty: np.ndarray, b: np.ndarray, s
     return b
 
 
+def fit_stack(x: np.ndarray, y: np.ndarray, cs: np.ndarray, max_iter: int, tol: float) -> np.ndarray:
+    """Coefficients, intercept first, for each value of C; C = 0 means no penalty."""
+    x = np.concatenate([np.ones((len(y), 1)), x], axis=1)
+    penalty = np.array([1.0 / c if c else 0.0 for c in cs])
+    b, active = np.zeros((len(cs), x.shape[1])), np.arange(len(cs))
+    for _ in range(max_iter):
+        eta = x @ b[active].T
+        p = 1.0 / (1.0 + np.exp(-np.clip(eta, -30.0, 30.0)))
+        w = np.maximum(p * (1 - p), 1e-6)
+        gram = np.stack([(x * v[:, None]).T @ x for v in w.T]) + np.eye(x.shape[1]) * 1e-9
+        new = lasso_cd(gram, (w * eta + y[:, None] - p).T @ x, penalty[active], b[active])
+        moved = np.abs(new - b[active]).max(axis=1) > tol
+        b[active] = new
+        active = active[moved]
+        if not len(active):
+            break
+    return b
+
+
 def fit_l1_logistic(
-    train: DataFrame, keys: list[str], d: int, c_col: str = "c", max_iter: int = 30, tol: float = 1e-4
+    train: DataFrame, keys: list[str], d: int, candidates: list[float] | None = None, max_iter: int = 30, tol: float = 1e-4
 ) -> DataFrame:
-    """Fit one L1 logistic model per `keys` group of `train` (keys, y, x, c).
+    """Fit L1 logistic models on each `keys` group of `train` (keys, y, x).
 
-    Returns (keys..., intercept, coef array<double>) with one row per model.
+    Returns (keys..., candidate, intercept, coef array<double>), one row per value of C in `candidates`. Without
+    candidates, `train` has a column c with the group's own value, and the candidate is 0.
     """
-    spark = train.sparkSession
-    key_types = {f.name: f.dataType for f in train.schema if f.name in keys}
-    models = train.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.first(c_col).alias("c")).collect()
-    if len(models) > MAX_MODELS:
-        raise ValueError(f"{len(models)} models exceed the batch limit of {MAX_MODELS}")
-    info = {tuple(m[k] for k in keys): (m["n"], m["c"]) for m in models}
-    coefs = {k: np.zeros(d + 1) for k in info}
-    active = set(info)
-    v = [F.lit(1.0)] + [F.col("x")[j] for j in range(d)]
-    pairs = [(a, b) for a in range(d + 1) for b in range(a, d + 1)]
-    rows = train.select(*keys, F.col("y").cast("double").alias("y"), "x")
-    for _ in range(max_iter):
-        if not active:
-            break
-        table = F.broadcast(_coef_frame(spark, keys, key_types, {k: coefs[k] for k in active}))
-        eta = _eta(d)
-        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.greatest(F.least(eta, F.lit(30.0)), F.lit(-30.0))))
-        j = rows.join(table, keys).select(*keys, "x", "y", eta.alias("_eta"), p.alias("_p"))
-        w = F.greatest(F.col("_p") * (1 - F.col("_p")), F.lit(1e-6))
-        z = F.col("_eta") + (F.col("y") - F.col("_p")) / w
-        wz = j.select(*keys, "x", w.alias("_w"), z.alias("_z"))
-        sums = [F.sum(F.col("_w") * v[a] * v[b]).alias(f"g_{a}_{b}") for a, b in pairs]
-        sums += [F.sum(F.col("_w") * v[a] * F.col("_z")).alias(f"r_{a}") for a in range(d + 1)]
-        got = wz.groupBy(*keys).agg(*sums).toPandas()
-        if got.empty:
-            break
-        batch = [tuple(v.item() if hasattr(v, "item") else v for v in row) for row in got[keys].itertuples(index=False, name=None)]
-        m = len(batch)
-        A = np.zeros((m, d + 1, d + 1))
-        for a, b in pairs:
-            A[:, a, b] = A[:, b, a] = got[f"g_{a}_{b}"].to_numpy()
-        A += np.eye(d + 1)[None, :, :] * 1e-9
-        r = np.stack([got[f"r_{a}"].to_numpy() for a in range(d + 1)], axis=1)
-        penalty = np.array([1.0 / info[k][1] if info[k][1] else 0.0 for k in batch])
-        start_b = np.stack([coefs[k] for k in batch])
-        new = lasso_cd(A, r, penalty, start_b)
-        change = np.max(np.abs(new - start_b), axis=1)
-        moved = {k for k, c in zip(batch, change) if c > tol}
-        for k, row in zip(batch, new):
-            coefs[k] = row
-        active = moved
-    out = pd.DataFrame(
-        [(*k, float(b[0]), [float(x) for x in b[1:]]) for k, b in coefs.items()], columns=[*keys, "intercept", "coef"]
-    )
-    schema = T.StructType(
-        [T.StructField(k, key_types[k]) for k in keys]
-        + [T.StructField("intercept", T.DoubleType()), T.StructField("coef", T.ArrayType(T.DoubleType()))]
-    )
-    return spark.createDataFrame(out, schema)
+    schema = T.StructType([*(f for f in train.select(*keys).schema), *T.StructType.fromDDL("candidate int, intercept double, coef array<double>")])
+
+    def fit(key: tuple, rows: pa.Table) -> pa.Table:
+        x = rows["x"].combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, d)
+        cs = candidates if candidates is not None else [rows["c"][0].as_py()]
+        b = fit_stack(x, rows["y"].to_numpy(), np.array(cs, float), max_iter, tol)
+        columns = [pa.array([k.as_py()] * len(b), k.type) for k in key]
+        columns += [pa.array(range(len(b)), pa.int32()), pa.array(b[:, 0]), pa.array(b[:, 1:].tolist(), pa.list_(pa.float64()))]
+        return pa.table(columns, names=schema.names)
+
+    rows = train.select(*keys, F.col("y").cast("double").alias("y"), "x", *([] if candidates is not None else ["c"]))
+    return rows_for_fitting(rows, keys).groupBy(*keys).applyInArrow(fit, schema)
 
 
 def logistic_scores(rows: DataFrame, fits: DataFrame, keys: list[str], d: int) -> DataFrame:

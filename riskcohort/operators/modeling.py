@@ -61,7 +61,7 @@ def nested_logistic(
     z = cut_lineage(apply_fill_and_scale(splits, stats, keys, d))
     cands = sample_candidates(C_GRID, n_candidates, seed)
     fit_keys = [*keys, "candidate"]
-    fits = cut_lineage(fit_l1_logistic(_with_candidates(z.where(F.col("role") == "train"), cands), fit_keys, d, max_iter=max_iter))
+    fits = cut_lineage(fit_l1_logistic(z.where(F.col("role") == "train"), keys, d, cands, max_iter=max_iter))
     inner_eval = _with_candidates(z.where((F.col("role") == "eval") & (F.col("inner") < k_inner)), cands)
     scored = logistic_scores(inner_eval, fits, fit_keys, d)
     per_inner = M.auroc(M.curve_table(scored, fit_keys), fit_keys)
@@ -106,7 +106,7 @@ def fixed_logistic(
     splits = cut_lineage(nested_splits(rows, task_cols, k_outer, 0, seed))
     stats = fit_fill_and_scale(splits, keys, d, "median")
     z = cut_lineage(apply_fill_and_scale(splits, stats, keys, d, scale=scale)).withColumn("c", F.lit(c))
-    fits = fit_l1_logistic(z.where(F.col("role") == "train").select(*keys, "y", "x", "c"), keys, d)
+    fits = cut_lineage(fit_l1_logistic(z.where(F.col("role") == "train").select(*keys, "y", "x", "c"), keys, d).drop("candidate"))
     held = z.where(F.col("role") == "eval")
     return logistic_scores(held, fits, keys, d).select(
         *task_cols, "patient_id", F.col("outer").cast("int").alias("fold"), F.col("y").cast("int"), "score"
@@ -150,7 +150,7 @@ def nested_trees(
     if k_cal > 1:
         parts = splits.where((F.col("role") == "eval") & (F.col("inner") < k_cal))
         part_margin = boosted_scores(parts, model, d).select(*model_keys, "y", F.array(F.col("margin")).alias("x"))
-        maps = fit_l1_logistic(part_margin.withColumn("c", F.lit(1e12)), model_keys, 1)
+        maps = cut_lineage(fit_l1_logistic(part_margin.withColumn("c", F.lit(1e12)), model_keys, 1).drop("candidate"))
         each = held.drop("inner").select("*", F.explode(F.sequence(F.lit(0), F.lit(k_cal - 1))).alias("inner"))
         margins = boosted_scores(each, model, d).select(*task_cols, *model_keys, "patient_id", F.array(F.col("margin")).alias("x"))
         margins = margins.select(*dict.fromkeys([*task_cols, *model_keys, "patient_id", "x"]))

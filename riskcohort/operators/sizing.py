@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 # Largest vocabulary or per-model side table that is broadcast to every task.
 BROADCAST_MAX_ROWS = 100_000
+# Training rows per model; a model is fitted in one task, which must hold them.
+MAX_FIT_ROWS = 500_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -108,3 +110,12 @@ def written(df: DataFrame, job: str) -> DataFrame:
     path = fresh_folder(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def rows_for_fitting(train: DataFrame, keys: list[str], max_rows: int = MAX_FIT_ROWS) -> DataFrame:
+    """The rows (keys, y, x, ...) that models learn from: at most about `max_rows` per group, chosen by a hash of their values."""
+    sizes = train.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > max_rows)
+    if not sizes.limit(1).count():
+        return train
+    share = F.coalesce(F.lit(max_rows) / F.col("_n"), F.lit(1.0)) * (1 << 20)
+    return train.join(sizes, keys, "left").where(F.pmod(F.xxhash64("x", "y"), F.lit(1 << 20)) < share).drop("_n")
