@@ -5,12 +5,12 @@ it like the smallest values. Each model grows in a task of its own, from a bound
 number of rows, so thousands of small models take one Spark job; only the
 finished trees reach the driver. Trees are
 complete binary trees in heap order; a node that does not split sends all
-rows left. Scoring walks the trees with SQL higher-order functions, so it
-stays inside the JVM.
+rows left. Scoring walks all trees of a batch of rows together.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -74,35 +74,39 @@ def bins_expr(d: int, edges_col: str = "_edges"):
     return F.array(*[F.when(x[j].isNull(), F.lit(0)).otherwise(F.size(F.filter(e[j], below(j))) + 1) for j in range(d)])
 
 
-def _walk(feat, thr, bins, depth: int):
-    node = F.lit(0)
-    for _ in range(depth):
-        go_right = F.when(thr[node] >= NO_SPLIT, F.lit(0)).otherwise(
-            F.when(F.get(bins, feat[node]) > thr[node], F.lit(1)).otherwise(F.lit(0))
-        )
-        node = node * 2 + 1 + go_right
-    return node - F.lit((1 << depth) - 1)
-
-
-def margin_expr(depth: int):
-    """Base margin plus the learning-rate-scaled leaf values of every tree."""
-    bins = F.col("_bins")
-    trees = F.sequence(F.lit(0), F.size("_feat") - 1)
-    total = F.aggregate(
-        trees,
-        F.lit(0.0),
-        lambda acc, t: acc + F.get(F.get(F.col("_leaf"), t), _walk(F.get(F.col("_feat"), t), F.get(F.col("_thr"), t), bins, depth)),
-    )
-    return F.col("_base") + total
+def _margins(x: np.ndarray, base: float, edges: list, feat: list, thr: list, leaf: list) -> np.ndarray:
+    """Margins of one model's rows; NaN stands for a missing value. All trees are walked together."""
+    if not len(feat):
+        return np.full(len(x), base)
+    bins = np.stack([np.where(np.isnan(c), 0, np.searchsorted(e, c) + 1) for e, c in zip(edges, x.T)], 1)
+    feat, thr, leaf = np.array(feat), np.array(thr), np.array(leaf)
+    trees, rows = np.arange(len(feat)), np.arange(len(x))[:, None]
+    node = np.zeros((len(x), len(feat)), np.int64)
+    while node[0, 0] < feat.shape[1]:
+        node = 2 * node + 1 + (bins[rows, feat[trees, node]] > thr[trees, node])
+    return base + leaf[trees, node - feat.shape[1]].sum(1)
 
 
 def boosted_scores(rows: DataFrame, model: BoostedTrees, d: int) -> DataFrame:
-    """rows (keys, x, ...) plus `margin` and `score` from each row's own model."""
-    table = F.broadcast(model.table(rows.sparkSession))
-    j = rows.join(table, model.keys).withColumn("_bins", bins_expr(d))
-    margin = F.when(F.size("_feat") > 0, margin_expr(model.depth)).otherwise(F.col("_base"))
-    out = j.withColumn("margin", margin).withColumn("score", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin"))))
-    return out.drop("_base", "_edges", "_feat", "_thr", "_leaf", "_bins")
+    """rows (keys, x, ...) plus `margin` and `score` from each row's own model; rows without a model are left out."""
+    kept = rows.drop("margin", "score")
+    schema = T.StructType([*kept.schema, T.StructField("margin", T.DoubleType()), T.StructField("score", T.DoubleType())])
+    keys, models = model.keys, {k: (model.base[k], model.edges[k], model.feat[k], model.thr[k], model.leaf[k]) for k in model.base}
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups: dict[tuple, list[int]] = {}
+            for i, key in enumerate(zip(*(batch[k].to_pylist() for k in keys))):
+                groups.setdefault(key, []).append(i)
+            x = batch["x"].flatten().to_numpy(zero_copy_only=False).astype(float).reshape(batch.num_rows, d)
+            margin = np.zeros(batch.num_rows)
+            for key in groups.keys() & models.keys():
+                margin[groups[key]] = _margins(x[groups[key]], *models[key])
+            known = sorted(i for key in groups.keys() & models.keys() for i in groups[key])
+            columns = [*batch.columns, pa.array(margin), pa.array(1 / (1 + np.exp(-margin)))]
+            yield pa.RecordBatch.from_arrays(columns, schema.names).take(pa.array(known, pa.int64()))
+
+    return kept.mapInArrow(score, schema)
 
 
 def fit_boosted_trees(

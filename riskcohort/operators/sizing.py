@@ -113,9 +113,15 @@ def written(df: DataFrame, job: str) -> DataFrame:
 
 
 def rows_for_fitting(train: DataFrame, keys: list[str], max_rows: int = MAX_FIT_ROWS) -> DataFrame:
-    """The rows (keys, y, x, ...) that models learn from: at most about `max_rows` per group, chosen by a hash of their values."""
+    """The rows (keys, y, x, ...) that models learn from: at most about `max_rows` per group, chosen by a hash of their values.
+
+    Groups are dealt to a fixed number of partitions. Fitting takes long for few bytes, and adaptive execution would
+    merge such small partitions into one or two tasks.
+    """
+    spark = train.sparkSession
+    tasks = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     sizes = train.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > max_rows)
-    if not sizes.limit(1).count():
-        return train
-    share = F.coalesce(F.lit(max_rows) / F.col("_n"), F.lit(1.0)) * (1 << 20)
-    return train.join(sizes, keys, "left").where(F.pmod(F.xxhash64("x", "y"), F.lit(1 << 20)) < share).drop("_n")
+    if sizes.limit(1).count():
+        share = F.coalesce(F.lit(max_rows) / F.col("_n"), F.lit(1.0)) * (1 << 20)
+        train = train.join(sizes, keys, "left").where(F.pmod(F.xxhash64("x", "y"), F.lit(1 << 20)) < share).drop("_n")
+    return train.repartition(tasks, *keys)
