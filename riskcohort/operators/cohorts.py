@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskcohort.functions import clinical as C
@@ -54,50 +54,78 @@ def restrict_cohort(onset: DataFrame, baseline: int, vitals: DataFrame, follow_u
     )
 
 
-def diabetes_cohort(
+def diabetes_onset(
     labs: DataFrame,
     diagnoses: DataFrame,
     med_classes: DataFrame,
-    vitals: DataFrame,
-    follow_up: DataFrame,
     *,
-    baseline: int,
     hba1c_test: str,
     hba1c_threshold: float,
     diabetes_prefix: int,
     antidiabetic_class: int,
 ) -> DataFrame:
-    """Diabetes by baseline: two high HbA1c readings, a diabetes code, or an antidiabetic drug."""
+    """First year with two high HbA1c readings, a diabetes code, or an antidiabetic drug."""
     by_lab = repeated_threshold_onset(labs, hba1c_test, hba1c_threshold).select(
         "patient_id", F.col("onset_year").alias("year")
     )
     by_code = diagnoses.where(F.col("icd9_prefix") == diabetes_prefix).select("patient_id", "year")
     by_drug = med_classes.where(F.col("class_id") == antidiabetic_class).select("patient_id", "year")
-    return restrict_cohort(first_onset(by_lab, by_code, by_drug), baseline, vitals, follow_up)
+    return first_onset(by_lab, by_code, by_drug)
 
 
-def prediabetes_cohort(
-    labs: DataFrame,
-    diagnoses: DataFrame,
-    vitals: DataFrame,
-    follow_up: DataFrame,
-    diabetes: DataFrame,
-    *,
-    baseline: int,
-    hba1c_test: str,
-    low: float,
-    high: float,
-    code_text: str,
+def diabetes_cohort(
+    labs: DataFrame, diagnoses: DataFrame, med_classes: DataFrame, vitals: DataFrame, follow_up: DataFrame, *, baseline: int, **criteria
 ) -> DataFrame:
-    """Prediabetes by baseline: one HbA1c in [low, high) or a prediabetes code; never diabetic."""
+    """Diabetes by baseline; `criteria` as in `diabetes_onset`."""
+    return restrict_cohort(diabetes_onset(labs, diagnoses, med_classes, **criteria), baseline, vitals, follow_up)
+
+
+def prediabetes_onset(labs: DataFrame, diagnoses: DataFrame, *, hba1c_test: str, low: float, high: float, code_text: str) -> DataFrame:
+    """First year with an HbA1c in [low, high) or a prediabetes code."""
     by_lab = labs.where(
         (F.col("test") == hba1c_test) & (F.col("test_outcome") >= low) & (F.col("test_outcome") < high)
     ).select("patient_id", "year")
     by_code = diagnoses.where(F.col("icd9").contains(code_text)).select("patient_id", "year")
-    cohort = restrict_cohort(first_onset(by_lab, by_code), baseline, vitals, follow_up)
+    return first_onset(by_lab, by_code)
+
+
+def prediabetes_cohort(
+    labs: DataFrame, diagnoses: DataFrame, vitals: DataFrame, follow_up: DataFrame, diabetes: DataFrame, *, baseline: int, **criteria
+) -> DataFrame:
+    """Prediabetes by baseline, never diabetic; `criteria` as in `prediabetes_onset`."""
+    cohort = restrict_cohort(prediabetes_onset(labs, diagnoses, **criteria), baseline, vitals, follow_up)
     return cohort.join(diabetes.select("patient_id"), "patient_id", "left_anti")
 
 
+def attrition(onset: DataFrame, baseline: int, rules: dict[str, tuple[DataFrame, bool]], labels: DataFrame, outcomes: list[str]) -> DataFrame:
+    """How many patients each rule leaves and removes: step, criterion, n_patients, n_removed.
+
+    The steps are having an onset, an onset by baseline, then each of `rules`: a table of patients, and whether they
+    stay (True) or go. `labels` (patient_id, outcome) are the cohort's at-risk rows; every outcome gets a row of the
+    last step, compared with the whole cohort. Rules that leave nobody keep their row, with 0.
+    """
+    flags = onset.select("patient_id", (F.col("onset_year") <= baseline).alias("baseline"))
+    for name, (patients, stay) in rules.items():
+        marks = patients.select("patient_id").distinct().withColumn(name, F.lit(True))
+        flags = flags.join(marks, "patient_id", "left").withColumn(name, F.coalesce(name, F.lit(False)) == stay)
+    at_risk = labels.groupBy("patient_id").agg(F.collect_set("outcome").alias("at_risk"))
+    left, names = F.lit(True), ["baseline", *rules]
+    counts = [F.count("*").alias("criteria")]
+    for name in names:
+        left = left & F.col(name)
+        counts.append(F.count_if(left).alias(name))
+    counts += [F.count_if(F.array_contains("at_risk", o)).alias(f"at_risk_{o}") for o in outcomes]
+    total = flags.join(at_risk, "patient_id", "left").agg(*counts)
+
+    def row(step: int, name: str, before: str | None) -> Column:
+        removed = F.col(before) - F.col(name) if before else F.lit(None).cast("bigint")
+        return F.struct(F.lit(step).alias("step"), F.lit(name).alias("criterion"), F.col(name).alias("n_patients"), removed.alias("n_removed"))
+
+    rows = [row(i, name, before) for i, (name, before) in enumerate(zip(["criteria", *names], [None, "criteria", *names]), 1)]
+    rows += [row(len(names) + 2, f"at_risk_{o}", names[-1]) for o in outcomes]
+    return total.select(F.inline(F.array(*rows)))
+
+
 def outcome_code_onset(diagnoses: DataFrame, patterns: dict[str, list[str]] | None = None) -> DataFrame:
     """(patient_id, outcome, year) for every diagnosis row matching an outcome's patterns.
 

@@ -156,3 +156,18 @@ def one_hot(spark: SparkSession, folder: str) -> DataFrame:
     from riskcohort.operators.encode import one_hot as encode
 
     return encode(Study(spark, folder).patients, "sex", [0, 1])
+
+
+def cohort_attrition(spark: SparkSession, folder: str) -> DataFrame:
+    """Study flow per population: patients left and removed by each inclusion rule, then those at risk per outcome."""
+    s = Study(spark, folder)
+    measured, follow_up, outcomes = (s.measured, True), (s.follow_up, True), list(s.config.outcomes)
+    flows = {
+        "diabetes": (s.diabetes_onset, {"vitals": measured, "follow_up": follow_up}),
+        "prediabetes": (s.prediabetes_onset, {"vitals": measured, "no_diabetes": (s.diabetes, False), "follow_up": follow_up}),
+    }
+    tables = [
+        cohorts.attrition(onset, s.config.baseline, rules, s.population_labels(name), outcomes).select(F.lit(name).alias("population"), "*")
+        for name, (onset, rules) in flows.items()
+    ]
+    return tables[0].unionByName(tables[1])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from riskcohort.functions import vocab as V
 from riskcohort.operators import validation as VAL
 from riskcohort.operators.boosting import bins_expr, fit_boosted_trees
+from riskcohort.operators.metrics import score_deciles
 from riskcohort.operators.modeling import fixed_logistic, nested_logistic, nested_trees
 from riskcohort.operators.sizing import cut_lineage
 from riskcohort.operators.treeshap import expected_tree_value, explain_batches
@@ -76,6 +77,11 @@ def calibrate_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _trees(spark, folder).predictions.select("outcome", "patient_id", "score_calibrated")
 
 
+def calibration_by_decile(spark: SparkSession, folder: str) -> DataFrame:
+    """Observed case rate against mean calibrated score per score decile, outcome and fold."""
+    return score_deciles(_trees(spark, folder).predictions, ["outcome", "fold"], "score_calibrated")
+
+
 def multi_outcome_model(spark: SparkSession, folder: str, population: str = "diabetes") -> DataFrame:
     """One model per fold scoring all seven labels of the complication-free members.
 
@@ -177,8 +183,8 @@ def stored_model_rows(study: Study, path: str, features: list[str] = FEATURES, s
     sets = sets or {"eight": features}
     parts = []
     for population in ("diabetes", "prediabetes"):
+        rows = model_rows(study, population, features)
         for name, chosen in sets.items():
-            rows = model_rows(study, population, features)
             keep = F.array(*[(F.col("x")[i] if f in chosen else F.lit(None).cast("double")) for i, f in enumerate(features)])
             parts.append(rows.select(F.lit(population).alias("population"), F.lit(name).alias("feature_set"), "outcome", "patient_id", "y", "fold", keep.alias("x")))
     out = parts[0]

@@ -144,6 +144,26 @@ class Study:
     def follow_up(self) -> DataFrame:
         return cohorts.complete_follow_up(self.diagnoses, self.config.follow_up_year)
 
+    @cached_property
+    def diabetes_onset(self) -> DataFrame:
+        c = self.config
+        return self.keep(cohorts.diabetes_onset(
+            self.labs,
+            self.diagnoses,
+            self.med_classes,
+            hba1c_test=c.hba1c_test,
+            hba1c_threshold=c.diabetes_hba1c,
+            diabetes_prefix=c.diabetes_prefix,
+            antidiabetic_class=c.antidiabetic_class,
+        ))
+
+    @cached_property
+    def prediabetes_onset(self) -> DataFrame:
+        c = self.config
+        return self.keep(cohorts.prediabetes_onset(
+            self.labs, self.diagnoses, hba1c_test=c.hba1c_test, low=c.prediabetes_low, high=c.diabetes_hba1c, code_text=c.prediabetes_code
+        ))
+
     @cached_property
     def diabetes(self) -> DataFrame:
         c = self.config
