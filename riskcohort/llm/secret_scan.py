@@ -39,6 +39,7 @@ WINDOW, WINDOWS = 40, 3
 ROUNDS, RATE, SHRINK = 80, 0.2, 2e-4
 CUES = ("password", "passwd", "pwd", "secret", "token", "key", "api_key", "apikey", "credential", "credentials", "auth", "bearer", "authorization", "private_key", "access_key", "client_secret")
 SECRET_CHARS = re.compile("[A-Za-z0-9+/_.=-]{6,}")
+WRAPPING = "\"'`,;:()[]{}<> \n"
 
 _CLASSES = np.zeros(256, np.int8)  # of bytes: 1 digit, 2 lower, 3 upper, 4 marks that secrets hold
 _CLASSES[np.frombuffer(b"0123456789", np.uint8)] = 1
@@ -240,7 +241,7 @@ def fit_field(features: list[np.ndarray], tags: np.ndarray, inside: np.ndarray)
 
 
 def _tagged_spans(texts: pa.Array, field: SecretField) -> dict[int, list[tuple[str, int, int]]]:
-    """Spans of tagged words by text. A span leaves out quotes and whatever else no secret holds at its ends."""
+    """Spans of tagged words by text, without the quotes, brackets and stops around them."""
     words, *features = _features(texts)
     if not len(words.codes):
         return {}
@@ -259,12 +260,22 @@ def _tagged_spans(texts: pa.Array, field: SecretField) -> dict[int, list[tuple[s
             last += 1
         base = int(ends[words.bounds[text] - 1]) if words.bounds[text] else 0
         start, end = int(ends[begin] - length[words.codes[begin]] - 1) - base, int(ends[last]) - 1 - base
-        parts = [m.span() for m in SECRET_CHARS.finditer(texts[text].as_py(), start, end)]
-        if parts:
-            out.setdefault(text, []).append(("tagged", parts[0][0], parts[-1][1]))
+        tagged = texts[text].as_py()[start:end]
+        if SECRET_CHARS.search(tagged):
+            end = start + len(tagged.rstrip(WRAPPING + "."))
+            out.setdefault(text, []).append(("tagged", start + len(tagged) - len(tagged.lstrip(WRAPPING)), end))
     return out
 
 
+def _covered(span: tuple[str, int, int], others: list[tuple[str, int, int]]) -> bool:
+    """Whether the other spans, in order of their starts, hold every character of this one."""
+    _, at, end = span
+    for _, start, stop in others:
+        if start <= at:
+            at = max(at, stop)
+    return at >= end
+
+
 def _find(batches: Iterable[pa.RecordBatch], field: SecretField | None) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         texts = texts_of(batch)
@@ -272,8 +283,8 @@ def _find(batches: Iterable[pa.RecordBatch], field: SecretField | None) -> Itera
         found = []
         for i, text in enumerate(texts.to_pylist()):
             spans = base_spans(text)
-            # The field adds what the patterns missed.
-            new = [t for t in tagged.get(i, ()) if all(t[2] <= s[1] or t[1] >= s[2] for s in spans)]
+            # The field adds what the patterns missed, also the rest of a secret that they cover in part.
+            new = [t for t in tagged.get(i, ()) if not _covered(t, spans)]
             spans = sorted(spans + new, key=lambda s: (s[1], KINDS.index(s[0]))) if new else spans
             found.append([{"kind": k, "start": a, "end": b} for k, a, b in spans])
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
@@ -283,7 +294,7 @@ def _find(batches: Iterable[pa.RecordBatch], field: SecretField | None) -> Itera
 def find_secrets(documents: DataFrame, field: SecretField | None) -> DataFrame:
     """Add `secret_spans` to every document: kind, start and end (exclusive, in code points) of each secret, by start.
 
-    The whole text is scanned. Without a field only the fixed patterns are used. Null and empty texts have no spans;
+    Spans of kind "tagged" can overlap those of the fixed patterns. The whole text is scanned. Without a field only the fixed patterns are used. Null and empty texts have no spans;
     a column of that name is replaced; repeated rows are scanned each.
     """
     rows = documents.drop("secret_spans")

@@ -22,7 +22,7 @@ from riskcohort.llm.near_duplicates import fewest_matches, near_duplicate_classe
 from riskcohort.llm.nearest import top_k, whole_vector
 from riskcohort.llm.packing import Limits, pack_documents, pack_examples
 from riskcohort.llm.quality import fit_grader, grade_documents
-from riskcohort.llm.secret_scan import find_secrets, fit_secret_field, redact
+from riskcohort.llm.secret_scan import BEGIN, FILE_LEVELS, FORMS, INSIDE, LENGTHS, NEIGHBOURS, OUTSIDE, SecretField, find_secrets, fit_secret_field, redact
 from riskcohort.llm.token_ids import encode_documents
 from riskcohort.llm.token_store import read_token_store, write_token_store
 
@@ -187,6 +187,20 @@ def test_secrets_are_found_placed_and_blacked_out(spark, odd_documents):
     assert found[0]["clean"] is None and len(found) == documents.count()
 
 
+def test_secrets_that_patterns_cover_in_part_are_blacked_out_whole(spark):
+    widths = (FORMS, LENGTHS, NEIGHBOURS, NEIGHBOURS, NEIGHBOURS, len(FILE_LEVELS) + 1, 3)
+    field = SecretField(*(np.zeros((w, 3)) for w in widths))
+    # A field by hand that takes every word with a digit for a part of a secret.
+    field.form[:, OUTSIDE] = np.where(np.arange(FORMS) < FORMS // 3, 9, -9)
+    field.pairs[[BEGIN, INSIDE], INSIDE] = 1
+    # Secrets made up for the test: of three words, with a mark that no pattern allows, and one that a pattern covers.
+    text = "password = 'abc123 def456 ghi789' or token: hunter2$x9, or secret = 'qwerty7'."
+    found = find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string"), field)
+    row = found.select("secret_spans", redact(F.col("text"), F.col("secret_spans")).alias("clean")).first()
+    assert row["clean"] == "[SECRET]' or [SECRET], or [SECRET]'."
+    assert [text[s["start"] : s["end"]] for s in row["secret_spans"] if s["kind"] == "tagged"] == ["abc123 def456 ghi789", "hunter2$x9"]
+
+
 def test_licence_phrases_and_notices(spark, odd_documents):
     text = "Über the MIT\nLicense. mit licenses; GENERAL-public license Lisensed under the Apache Licence, Version 2.0."
     documents = odd_documents.union(spark.createDataFrame([(60, text, "en", 0)], odd_documents.schema))
