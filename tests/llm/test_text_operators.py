@@ -167,10 +167,22 @@ def test_benchmark_passages_are_found_despite_edits(spark):
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     benchmark = spark.createDataFrame([(9, passage), (10, None), (11, "short")], "item_id long, text string")
     found = {r["doc_id"]: r for r in find_contamination(documents, benchmark).collect()}
-    assert set(found) == {1, 2} and found[1]["edits"] == 0
+    assert set(found) == {1, 2, 6} and found[1]["edits"] == 0
     assert rows[0][1][found[1]["start"] : found[1]["end"]] == passage
     assert find_contamination(documents, benchmark.limit(0)).count() == 0
-    assert {r["doc_id"] for r in find_contamination(documents, benchmark, block_chars=100).collect()} == {1, 2}
+    assert {r["doc_id"] for r in find_contamination(documents, benchmark, block_chars=100).collect()} == {1, 2, 6}
+
+
+def test_excerpts_and_short_benchmark_items_are_found(spark):
+    item = prose(78, 150)
+    rows = [(i, f"{prose(i, 20)} {item[at : at + 100]} {prose(i + 50, 20)}") for i, at in enumerate(range(0, len(item) - 100, 37))]
+    rows += [(100, f"{item} {item}"), (101, "Which is it: Forty-two?"), (102, "Witchis it forty twofold"), (103, item[160:570])]
+    benchmark = spark.createDataFrame([(1, item), (2, "forty two"), (3, "it"), (4, "?!")], "item_id long, text string")
+    found = sorted(map(tuple, find_contamination(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()))
+    assert {doc for doc, *_ in found} == {doc for doc, _ in rows}
+    texts = dict(rows)
+    assert [f[1:] for f in found if f[0] == 100] == [(1, 0, len(item), 0), (1, len(item) + 1, 2 * len(item) + 1, 0)]
+    assert [(i, texts[d][a:b]) for d, i, a, b, _ in found if d in (101, 102)] == [(2, "Forty-two"), (3, "it"), (3, "it")]
 
 
 def test_secrets_are_found_placed_and_blacked_out(spark, odd_documents):
