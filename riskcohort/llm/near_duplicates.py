@@ -5,10 +5,10 @@ a pair is dropped as soon as the posterior probability that its similarity
 reaches the threshold falls below a tolerance. The rest is verified exactly on
 the whole texts.
 
-Groups of copies never become all their pairs. Equal texts are one text from
-the start. In each band bucket all members are first compared with a few pivots;
-members that this leaves in different classes are then compared with each other
-inside tasks, block by block, and only links between classes come out.
+Groups of copies never become rows of pairs. Equal texts are one text from the
+start. All members of a band bucket are compared with each other inside tasks,
+block by block, and each text's number of links and one link into its class come
+out. A pair counts in the first band that it shares only.
 """
 
 from __future__ import annotations
@@ -32,8 +32,10 @@ BANDS, BAND_VALUES = 20, 5
 VALUES = BANDS * BAND_VALUES
 # MinHash values per comparison step, and the posterior probability below which a pair is dropped.
 STEP, TOLERANCE = 20, 1e-4
-# Members of each bucket that all others are compared with first, and members per block of what is left.
-PIVOTS, BLOCK = 8, 500
+# Members of a bucket, and shingles in them, that make up a block.
+BLOCK, BLOCK_SHINGLES = 500, 1_000_000
+# Different shingles that one step counts in all members of two blocks.
+COUNTED = 4096
 MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 _MIX = np.random.default_rng(20).integers(1, 1 << 63, (VALUES, 2), dtype=np.uint64) | np.uint64(1)
@@ -88,14 +90,20 @@ def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sequence), pa.array(count, pa.int64()), rows], ["doc_id", "sequence", "n", "values"])
 
 
-def _band_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def band_keys(values: np.ndarray) -> np.ndarray:
+    """One key per text and band; texts with the same key share a bucket."""
+    values = values.reshape(-1, BANDS, BAND_VALUES).astype(np.uint64)
+    keys = np.full(values.shape[:2], 7, np.uint64) + np.arange(BANDS, dtype=np.uint64)
+    for k in range(BAND_VALUES):
+        keys = (keys ^ values[:, :, k]) * np.uint64(0x9E3779B97F4A7C15)
+        keys ^= keys >> np.uint64(31)
+    return keys.view(np.int64)
+
+
+def _buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        values = np.frombuffer(b"".join(batch["values"].to_pylist()), np.uint32).reshape(-1, BANDS, BAND_VALUES).astype(np.uint64)
-        keys = np.full(values.shape[:2], 7, np.uint64) + np.arange(BANDS, dtype=np.uint64)
-        for k in range(BAND_VALUES):
-            keys = (keys ^ values[:, :, k]) * np.uint64(0x9E3779B97F4A7C15)
-            keys ^= keys >> np.uint64(31)
-        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch["doc_id"].to_numpy(), BANDS)), pa.array(keys.ravel().view(np.int64))], ["doc_id", "band"])
+        ids, sizes = (pa.array(np.repeat(batch[c].to_numpy(), BANDS)) for c in ("doc_id", "n"))
+        yield pa.RecordBatch.from_arrays([ids, sizes, pa.array(band_keys(_values(batch["values"])).ravel())], ["doc_id", "n", "band"])
 
 
 def fewest_matches(compared: int, similarity: float = SIMILARITY, tolerance: float = TOLERANCE) -> int:
@@ -126,32 +134,56 @@ def _values(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, VALUES)
 
 
-def _prune(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.select(["a", "b"]).take(pa.array(likely(_values(batch["left_values"]), _values(batch["right_values"]))))
-
-
-def _across(members: pa.Table) -> pa.Table:
-    """Links between different classes in two blocks of a bucket, one for each two classes that they join."""
-    ids, roots, block = (members[c].to_numpy().copy() for c in ("doc_id", "root", "block"))
-    values, first = _values(members["values"]), members["first"][0].as_py()
-    sets = [np.frombuffer(x, np.uint64) for x in members["shingles"].to_pylist()]
-    size = np.array([len(x) for x in sets])
-    links = []
-    for i in np.flatnonzero(block == first).tolist():
-        others = np.flatnonzero((roots != roots[i]) & ((block != first) | (ids > ids[i])))
-        others = others[likely(np.broadcast_to(values[i], (len(others), VALUES)), values[others])]
-        # Sets whose sizes differ too much cannot be similar enough.
-        others = others[np.minimum(size[others], size[i]) >= SIMILARITY * np.maximum(size[others], size[i])]
-        if len(others):
-            owner = np.repeat(np.arange(len(others)), size[others])
-            both = np.bincount(owner, np.isin(np.concatenate([sets[k] for k in others]), sets[i]), len(others))
-            for k in others[both >= SIMILARITY * (size[others] + size[i] - both)].tolist():
-                if roots[k] != roots[i]:
-                    links.append((min(ids[i], ids[k]), max(ids[i], ids[k])))
-                    roots[roots == roots[k]] = roots[i]
-    found = np.array(links, np.int64).reshape(-1, 2)
-    return pa.table({"a": found[:, 0], "b": found[:, 1]})
+def shared_shingles(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many shingles each set of `left` has in common with each one of `right`."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # A shingle of a single text is shared with none.
+    number = np.cumsum(times > 1) - 1
+    often = times[column] > 1
+    owner, column = owner[often], number[column[often]]
+    both = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, int(number[-1]) + 1, COUNTED):
+        part = (column >= start) & (column < start + COUNTED)
+        has = np.zeros((len(sets), min(COUNTED, int(number[-1]) + 1 - start)), np.float32)
+        has[owner[part], column[part] - start] = 1
+        both += has[left] @ has[right].T
+    return both.astype(np.int64)
+
+
+def _links(members: pa.Table) -> pa.Table:
+    """Links between the texts of two blocks of a bucket that share no band before this one.
+
+    One row per linked text: how many links it has, and the smallest id that they connect it to.
+    """
+    ids, block = members["doc_id"].to_numpy(), members["block"].to_numpy()
+    band, first, second = (members[c][0].as_py() for c in ("band", "first", "second"))
+    values = _values(members["values"])
+    keys = band_keys(values)
+    left, right = np.flatnonzero(block == first), np.flatnonzero(block == second)
+    fresh = np.triu(np.ones((len(left), len(right)), bool), 1) if first == second else np.ones((len(left), len(right)), bool)
+    for k in range(int(np.flatnonzero(keys[0] == band)[0])):
+        fresh &= keys[left, k][:, None] != keys[right, k]
+    a, b = np.nonzero(fresh)
+    stay = [start + likely(values[left[a[start : start + VALUES * BLOCK]]], values[right[b[start : start + VALUES * BLOCK]]]) for start in range(0, len(a), VALUES * BLOCK)]
+    stay = np.concatenate([*stay, np.zeros(0, np.int64)])
+    a, b = a[stay], b[stay]
+    if len(a):
+        sets = [np.frombuffer(x, np.uint64) for x in members["shingles"].to_pylist()]
+        size = np.array([len(x) for x in sets])
+        both = shared_shingles(sets, left, right)[a, b]
+        a, b = left[a], right[b]
+        similar = both >= SIMILARITY * (size[a] + size[b] - both)
+        a, b = a[similar], b[similar]
+    links = np.bincount(np.concatenate([a, b]), minlength=len(ids))
+    root, old = ids.copy(), None
+    while old is None or (root != old).any():
+        old = root.copy()
+        low = np.minimum(root[a], root[b])
+        np.minimum.at(root, a, low)
+        np.minimum.at(root, b, low)
+    linked = links > 0
+    return pa.table({"id": ids[linked], "near": root[linked], "links": links[linked]})
 
 
 def _distinct_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -172,31 +204,6 @@ def _shingle_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(rows, pa.binary())], ["doc_id", "shingles"])
 
 
-def _verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for whole in text_slices(batches, "left_text"):
-        for batch in text_slices([whole], "right_text"):
-            sets = [_distinct_shingles(texts_of(batch, side)) for side in ("left_text", "right_text")]
-            hashes, owners = (np.concatenate(x) for x in zip(*sets))
-            order = np.lexsort((hashes, owners))
-            hashes, owners = hashes[order], owners[order]
-            twice = np.flatnonzero((hashes[1:] == hashes[:-1]) & (owners[1:] == owners[:-1]))
-            both = np.bincount(owners[twice], minlength=batch.num_rows)
-            either = np.bincount(owners, minlength=batch.num_rows) - both
-            yield batch.select(["a", "b"]).filter(pa.array(both >= SIMILARITY * either))
-
-
-def _prune_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Pairs (a, b) that the comparison of their MinHash values leaves."""
-    sides = [sketches.select(F.col("doc_id").alias(c), F.col("values").alias(f"{side}_values")) for c, side in (("a", "left"), ("b", "right"))]
-    return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "left_values", "right_values").mapInArrow(_prune, "a bigint, b bigint")
-
-
-def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) whose whole texts have a similarity of 0.8 or more."""
-    whole = [texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"{side}_text")) for c, side in (("a", "left"), ("b", "right"))]
-    return pairs.join(whole[0], "a").join(whole[1], "b").select("a", "b", "left_text", "right_text").mapInArrow(_verify, "a bigint, b bigint")
-
-
 def smallest_member(links: DataFrame, scratch: ScratchTables, rounds: int | None = None) -> DataFrame:
     """(id, root) for every end of a link, where root is the smallest id it is connected to.
 
@@ -224,42 +231,29 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
 
     Documents whose five-word shingles have a Jaccard similarity of 0.8 or more, directly or through others, share a
     class; class_id is the smallest doc_id in it. `n_copies` counts the documents with the same words in the same
-    order, itself included. `n_links` counts the verified links to different texts that tie this text into its class;
-    a class of n texts has at least n - 1 of them, not all its pairs. Texts without words, null ones included, are
-    alone. `documents` has doc_id and text; other columns are dropped; repeated rows give repeated results.
+    order, itself included. `n_links` counts the different texts that have this similarity with the text itself; copies
+    of one text count once. Texts without words, null ones included, are alone. `documents` has doc_id and text; other
+    columns are dropped; repeated rows give repeated results.
     """
     scratch = ScratchTables(documents.sparkSession)
     texts = documents.select("doc_id", "text").where("doc_id is not null")
     sketches = scratch.put(texts.mapInArrow(_sketch, "doc_id bigint, sequence bigint, n bigint, values binary"))
     copies = sketches.where("n > 0").groupBy("sequence", "n").agg(F.min("doc_id").alias("first"), F.count("*").alias("n_copies"))
     firsts = sketches.join(copies.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    single = scratch.put(firsts.select("doc_id", "values"))
-    whole = texts.join(single.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-
-    bands = single.mapInArrow(_band_keys, "doc_id bigint, band bigint")
-    parts = bands.groupBy("band", F.pmod(F.xxhash64("doc_id"), F.lit(PIVOTS)).alias("part")).agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
-    buckets = parts.groupBy("band").agg(F.collect_list("pivot").alias("pivots"), F.sum("size").alias("size")).where("size > 1")
-    members = scratch.put(bands.join(buckets, "band"))
-    with_pivot = members.select("doc_id", F.explode("pivots").alias("pivot")).where("doc_id != pivot")
-    pairs = with_pivot.select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct()
-    links = scratch.put(_similar(_prune_pairs(pairs, single), whole))
-    roots = smallest_member(links, scratch)
-
-    # Buckets in which two members or more are no pivots, and these do not share a class yet.
-    others = members.where("size >= size(pivots) + 2 and not array_contains(pivots, doc_id)").select("band", "doc_id")
-    rooted = others.join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-    mixed = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.ceil(F.count("*") / BLOCK).alias("blocks")).where("low != high")
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).alias("block")
-    blocked = rooted.join(mixed.select("band", "blocks"), "band").select("band", "doc_id", "root", block, "blocks")
-    open_texts = whole.join(blocked.select("doc_id").distinct(), "doc_id", "left_semi")
-    blocked = blocked.join(single, "doc_id").join(open_texts.mapInArrow(_shingle_sets, "doc_id bigint, shingles binary"), "doc_id")
+    single = scratch.put(firsts.select("doc_id", "n", "values"))
+
+    bands = single.mapInArrow(_buckets, "doc_id bigint, n bigint, band bigint")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n") / BLOCK_SHINGLES)).alias("blocks")
+    buckets = bands.groupBy("band").agg(F.count("*").alias("size"), blocks).where("size > 1").drop("size")
+    members = scratch.put(bands.join(buckets, "band").select("doc_id", "band", "blocks", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).alias("block")))
+    whole = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sets = whole.mapInArrow(_shingle_sets, "doc_id bigint, shingles binary")
     other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other")
-    paired = blocked.select("*", other).withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")}).drop("blocks", "other")
-    across = paired.groupBy("band", "first", "second").applyInArrow(_across, "a bigint, b bigint")
-    more = scratch.put(across.distinct())
-    all_links = links.unionAll(more)
-    classes = smallest_member(all_links, scratch)
-    degree = all_links.selectExpr("explode(array(a, b)) first").groupBy("first").agg(F.count("*").alias("n_links"))
+    paired = members.join(single.drop("n"), "doc_id").join(sets, "doc_id").select("*", other)
+    paired = paired.withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")}).drop("blocks", "other")
+    links = scratch.put(paired.groupBy("band", "first", "second").applyInArrow(_links, "id bigint, near bigint, links bigint"))
+    classes = smallest_member(links.where("id != near").select(F.col("near").alias("a"), F.col("id").alias("b")), scratch)
+    degree = links.groupBy(F.col("id").alias("first")).agg(F.sum("links").alias("n_links"))
 
     grouped = copies.join(classes.select(F.col("id").alias("first"), "root"), "first", "left").join(degree, "first", "left")
     result = scratch.put(

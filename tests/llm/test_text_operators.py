@@ -157,9 +157,20 @@ def test_near_duplicates_equal_brute_force(spark):
                 low, high = sorted((root[a], root[b]))
                 root = [low if r == high else r for r in root]
     assert [got[i]["class_id"] for i in range(len(texts))] == root
+    different = {" ".join(w): s for w, s in zip(words, sets) if s}
+    near = {t: sum(len(s & o) >= 0.8 * len(s | o) for o in different.values()) - 1 for t, s in different.items()}
+    assert [got[i]["n_links"] for i in range(len(texts))] == [near.get(" ".join(w), 0) for w in words]
     assert fewest_matches(20) < 16 < fewest_matches(100)
 
 
+def test_every_link_of_a_large_group_counts(spark):
+    base = prose(90, 200).split()
+    texts = [" ".join([*base[:i], f"edit{i}", *base[i + 1 :]]) for i in range(100, 110)]
+    texts += [" ".join([*base, f"end{i}"]) for i in range(1100)]
+    got = near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r["class_id"], r["n_copies"], r["n_links"]) for r in got} == {(0, 1, len(texts) - 1)}
+
+
 def test_benchmark_passages_are_found_despite_edits(spark):
     passage = prose(77, 40)
     edited = passage.replace("river", "rivr").upper().replace(" ", ", ", 5)
