@@ -18,6 +18,7 @@ from riskcohort.operators.metrics import score_deciles
 from riskcohort.operators.modeling import fixed_logistic, nested_logistic, nested_trees
 from riskcohort.operators.sizing import cut_lineage
 from riskcohort.operators.treeshap import expected_tree_value, explain_batches
+from riskcohort.plans.dataset_jobs import POPULATIONS, baseline_features, catalog
 from riskcohort.plans.study import Study
 
 SEED = 23
@@ -196,8 +197,16 @@ def stored_model_rows(study: Study, path: str, features: list[str] = FEATURES, s
     )
 
 
-def _both_models(rows: DataFrame, tasks: list[str]) -> DataFrame:
-    d = len(FEATURES)
+def all_predictor_rows(study: Study, population: str) -> tuple[DataFrame, list[str]]:
+    """Model rows that hold every predictor of one population at baseline, and the predictors' names."""
+    names = [r["feature"] for r in catalog(study, population).where("feature_set = 'all'").orderBy("position").collect()]
+    labels = study.population_labels(population).select("population", "outcome", "patient_id", "y")
+    x = F.array(*[F.col("features")[n] for n in names]).alias("x")
+    rows = labels.join(baseline_features(study, population), "patient_id", "left").select("population", F.lit("all").alias("feature_set"), "outcome", "patient_id", "y", x)
+    return cut_lineage(VAL.assign_folds(rows, ["outcome"], 5, SEED)), names
+
+
+def _both_models(rows: DataFrame, tasks: list[str], d: int = len(FEATURES)) -> DataFrame:
     lr = nested_logistic(rows, tasks, d, SEED).predictions.select(
         *tasks, "patient_id", "fold", "y", "score", F.lit(None).cast("double").alias("score_calibrated"), F.lit("logreg").alias("model")
     )
@@ -229,16 +238,16 @@ def nested_cv_predictions(spark: SparkSession, folder: str, path: str | None = N
     )
 
 
-# Feature sets of the main experiment: the eight predictors and their demographic part.
+# Feature sets of the main experiment besides all predictors: the eight predictors and their demographic part.
 EXPERIMENT_SETS = {"eight": FEATURES, "demographic": ["age", "sex", *V.VITALS]}
 
 
 def experiment_grid(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Every configuration into one stored predictions table.
 
-    Population x model (logreg, trees) x feature set x outcome, fitted in one
-    batch per model, plus the sequence run and the multi-label run of the
-    diabetes cohort.
+    Population x model (logreg, trees) x feature set x outcome, plus the
+    sequence run and the multi-label run of the diabetes cohort. All predictors
+    differ by population, so each population's are a batch of their own.
     """
     from riskcohort.operators.sizing import fresh_folder
     from riskcohort.sources import stores
@@ -246,7 +255,12 @@ def experiment_grid(spark: SparkSession, folder: str, path: str | None = None) -
     s = Study(spark, folder)
     root = path or fresh_folder(spark, "experiment")
     rows = stored_model_rows(s, f"{root}/training_sets", sets=EXPERIMENT_SETS)
-    grid = _both_models(rows, ["population", "feature_set", "outcome"]).select(
+    tasks = ["population", "feature_set", "outcome"]
+    grid = _both_models(rows, tasks)
+    for population in POPULATIONS:
+        wide, names = all_predictor_rows(s, population)
+        grid = grid.unionByName(_both_models(wide, tasks, len(names)))
+    grid = grid.select(
         "population", "model", "feature_set", F.col("outcome").alias("task"), "patient_id", "fold", "y", "score"
     )
     seq = sequence_model(spark, folder).select(

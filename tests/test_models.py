@@ -128,3 +128,22 @@ def test_boosted_trees_do_not_depend_on_partitioning(spark):
     b = fit_boosted_trees(rows.repartition(7, "patient_id"), ["task"], 4, n_trees=4, depth=3, learning_rate=0.3)
     key = ("t",)
     assert a.feat[key] == b.feat[key] and a.thr[key] == b.thr[key] and a.leaf[key] == b.leaf[key]
+
+
+def test_experiment_grid_holds_every_predictor_set(spark, data_root, monkeypatch):
+    """With stand-ins for the fitted models, all configurations reach the stored table, each with rows of its own width."""
+    from riskcohort.plans import model_jobs as jobs
+
+    def constant(rows, tasks, d=len(jobs.FEATURES)):
+        assert rows.where(F.size("x") != d).count() == 0
+        scored = rows.select(*tasks, "patient_id", "fold", "y", F.lit(0.5).alias("score"))
+        return scored.withColumn("model", F.explode(F.array(F.lit("logreg"), F.lit("trees"))))
+
+    none = spark.createDataFrame([], "task string, patient_id long, fold int, y int, score double")
+    monkeypatch.setattr(jobs, "_both_models", constant)
+    monkeypatch.setattr(jobs, "sequence_model", lambda *_: none)
+    monkeypatch.setattr(jobs, "multi_outcome_model", lambda *_: none)
+    grid = jobs.experiment_grid(spark, f"{data_root}/sf0.001").groupBy("population", "model", "feature_set").agg(F.count("*").alias("n")).collect()
+    rows = {(r["population"], r["model"], r["feature_set"]): r["n"] for r in grid}
+    assert set(rows) == set(itertools.product(("diabetes", "prediabetes"), ("logreg", "trees"), ("eight", "demographic", "all")))
+    assert all(n == rows[population, model, "eight"] for (population, model, _), n in rows.items())
