@@ -98,9 +98,10 @@ def graded_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def quality_selection(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents worth training on, with expected grade and chance of the best grade."""
+    """Expected grade and chance of the best grade of every document, and whether it is worth training on."""
     graded = graded_documents(table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "labels"))
-    return graded.where(F.col("top_probability") >= SELECT_FROM).select("doc_id", "expected_grade", "top_probability")
+    selected = F.coalesce(F.col("top_probability") >= SELECT_FROM, F.lit(False)).alias("selected")
+    return graded.select("doc_id", "expected_grade", "top_probability", selected)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -270,3 +270,12 @@ def test_digests_on_odd_tables(spark, data_root):
     none = hashlib.sha256(b"").hexdigest()
     secrets = {r["doc_id"]: r for r in jobs.secret_spans(spark, folder).collect()}
     assert set(secrets) == set(texts) and all(secrets[i]["base_sha256"] == none for i, t in texts.items() if not t)
+
+
+def test_rejected_documents_keep_their_grades(spark, data_root):
+    from riskcohort.llm import corpus_jobs as jobs
+
+    folder = f"{data_root}/sf0.001"
+    rows = jobs.quality_selection(spark, folder).collect()
+    assert sorted(r["doc_id"] for r in rows) == sorted(r["doc_id"] for r in jobs.table(spark, folder, "documents").select("doc_id").collect())
+    assert {r["selected"] for r in rows} == {True, False} and all(r["selected"] == (r["top_probability"] >= jobs.SELECT_FROM) for r in rows)
