@@ -8,7 +8,8 @@ the whole texts.
 Groups of copies never become rows of pairs. Equal texts are one text from the
 start. All members of a band bucket are compared with each other inside tasks,
 block by block, and each text's number of links and one link into its class come
-out. A pair counts in the first band that it shares only.
+out. A pair counts in the first band that it shares only. Signatures alone are
+compared first; shingles travel only for texts that still have a likely partner.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ STEP, TOLERANCE = 20, 1e-4
 BLOCK, BLOCK_SHINGLES = 500, 1_000_000
 # Different shingles that one step counts in all members of two blocks.
 COUNTED = 4096
+# Slots of the bitmap of wanted documents, 16 MB in all.
+SLOTS = 1 << 27
 MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 _MIX = np.random.default_rng(20).integers(1, 1 << 63, (VALUES, 2), dtype=np.uint64) | np.uint64(1)
@@ -151,14 +154,9 @@ def shared_shingles(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray)
     return both.astype(np.int64)
 
 
-def _links(members: pa.Table) -> pa.Table:
-    """Links between the texts of two blocks of a bucket that share no band before this one.
-
-    One row per linked text: how many links it has, and the smallest id that they connect it to.
-    """
-    ids, block = members["doc_id"].to_numpy(), members["block"].to_numpy()
-    band, first, second = (members[c][0].as_py() for c in ("band", "first", "second"))
-    values = _values(members["values"])
+def _likely_pairs(members: pa.Table, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of both blocks, and the places in them of the pairs that share no band before this one and may be similar."""
+    block, (band, first, second) = members["block"].to_numpy(), (members[c][0].as_py() for c in ("band", "first", "second"))
     keys = band_keys(values)
     left, right = np.flatnonzero(block == first), np.flatnonzero(block == second)
     fresh = np.triu(np.ones((len(left), len(right)), bool), 1) if first == second else np.ones((len(left), len(right)), bool)
@@ -167,7 +165,22 @@ def _links(members: pa.Table) -> pa.Table:
     a, b = np.nonzero(fresh)
     stay = [start + likely(values[left[a[start : start + VALUES * BLOCK]]], values[right[b[start : start + VALUES * BLOCK]]]) for start in range(0, len(a), VALUES * BLOCK)]
     stay = np.concatenate([*stay, np.zeros(0, np.int64)])
-    a, b = a[stay], b[stay]
+    return left, right, a[stay], b[stay]
+
+
+def _with_partner(members: pa.Table) -> pa.Table:
+    """The members of two blocks of a bucket that are part of a likely pair."""
+    left, right, a, b = _likely_pairs(members, _values(members["values"]))
+    return members.drop_columns("values").take(np.unique(np.concatenate([left[a], right[b]])))
+
+
+def _links(members: pa.Table) -> pa.Table:
+    """Links between the texts of two blocks of a bucket that share no band before this one.
+
+    One row per linked text: how many links it has, and the smallest id that they connect it to.
+    """
+    ids = members["doc_id"].to_numpy()
+    left, right, a, b = _likely_pairs(members, _values(members["values"]))
     if len(a):
         sets = [np.frombuffer(x, np.uint64) for x in members["shingles"].to_pylist()]
         size = np.array([len(x) for x in sets])
@@ -204,6 +217,20 @@ def _shingle_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(rows, pa.binary())], ["doc_id", "shingles"])
 
 
+def rows_of(table: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of a table whose doc_id is among `ids`.
+
+    A broadcast bitmap of hashed ids, of bounded size, drops most other rows before the exact join shuffles them.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)) + 1
+    part, place = F.bitmap_bucket_number(slot).alias("part"), F.bitmap_bit_position(slot)
+    bitmap = ids.select(part, place.alias("place")).groupBy("part").agg(F.bitmap_construct_agg("place").alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (F.col("place") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("bigint")
+    hit = F.getbit(byte, (F.col("place") % 8).cast("int")) == 1
+    near = table.select("*", part, place.alias("place")).join(F.broadcast(bitmap), "part").where(hit).drop("part", "place", "bits")
+    return near.join(ids, "doc_id", "left_semi")
+
+
 def smallest_member(links: DataFrame, scratch: ScratchTables, rounds: int | None = None) -> DataFrame:
     """(id, root) for every end of a link, where root is the smallest id it is connected to.
 
@@ -246,12 +273,12 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n") / BLOCK_SHINGLES)).alias("blocks")
     buckets = bands.groupBy("band").agg(F.count("*").alias("size"), blocks).where("size > 1").drop("size")
     members = scratch.put(bands.join(buckets, "band").select("doc_id", "band", "blocks", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).alias("block")))
-    whole = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = whole.mapInArrow(_shingle_sets, "doc_id bigint, shingles binary")
     other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other")
-    paired = members.join(single.drop("n"), "doc_id").join(sets, "doc_id").select("*", other)
-    paired = paired.withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")}).drop("blocks", "other")
-    links = scratch.put(paired.groupBy("band", "first", "second").applyInArrow(_links, "id bigint, near bigint, links bigint"))
+    paired = members.select("*", other).select("doc_id", "band", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
+    values, pair = single.drop("n"), ["band", "first", "second"]
+    hopeful = scratch.put(paired.join(values, "doc_id").groupBy(*pair).applyInArrow(_with_partner, paired.schema))
+    sets = rows_of(texts, hopeful.select("doc_id").distinct()).dropDuplicates(["doc_id"]).mapInArrow(_shingle_sets, "doc_id bigint, shingles binary")
+    links = scratch.put(hopeful.join(values, "doc_id").join(sets, "doc_id").groupBy(*pair).applyInArrow(_links, "id bigint, near bigint, links bigint"))
     classes = smallest_member(links.where("id != near").select(F.col("near").alias("a"), F.col("id").alias("b")), scratch)
     degree = links.groupBy(F.col("id").alias("first")).agg(F.sum("links").alias("n_links"))
 
