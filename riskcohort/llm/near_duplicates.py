@@ -37,6 +37,8 @@ STEP, TOLERANCE = 20, 1e-4
 BLOCK, BLOCK_SHINGLES = 500, 1_000_000
 # Different shingles that one step counts in all members of two blocks.
 COUNTED = 4096
+# Text bytes that a step works on; its arrays take about 40 times as much.
+STEP_BYTES = 2 << 20
 # Slots of the bitmap of wanted documents, 16 MB in all.
 SLOTS = 1 << 27
 MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -85,7 +87,7 @@ def signatures(hashes: np.ndarray, owners: np.ndarray, n: int) -> np.ndarray:
 
 
 def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, max_bytes=STEP_BYTES):
         hashes, owners, sequence = shingles(texts_of(batch))
         values = signatures(hashes, owners, batch.num_rows)
         count = np.bincount(owners, minlength=batch.num_rows)
@@ -210,7 +212,7 @@ def _distinct_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _shingle_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, max_bytes=STEP_BYTES):
         hashes, owners = _distinct_shingles(texts_of(batch))
         ends = np.cumsum(np.bincount(owners, minlength=batch.num_rows))
         rows = [hashes[a:b].tobytes() for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
