@@ -21,9 +21,7 @@ from riskcohort.llm.packing import pack_documents
 from riskcohort.llm.quality import fit_grader, grade_documents
 from riskcohort.llm.quality_rules import apply_quality_rules
 from riskcohort.llm.secret_scan import find_secrets, fit_secret_field
-from riskcohort.llm.spelling import letter_runs, spelling_variants
 from riskcohort.llm.token_store import read_token_store, write_token_store
-from riskcohort.llm.whitening import whiten_vectors
 from riskcohort.operators.sizing import fresh_folder
 
 # The tokenizer file, and the id that closes every document.
@@ -32,10 +30,6 @@ TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 2
 SELECT_FROM = 0.5
 # One embedding in this many is a search query.
 QUERY_STEP, NEIGHBOURS, EMBEDDING_SCALE = 20, 20, 64
-# Added to whole-number components before whitening; a large common offset must not cost precision.
-EMBEDDING_OFFSET = 1_000_000
-# One word in this many loses a letter before spelling variants are sought, so that every corpus holds some.
-SLIP_STEP = 97
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -161,28 +155,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return identify_language(documents, models).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
 
 
-def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """All embeddings on their 16 leading components, each scaled to a variance of 1."""
-    whole = F.transform(whole_vector(F.col("embedding"), EMBEDDING_SCALE), lambda x: x + EMBEDDING_OFFSET)
-    return whiten_vectors(table(spark, folder, "embeddings").select("vec_id", whole.alias("vector")))
-
-
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of every document, and whether quality rules with safe thresholds per language keep it."""
     good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
     ratings = table(spark, folder, "labels").select("doc_id", good.alias("good"))
     verdicts = apply_quality_rules(table(spark, folder, "documents"), ratings, "lang")
     return verdicts.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
-
-
-def slip_words(runs: DataFrame) -> DataFrame:
-    """The runs (doc_id, run) as words; every 97th, by checksum of document and run, loses one letter."""
-    runs = runs.withColumn("sum", F.crc32(F.concat("doc_id", F.lit(":"), "run").cast("binary")))
-    place = (F.col("sum") % F.length("run")).cast("int")
-    cut = F.concat(F.col("run").substr(F.lit(1), place), F.col("run").substr(place + 2, F.length("run")))
-    return runs.select(F.when(F.col("sum") % SLIP_STEP == 0, cut).otherwise(F.col("run")).alias("word"))
-
-
-def spelling_forms(spark: SparkSession, folder: str) -> DataFrame:
-    """Every frequent word of the corpus with its more frequent near spelling and the root that these lead to."""
-    return spelling_variants(slip_words(letter_runs(table(spark, folder, "documents"))))

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskcohort.llm.quality_rules import LADDER, apply_quality_rules, binomial_tail, safe_rungs, text_statistics
-from riskcohort.llm.spelling import LETTERS, count_words, letter_runs, near_words, spelling_variants
+from riskcohort.llm.spelling import count_words, letter_runs, near_words, spelling_variants
 from riskcohort.llm.whitening import Spectrum, count_above, leading_spectrum, whiten_vectors
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -96,7 +96,7 @@ def test_near_words_match_brute_force(spark):
 
 def test_spelling_forms_lead_to_roots(spark):
     counts = {"colour": 40, "colur": 9, "colr": 50, "colurs": 4, "coluur": 20, "alone": 3, "rarely": 2, "tiedab": 3, "tiedaa": 6, "tiedac": 6}
-    words = spark.createDataFrame([(w, "x") for w, n in counts.items() for _ in range(n)] + [(None, "x")], "word string, form string")
+    words = spark.createDataFrame([(w, "x", 1) for w in counts] + [(w, "x", n - 1) for w, n in counts.items()] + [(None, "x", 9)], "word string, form string, times long")
     got = {r["word"]: (r["form"], r["root"], r["n"], r["n_near"], r["form_n"]) for r in spelling_variants(words).collect()}
     assert got == {
         "colour": (None, "colour", 40, 2, None),
@@ -115,9 +115,9 @@ def test_letter_runs_lower_only_plain_capitals(spark):
     texts = [None, "", "ÉTÉ Straße--L'Été ab1CD", "9 _ -", "ÀÿŁx" + "Q" * 30_000]
     got = letter_runs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     plain = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
-    want = Counter((i, run.translate(plain)) for i, t in enumerate(texts) for run in re.findall(f"[{LETTERS}]+", t or ""))
-    assert Counter((r[0], r[1]) for r in got.collect()) == want
-    assert count_words(got.select(F.col("run").alias("word")), 3, 1).where("length(word) < 3").count() == 0
+    want = Counter((i, run.translate(plain)) for i, t in enumerate(texts) for run in re.findall("[A-Za-zÀ-ÿ]+", t or ""))
+    assert {(r["doc_id"], r["word"]): r["times"] for r in got.collect()} == want
+    assert {r["word"] for r in count_words(got, 3, 1).collect()} == {w for _, w in want if len(w) >= 3}
 
 
 def test_inertia_counts_and_leading_eigenvalues():
