@@ -1,148 +1,46 @@
-"""Gradient-boosted trees (logistic loss) for many models at once.
-
-Each model's features are binned by quantiles of its own training rows; a missing value gets bin 0, below every observed value, so trees route
-it like the smallest values. Each model grows in a task of its own, from a bounded
-number of rows, so thousands of small models take one Spark job; only the
-finished trees reach the driver. Trees are
-complete binary trees in heap order; a node that does not split sends all
-rows left. Scoring walks all trees of a batch of rows together.
+"""Gradient-boosted trees (logistic loss) on the rows of one task, many models at once.
+
+Models that share rows and depth grow in lockstep: one histogram pass serves all of them, each with its own training
+rows, learning rate and number of trees. Features are binned once, to one byte; a missing value gets bin 0, below every
+observed value. A node's histogram is built for the smaller child only and subtracted from the parent's for the other.
+
+A model may have several labels. Its splits maximise the gain summed over all labels, and its leaves hold one value for
+each. Trees are complete binary trees in heap order; a node that does not split sends all rows left.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from riskcohort.operators.sizing import MAX_FIT_ROWS, rows_for_fitting
-
-NO_SPLIT = 1 << 30
-# All trees of a batch are held by the driver and sent to tasks.
-MAX_MODEL_BYTES = 200_000_000
-# Gradients and hessians are summed as integers in units of 2^-32: integer sums
-# do not depend on the order in which partial sums are merged, so the same
-# rows and seed always grow the same trees.
-FIXED_POINT = float(1 << 32)
-
-
-@dataclass
-class BoostedTrees:
-    """Fitted ensembles, one per model key."""
-
-    keys: list[str]
-    key_types: dict
-    depth: int
-    learning_rate: float
-    base: dict = field(default_factory=dict)  # key -> base margin
-    edges: dict = field(default_factory=dict)  # key -> list of d edge lists
-    feat: dict = field(default_factory=dict)  # key -> list of trees of node features
-    thr: dict = field(default_factory=dict)  # key -> list of trees of node bin thresholds
-    leaf: dict = field(default_factory=dict)  # key -> list of trees of leaf values
-    cover: dict = field(default_factory=dict)  # key -> list of trees of node row counts (2^(D+1)-1)
-
-    def table(self, spark) -> DataFrame:
-        """One row per model: base, edges and trees as arrays, for a broadcast join."""
-        schema = T.StructType(
-            [T.StructField(k, self.key_types[k]) for k in self.keys]
-            + [
-                T.StructField("_base", T.DoubleType()),
-                T.StructField("_edges", T.ArrayType(T.ArrayType(T.DoubleType()))),
-                T.StructField("_feat", T.ArrayType(T.ArrayType(T.IntegerType()))),
-                T.StructField("_thr", T.ArrayType(T.ArrayType(T.IntegerType()))),
-                T.StructField("_leaf", T.ArrayType(T.ArrayType(T.DoubleType()))),
-            ]
-        )
-        rows = [
-            (*k, float(self.base[k]), self.edges[k], self.feat[k], self.thr[k], self.leaf[k]) for k in self.base
-        ]
-        return spark.createDataFrame(rows, schema)
-
-
-def bins_expr(d: int, edges_col: str = "_edges"):
-    """array<int> of bins: 0 for missing, else 1 + number of edges below the value."""
-    x = F.col("x")
-    e = F.col(edges_col)
-
-    def below(j):
-        return lambda v: v < x[j]
-
-    return F.array(*[F.when(x[j].isNull(), F.lit(0)).otherwise(F.size(F.filter(e[j], below(j))) + 1) for j in range(d)])
-
-
-def _margins(x: np.ndarray, base: float, edges: list, feat: list, thr: list, leaf: list) -> np.ndarray:
-    """Margins of one model's rows; NaN stands for a missing value. All trees are walked together."""
-    if not len(feat):
-        return np.full(len(x), base)
-    bins = np.stack([np.where(np.isnan(c), 0, np.searchsorted(e, c) + 1) for e, c in zip(edges, x.T)], 1)
-    feat, thr, leaf = np.array(feat), np.array(thr), np.array(leaf)
-    trees, rows = np.arange(len(feat)), np.arange(len(x))[:, None]
-    node = np.zeros((len(x), len(feat)), np.int64)
-    while node[0, 0] < feat.shape[1]:
-        node = 2 * node + 1 + (bins[rows, feat[trees, node]] > thr[trees, node])
-    return base + leaf[trees, node - feat.shape[1]].sum(1)
-
-
-def boosted_scores(rows: DataFrame, model: BoostedTrees, d: int) -> DataFrame:
-    """rows (keys, x, ...) plus `margin` and `score` from each row's own model; rows without a model are left out."""
-    kept = rows.drop("margin", "score")
-    schema = T.StructType([*kept.schema, T.StructField("margin", T.DoubleType()), T.StructField("score", T.DoubleType())])
-    keys, models = model.keys, {k: (model.base[k], model.edges[k], model.feat[k], model.thr[k], model.leaf[k]) for k in model.base}
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups: dict[tuple, list[int]] = {}
-            for i, key in enumerate(zip(*(batch[k].to_pylist() for k in keys))):
-                groups.setdefault(key, []).append(i)
-            x = batch["x"].flatten().to_numpy(zero_copy_only=False).astype(float).reshape(batch.num_rows, d)
-            margin = np.zeros(batch.num_rows)
-            for key in groups.keys() & models.keys():
-                margin[groups[key]] = _margins(x[groups[key]], *models[key])
-            known = sorted(i for key in groups.keys() & models.keys() for i in groups[key])
-            columns = [*batch.columns, pa.array(margin), pa.array(1 / (1 + np.exp(-margin)))]
-            yield pa.RecordBatch.from_arrays(columns, schema.names).take(pa.array(known, pa.int64()))
-
-    return kept.mapInArrow(score, schema)
-
-
-def fit_boosted_trees(
-    train: DataFrame,
-    keys: list[str],
-    d: int,
-    n_trees: int = 50,
-    depth: int = 3,
-    learning_rate: float = 0.1,
-    n_bins: int = 32,
-    l2: float = 1.0,
-    min_child_rows: int = 1,
-    max_rows: int = MAX_FIT_ROWS,
-) -> BoostedTrees:
-    """Fit one boosted ensemble per `keys` group of `train` (keys, y, x with nulls).
-
-    All models grow in one Spark job, each in a task of its own. A model learns
-    from `max_rows` of its rows at most, chosen by a hash of their values.
-    """
-    key_types = {f.name: f.dataType for f in train.schema if f.name in keys}
-    model = BoostedTrees(keys, key_types, depth, learning_rate)
-    n_models = train.select(*keys).distinct().count()
-    if n_models * n_trees * (3 << depth) * 8 > MAX_MODEL_BYTES:
-        raise ValueError(f"{n_models} models of {n_trees} trees exceed the batch limit of {MAX_MODEL_BYTES} bytes")
-    rows = rows_for_fitting(train.select(*keys, F.col("y").cast("double").alias("y"), "x"), keys, max_rows)
-    schema = T.StructType([*(T.StructField(c, key_types[c]) for c in keys), *T.StructType.fromDDL(ENSEMBLE)])
-    grow = _grower(schema.names, n_trees, depth, learning_rate, d, n_bins, l2, min_child_rows)
-    for found in rows.groupBy(*keys).applyInArrow(grow, schema).collect():
-        k = tuple(found[c] for c in keys)
-        model.base[k] = found["base"]
-        for part in ("edges", "feat", "thr", "leaf", "cover"):
-            getattr(model, part)[k] = found[part]
-    return model
 
+NO_SPLIT = 255
+MAX_BINS, ROWS_PER_BIN = 32, 16
+# Predictors that one tree may use, drawn anew for each tree.
+PREDICTORS_PER_TREE = 16
+# Histogram entries that one step works on.
+STEP_ENTRIES = 4_000_000
+L2 = 1.0
+
+
+class Bins(NamedTuple):
+    """Binned features. Each feature has a run of cells, one per bin; a row lies in one cell of each feature."""
 
-ENSEMBLE = "base double, edges array<array<double>>, feat array<array<int>>, thr array<array<int>>, leaf array<array<double>>, cover array<array<double>>"
+    table: np.ndarray  # (rows, all features), one byte each
+    features: np.ndarray  # which columns of the table are in use
+    start: np.ndarray  # first cell of each used feature
+    size: np.ndarray  # its number of cells
+    cells: np.ndarray  # (rows, used features)
+
+
+class Trees(NamedTuple):
+    """One fitted model: `base` margin per label, and per tree its split features, last bins that go left, leaves and row counts."""
+
+    base: np.ndarray  # (labels,)
+    feat: np.ndarray  # (trees, inner nodes)
+    thr: np.ndarray  # (trees, inner nodes)
+    leaf: np.ndarray  # (trees, leaves, labels)
+    cover: np.ndarray  # (trees, nodes)
 
 
 def bin_edges(values: np.ndarray, n_bins: int) -> np.ndarray:
@@ -151,60 +49,141 @@ def bin_edges(values: np.ndarray, n_bins: int) -> np.ndarray:
     return np.unique(seen[np.arange(1, n_bins) * len(seen) // n_bins]) if len(seen) else seen
 
 
-def best_splits(hist: np.ndarray, l2: float, min_child_rows: int) -> tuple[np.ndarray, ...]:
-    """Feature, last bin that goes left, and sums of both sides for each node of a histogram.
+def feature_edges(x: np.ndarray) -> list[np.ndarray]:
+    """Bin edges of every feature; with few rows there are fewer bins."""
+    return [bin_edges(column, int(np.clip(len(x) // ROWS_PER_BIN, 2, MAX_BINS))) for column in x.T]
 
-    `hist` is (node, feature, bin, [gradient, hessian, rows]). Ties go to the
-    lowest feature, then the lowest bin. A node without a gainful split sends
-    all rows left.
-    """
+
+def to_bins(x: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
+    """0 for a missing value, else 1 + the number of edges below it."""
+    return np.stack([np.where(np.isnan(c), 0, np.searchsorted(e, c) + 1) for e, c in zip(edges, x.T)], 1).astype(np.uint8)
+
+
+def index_bins(table: np.ndarray, sizes: np.ndarray, features: np.ndarray) -> Bins:
+    """Lay out the cells of the chosen features; `sizes` has the number of bins of every feature."""
+    size = sizes[features]
+    start = np.cumsum(size) - size
+    return Bins(table, features, start, size, table[:, features] + start)
+
+
+def _histograms(bins: Bins, slot: np.ndarray, rows: np.ndarray, n: int, sums: np.ndarray) -> np.ndarray:
+    """(n, channels, cells): sums of each channel over the rows of each of n nodes; `slot` tells a row's node."""
+    cells, d = int(bins.size.sum()), len(bins.features)
+    out = np.zeros((n, len(sums), cells))
+    step = max(1, STEP_ENTRIES // d)
+    for begin in range(0, len(rows), step):
+        part = slice(begin, begin + step)
+        key = (bins.cells.take(rows[part], axis=0) + (slot[part] * cells)[:, None]).ravel()
+        for k, channel in enumerate(sums):
+            out[:, k] += np.bincount(key, np.repeat(channel[part], d), n * cells).reshape(n, cells)
+    return out
+
+
+def _best_splits(hist: np.ndarray, bins: Bins, l2: float, unit: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per node: whether a split gains anything, its feature, and the last bin that goes left. Ties go to the first."""
+    labels = hist.shape[1] // 2
     left = np.cumsum(hist, axis=2)
-    every = left[:, :, -1:, :]
-    right = every - left
-    score = [side[..., 0] ** 2 / (side[..., 1] + l2) for side in (left, right, every)]
-    fine = (left[..., 2] >= min_child_rows) & (right[..., 2] >= min_child_rows)
-    gain = np.where(fine, score[0] + score[1] - score[2], -np.inf).reshape(len(hist), -1)
-    nodes, best = np.arange(len(hist)), gain.argmax(1)
-    j, b = np.divmod(best, hist.shape[2])
-    splits = gain[nodes, best] > 1e-12
-    to_left = np.where(splits[:, None], left[nodes, j, b], every[:, 0, 0])
-    return np.where(splits, j, 0), np.where(splits, b, NO_SPLIT), to_left, every[:, 0, 0] - to_left
-
-
-def _grower(names: list[str], n_trees: int, depth: int, learning_rate: float, d: int, n_bins: int, l2: float, min_child_rows: int):
-    """applyInArrow function: the rows of one model -> its ensemble."""
-    n_nodes, width_of_bins = (1 << depth) - 1, n_bins + 1
-
-    def run(key: tuple, rows: pa.Table) -> pa.Table:
-        y = rows["y"].to_numpy()
-        x = rows["x"].combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(y), d)
-        edges = [bin_edges(column, n_bins) for column in x.T]
-        bins = np.stack([np.where(np.isnan(c), 0, np.searchsorted(e, c) + 1) for e, c in zip(edges, x.T)], 1)
-        rate = min(max(float(y.mean()), 1e-6), 1 - 1e-6)
-        base = float(np.log(rate / (1 - rate)))
-        margin = np.full(len(y), base)
-        every, trees = np.arange(len(y)), []
-        for t in range(n_trees):
-            p = 1 / (1 + np.exp(-margin))
-            # Whole numbers in doubles are exact here, so sums do not depend on the order of rows.
-            sums = [np.repeat(np.round(v * FIXED_POINT), d) for v in (p - y, p * (1 - p))]
-            feat, thr = np.zeros(n_nodes, np.int32), np.full(n_nodes, NO_SPLIT, np.int32)
-            leaf, cover, node = np.zeros(n_nodes + 1), np.zeros(2 * n_nodes + 1), np.zeros(len(y), np.int64)
-            for level in range(depth):
-                width = 1 << level
-                at = (((node - (width - 1))[:, None] * d + np.arange(d)) * width_of_bins + bins).ravel()
-                hist = np.stack([*(np.bincount(at, v, width * d * width_of_bins) / FIXED_POINT for v in sums), np.bincount(at, minlength=width * d * width_of_bins)], 1)
-                heap = np.arange(width - 1, 2 * width - 1)
-                feat[heap], thr[heap], *sides = best_splits(hist.reshape(width, d, width_of_bins, 3), l2, min_child_rows)
-                cover[heap] = sides[0][:, 2] + sides[1][:, 2]
-                node = 2 * node + 1 + (bins[every, feat[node]] > thr[node])
-            for child, (g, h, n) in ((2 * heap + 1, sides[0].T), (2 * heap + 2, sides[1].T)):
-                cover[child] = n
-                leaf[child - n_nodes] = np.where(n > 0, -learning_rate * g / (h + l2), 0.0)
-            margin += leaf[node - n_nodes]
-            trees.append([part.tolist() for part in (feat, thr, leaf, cover)])
-        values = [*(k.as_py() for k in key), base, [e.tolist() for e in edges], *map(list, zip(*trees))]
-        kinds = [*(k.type for k in key), pa.float64(), *(pa.list_(pa.list_(t)) for t in (pa.float64(), pa.int32(), pa.int32(), pa.float64(), pa.float64()))]
-        return pa.table([pa.array([v], t) for v, t in zip(values, kinds)], names=names)
-
-    return run
+    before = np.zeros((*hist.shape[:2], len(bins.start)))
+    before[:, :, 1:] = left[:, :, bins.start[1:] - 1]
+    every = left[:, :, -1:] - before[:, :, -1:]
+    left -= np.repeat(before, bins.size, axis=2)
+    # Sums are exact up to here; gains need no more than single precision.
+    sides = [(side * (1 / unit)).astype(np.float32) for side in (left, every - left)]
+    gain = np.zeros((len(hist), hist.shape[2]), np.float32)
+    for side in sides:
+        for k in range(labels):
+            gain += side[:, k] ** 2 / (side[:, labels + k] + np.float32(l2))
+    gain *= (sides[0][:, labels] > 0) & (sides[1][:, labels] > 0)
+    best = gain.argmax(1)
+    every = every[:, :, 0] / unit
+    whole = (every[:, :labels] ** 2 / (every[:, labels:] + l2)).sum(1)
+    place = np.searchsorted(bins.start, best, side="right") - 1
+    return gain[np.arange(len(best)), best] > whole * (1 + 1e-6) + 1e-6, bins.features[place], best - bins.start[place]
+
+
+def _grow_tree(bins: Bins, sums: np.ndarray, train: np.ndarray, m: int, depth: int, l2: float, unit: float) -> tuple[np.ndarray, ...]:
+    """One tree for each of m models, whose rows follow each other.
+
+    `sums` has gradients, then hessians of each label, (2 * labels, models * rows); `train` lists the training rows in it.
+    """
+    n, labels = len(bins.table), len(sums) // 2
+    inner, row = (1 << depth) - 1, np.tile(np.arange(n), m)
+    feat, thr, cover = np.zeros((m, inner), np.int16), np.full((m, inner), NO_SPLIT, np.uint8), np.zeros((m, 2 * inner + 1))
+    group, parents, parent_hist = np.repeat(np.arange(m), n), np.zeros(0, np.int64), None
+    train_row, train_sums = row[train], sums.take(train, axis=1)
+    bytes_of_rows, first_byte = bins.table.ravel(), row * bins.table.shape[1]
+    for level in range(depth + 1):
+        width = 1 << level
+        here = group.take(train)
+        rows = np.bincount(here, minlength=m * width)
+        cover[:, width - 1 : 2 * width - 1] = rows.reshape(m, width)
+        if level == depth:
+            break
+        # Only the smaller of two siblings is summed; the other is the parent's rest.
+        build = np.arange(m) if level == 0 else 2 * parents + (rows[2 * parents] > rows[2 * parents + 1])
+        f, t = np.zeros(m * width, np.int16), np.full(m * width, NO_SPLIT, np.uint8)
+        parents = build[:0]
+        if len(build):
+            slot = np.full(m * width, -1)
+            slot[build] = np.arange(len(build))
+            at = slot.take(here)
+            inside = np.flatnonzero(at >= 0)
+            hist, ids = _histograms(bins, at[inside], train_row[inside], len(build), train_sums.take(inside, axis=1)), build
+            if level:
+                hist, ids = np.concatenate([hist, parent_hist - hist]), np.concatenate([build, build ^ 1])
+            several = rows[ids] > 1
+            hist, ids = hist[several], ids[several]
+            if len(ids):
+                split, split_feature, split_bin = _best_splits(hist, bins, l2, unit)
+                parents, parent_hist = ids[split], hist[split]
+                f[parents], t[parents] = split_feature[split], split_bin[split]
+        feat[:, width - 1 : 2 * width - 1], thr[:, width - 1 : 2 * width - 1] = f.reshape(m, width), t.reshape(m, width)
+        group = 2 * group + (bytes_of_rows.take(first_byte + f.take(group)) > t.take(group))
+    totals = [np.bincount(here, channel, m * width).reshape(m, width) for channel in train_sums]
+    leaf = np.stack([-g / (h + l2 * unit) for g, h in zip(totals[:labels], totals[labels:])], axis=2)
+    return group, feat, thr, leaf, cover
+
+
+def boost(table: np.ndarray, sizes: np.ndarray, y: np.ndarray, train: np.ndarray, n_trees: np.ndarray, rates: np.ndarray, depth: int, keep: bool = False) -> tuple[np.ndarray, list[Trees]]:
+    """Margins (models, rows, labels) of all rows, training ones or not, and the fitted models if `keep`.
+
+    `table` has the bin of each row and feature, `sizes` the number of bins of each feature, `y` is (rows, labels), and
+    `train` (models, rows) marks each model's training rows.
+    """
+    order = np.argsort(-n_trees, kind="stable")
+    train, n_trees, rates = train[order], n_trees[order], rates[order]
+    n, d = table.shape
+    # Gradients are summed as whole numbers of this unit, which doubles hold exactly: the order of rows does not matter.
+    unit = 2.0 ** min(32, 51 - int(np.ceil(np.log2(max(2, n * min(d, PREDICTORS_PER_TREE))))))
+    share = np.stack([y[t].mean(0) if t.any() else np.full(y.shape[1], 0.5) for t in train])
+    share = np.clip(share, 1e-6, 1 - 1e-6)
+    base = np.log(share / (1 - share))
+    margin, m, parts = np.repeat(base[:, None], n, axis=1), 0, []
+    bins = index_bins(table, sizes, np.arange(d)) if d <= PREDICTORS_PER_TREE else None
+    for t in range(int(n_trees.max(initial=0))):
+        if m != (n_trees > t).sum():
+            m = int((n_trees > t).sum())
+            rows = np.flatnonzero(train[:m])
+        p = 1 / (1 + np.exp(-margin[:m]))
+        sums = np.concatenate([np.rint((p - y) * unit), np.maximum(np.rint(p * (1 - p) * unit), 1)], axis=2).reshape(m * n, -1).T
+        used = bins or index_bins(table, sizes, np.sort(np.random.default_rng(t).choice(d, PREDICTORS_PER_TREE, replace=False)))
+        group, feat, thr, leaf, cover = _grow_tree(used, np.ascontiguousarray(sums), rows, m, depth, L2, unit)
+        leaf *= rates[:m, None, None]
+        margin[:m] += leaf.reshape(-1, y.shape[1])[group].reshape(m, n, -1)
+        if keep:
+            parts.append((feat, thr, leaf, cover))
+    back = np.argsort(order)
+    models = [Trees(base[i], *(np.stack([part[k][i] for part in parts[: n_trees[i]]]) for k in range(4))) for i in back] if keep else []
+    return margin[back], models
+
+
+def tree_margins(bins: np.ndarray, model: Trees) -> np.ndarray:
+    """Margins (rows, labels) of binned rows; all trees are walked together, some rows at a time."""
+    trees, inner, out = np.arange(len(model.feat)), model.feat.shape[1], []
+    for begin in range(0, len(bins), max(1, STEP_ENTRIES // len(trees))):
+        part = bins[begin : begin + max(1, STEP_ENTRIES // len(trees))]
+        rows, node = np.arange(len(part))[:, None], np.zeros((len(part), len(trees)), np.int64)
+        while node[0, 0] < inner:
+            node = 2 * node + 1 + (part[rows, model.feat[trees, node]] > model.thr[trees, node])
+        out.append(model.base + model.leaf[trees, node - inner].sum(1))
+    return np.concatenate(out) if out else np.zeros((0, len(model.base)))

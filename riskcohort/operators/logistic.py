@@ -1,93 +1,80 @@
-"""L1-penalised logistic regression for many models at once.
+"""L1-penalised logistic regression on the rows of one task, for a whole path of penalties.
 
-Each split's models are fitted in a task of its own by iteratively reweighted
-least squares, all penalty candidates together, with coordinate descent for the
-weighted lasso step. A split contributes a bounded number of rows, so all
-splits of a job take one Spark job. The objective is the one of C-parameterised
-solvers: mean log-loss + |coef|_1 / (C * n), intercept unpenalised.
+Penalties are solved from the strongest to the weakest, each starting from the solution before. Every
+Newton step looks at the active coefficients only: those that are not zero and those whose gradient exceeds
+the penalty. The objective is the one of C-parameterised solvers: log-loss summed over rows + |coef|_1 / C, intercept
+unpenalised.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from riskcohort.operators.sizing import rows_for_fitting
+STEPS, SWEEPS, TOLERANCE = 25, 100, 1e-5
 
 
-def lasso_cd(A: np.ndarray, r: np.ndarray, penalty: np.ndarray, b: np.ndarray, sweeps: int = 300) -> np.ndarray:
-    """Minimise 1/2 b'Ab - r'b + penalty * |b[1:]|_1 for a stack of models by coordinate descent.
+class Scaler(NamedTuple):
+    """Fill value, mean and population standard deviation of each feature, from training rows."""
 
-    A is (m, p, p), r and b are (m, p), penalty is (m,); coordinate 0 is the
-    unpenalised intercept. All models are updated together, one coordinate at
-    a time.
-    """
-    b = b.copy()
-    diag = np.einsum("mjj->mj", A)
-    safe = np.where(diag > 0, diag, 1.0)
-    for _ in range(sweeps):
-        old = b.copy()
-        for j in range(b.shape[1]):
-            rho = r[:, j] - np.einsum("mk,mk->m", A[:, j, :], b) + diag[:, j] * b[:, j]
-            if j == 0:
-                new = rho / safe[:, j]
-            else:
-                new = np.sign(rho) * np.maximum(np.abs(rho) - penalty, 0.0) / safe[:, j]
-            b[:, j] = np.where(diag[:, j] > 0, new, 0.0)
-        if np.max(np.abs(b - old), initial=0.0) < 1e-10:
-            break
-    return b
+    fill: np.ndarray
+    mean: np.ndarray
+    std: np.ndarray
 
+    def apply(self, x: np.ndarray) -> np.ndarray:
+        """Filled and standardized features; constant ones, and those that were never observed, become 0."""
+        return np.where(self.std > 0, (np.where(np.isnan(x), self.fill, x) - self.mean) / np.where(self.std > 0, self.std, 1), 0.0)
 
-def fit_stack(x: np.ndarray, y: np.ndarray, cs: np.ndarray, max_iter: int, tol: float) -> np.ndarray:
-    """Coefficients, intercept first, for each value of C; C = 0 means no penalty."""
-    x = np.concatenate([np.ones((len(y), 1)), x], axis=1)
-    penalty = np.array([1.0 / c if c else 0.0 for c in cs])
-    b, active = np.zeros((len(cs), x.shape[1])), np.arange(len(cs))
-    for _ in range(max_iter):
-        eta = x @ b[active].T
-        p = 1.0 / (1.0 + np.exp(-np.clip(eta, -30.0, 30.0)))
-        w = np.maximum(p * (1 - p), 1e-6)
-        gram = np.stack([(x * v[:, None]).T @ x for v in w.T]) + np.eye(x.shape[1]) * 1e-9
-        new = lasso_cd(gram, (w * eta + y[:, None] - p).T @ x, penalty[active], b[active])
-        moved = np.abs(new - b[active]).max(axis=1) > tol
-        b[active] = new
-        active = active[moved]
-        if not len(active):
-            break
-    return b
 
+def fit_scaler(x: np.ndarray) -> Scaler:
+    """Medians fill missing values (NaN); means and deviations are those of the filled features."""
+    fill = np.array([np.median(seen) if len(seen) else 0.0 for seen in (c[~np.isnan(c)] for c in x.T)])
+    filled = np.where(np.isnan(x), fill, x)
+    return Scaler(fill, filled.mean(0), np.where(filled.max(0) > filled.min(0), filled.std(0), 0.0))
 
-def fit_l1_logistic(
-    train: DataFrame, keys: list[str], d: int, candidates: list[float] | None = None, max_iter: int = 30, tol: float = 1e-4
-) -> DataFrame:
-    """Fit L1 logistic models on each `keys` group of `train` (keys, y, x).
 
-    Returns (keys..., candidate, intercept, coef array<double>), one row per value of C in `candidates`. Without
-    candidates, `train` has a column c with the group's own value, and the candidate is 0.
-    """
-    schema = T.StructType([*(f for f in train.select(*keys).schema), *T.StructType.fromDDL("candidate int, intercept double, coef array<double>")])
-
-    def fit(key: tuple, rows: pa.Table) -> pa.Table:
-        x = rows["x"].combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, d)
-        cs = candidates if candidates is not None else [rows["c"][0].as_py()]
-        b = fit_stack(x, rows["y"].to_numpy(), np.array(cs, float), max_iter, tol)
-        columns = [pa.array([k.as_py()] * len(b), k.type) for k in key]
-        columns += [pa.array(range(len(b)), pa.int32()), pa.array(b[:, 0]), pa.array(b[:, 1:].tolist(), pa.list_(pa.float64()))]
-        return pa.table(columns, names=schema.names)
-
-    rows = train.select(*keys, F.col("y").cast("double").alias("y"), "x", *([] if candidates is not None else ["c"]))
-    return rows_for_fitting(rows, keys).groupBy(*keys).applyInArrow(fit, schema)
+def lasso(gram: np.ndarray, target: np.ndarray, penalty: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Minimise 1/2 b'Gb - t'b + penalty'|b| by coordinate descent, starting from b."""
+    b = b.copy()
+    rest, diagonal = target - gram @ b, gram.diagonal().tolist()
+    limits = penalty.tolist()
+    for _ in range(SWEEPS):
+        largest = 0.0
+        for j, (scale, limit) in enumerate(zip(diagonal, limits)):
+            if scale <= 0:
+                continue
+            old = float(b[j])
+            pull = float(rest[j]) + scale * old
+            new = (pull - limit if pull > limit else pull + limit if pull < -limit else 0.0) / scale
+            if new != old:
+                b[j] = new
+                rest -= gram[j] * (new - old)
+                largest = max(largest, abs(new - old))
+        if largest < TOLERANCE / 10:
+            break
+    return b
 
 
-def logistic_scores(rows: DataFrame, fits: DataFrame, keys: list[str], d: int) -> DataFrame:
-    """rows plus `margin` and `score` = sigmoid(intercept + coef . x) of each row's model."""
-    j = rows.join(F.broadcast(fits), keys)
-    margin = F.col("intercept")
-    for i in range(d):
-        margin = margin + F.col("coef")[i] * F.col("x")[i]
-    out = j.withColumn("margin", margin).withColumn("score", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin"))))
-    return out.drop("intercept", "coef")
+def lasso_path(x: np.ndarray, y: np.ndarray, cs: np.ndarray) -> np.ndarray:
+    """Coefficients, intercept first, for each value of C, in the order given."""
+    x = np.concatenate([np.ones((len(y), 1)), x], axis=1)
+    out, b = np.zeros((len(cs), x.shape[1])), np.zeros(x.shape[1])
+    for i in np.argsort(cs):
+        penalty = np.full(x.shape[1], 1 / cs[i])
+        penalty[0] = 0.0
+        for _ in range(STEPS):
+            margin = x @ b
+            p = 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
+            slope = x.T @ (y - p)
+            active = np.flatnonzero((b != 0) | (np.abs(slope) > penalty))
+            active = active if len(active) and active[0] == 0 else np.concatenate([[0], active])
+            weight, part = np.maximum(p * (1 - p), 1e-6), x[:, active]
+            gram = (part * weight[:, None]).T @ part
+            new = lasso(gram, gram @ b[active] + slope[active], penalty[active], b[active])
+            moved = np.abs(new - b[active]).max()
+            b[active] = new
+            if moved < TOLERANCE * 10:
+                break
+        out[i] = b
+    return out

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 # Largest vocabulary or per-model side table that is broadcast to every task.
 BROADCAST_MAX_ROWS = 100_000
-# Training rows per model; a model is fitted in one task, which must hold them.
-MAX_FIT_ROWS = 500_000
+# Training rows per model, and feature values in them; a model is fitted in one task, which must hold them.
+MAX_FIT_ROWS, MAX_FIT_VALUES = 500_000, 20_000_000
+FIT_PARTITIONS = 512
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -112,16 +113,19 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def rows_for_fitting(train: DataFrame, keys: list[str], max_rows: int = MAX_FIT_ROWS) -> DataFrame:
-    """The rows (keys, y, x, ...) that models learn from: at most about `max_rows` per group, chosen by a hash of their values.
+def rows_for_fitting(train: DataFrame, keys: list[str], max_rows: int = MAX_FIT_ROWS, max_values: int = MAX_FIT_VALUES) -> DataFrame:
+    """The rows (keys, patient_id, x, ...) that models learn from: at most about `max_rows` per group, or fewer if they are wide.
 
-    Groups are dealt to a fixed number of partitions. Fitting takes long for few bytes, and adaptive execution would
+    Larger groups are sampled by a hash of patient_id, so a row's values don't influence whether it stays.
+
+    Groups are dealt to many partitions, so that few share one. Fitting takes long for few bytes, and adaptive execution would
     merge such small partitions into one or two tasks.
     """
     spark = train.sparkSession
-    tasks = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    sizes = train.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > max_rows)
+    tasks = max(4 * spark.sparkContext.defaultParallelism, FIT_PARTITIONS)
+    most = F.least(F.lit(max_rows), F.lit(max_values) / F.greatest(F.max(F.size("x")), F.lit(1)))
+    sizes = train.groupBy(*keys).agg((most / F.count("*")).alias("_share")).where("_share < 1")
     if sizes.limit(1).count():
-        share = F.coalesce(F.lit(max_rows) / F.col("_n"), F.lit(1.0)) * (1 << 20)
-        train = train.join(sizes, keys, "left").where(F.pmod(F.xxhash64("x", "y"), F.lit(1 << 20)) < share).drop("_n")
+        place = F.pmod(F.xxhash64("patient_id", F.lit("fit")), F.lit(1 << 20)) / (1 << 20)
+        train = train.join(sizes, keys, "left").where(place < F.coalesce("_share", F.lit(1.0))).drop("_share")
     return train.repartition(tasks, *keys)

@@ -123,11 +123,10 @@ def time_since_onset(spark: SparkSession, folder: str) -> DataFrame:
     ).select("population", "patient_id", (F.lit(b) - F.col("onset_year")).cast("int").alias("years"))
 
 
-def multi_outcome_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """All six labels and their union for members at risk for every complication."""
-    s = Study(spark, folder)
-    outcomes = list(s.config.outcomes)
-    labels = s.labels.join(s.complication_free, ["population", "patient_id"], "left_semi")
+def complication_labels(study: Study) -> DataFrame:
+    """One row per complication-free member: a 0/1 column per outcome, and `any`."""
+    outcomes = list(study.config.outcomes)
+    labels = study.labels.join(study.complication_free, ["population", "patient_id"], "left_semi")
     wide = labels.groupBy("population", "patient_id").pivot("outcome", outcomes).agg(F.first("y"))
     return wide.select(
         "population",
@@ -137,6 +136,11 @@ def multi_outcome_labels(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def multi_outcome_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """All six labels and their union for members at risk for every complication."""
+    return complication_labels(Study(spark, folder))
+
+
 def attach_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Diagnosis code counts with readable labels (the code itself when no label)."""
     from riskcohort.operators.sizing import broadcast_if_small

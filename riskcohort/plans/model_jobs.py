@@ -1,28 +1,48 @@
-"""Risk-model jobs: tuned L1 logistic regression, boosted trees with
+"""Risk-model jobs: tuned L1 logistic regression, tuned boosted trees with
 calibration, multi-label and sequence models, Shapley attributions.
 
 Model rows are one baseline feature array per at-risk patient and outcome,
-with the label and a seeded label-stratified fold. Every job fits all of its
-folds, candidates and outcomes in one batch (see `operators.modeling`).
+with the label and a seeded label-stratified fold. Every job fits each outcome
+and outer fold in a task of its own (see `operators.modeling`).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskcohort.functions import vocab as V
 from riskcohort.operators import validation as VAL
-from riskcohort.operators.boosting import bins_expr, fit_boosted_trees
 from riskcohort.operators.metrics import score_deciles
-from riskcohort.operators.modeling import fixed_logistic, nested_logistic, nested_trees
-from riskcohort.operators.sizing import cut_lineage
-from riskcohort.operators.treeshap import expected_tree_value, explain_batches
+from riskcohort.operators.modeling import (
+    Arrays,
+    BoostedTrees,
+    apply_models,
+    bins_of,
+    coefficients,
+    fit_models,
+    fitted_trees,
+    nested_models,
+    sample_logistic,
+    sample_trees,
+    search_table,
+    single_label,
+)
+from riskcohort.operators.sizing import cut_lineage, fresh_folder
+from riskcohort.operators.treeshap import tree_shap
 from riskcohort.plans.dataset_jobs import POPULATIONS, baseline_features, catalog
 from riskcohort.plans.study import Study
+from riskcohort.sources import stores
 
 SEED = 23
 SHAP_SEED = 8902
+# Sampled settings per search.
+CANDIDATES = 20
+# Settings of the trees where they aren't tuned.
+PLAIN_TREES = BoostedTrees(((50, 0.1, 3),))
 FEATURES = list(V.EIGHT_PREDICTORS)
 
 
@@ -35,124 +55,108 @@ def model_rows(study: Study, population: str = "diabetes", features: list[str] =
     return cut_lineage(VAL.assign_folds(rows, ["outcome"], k, seed).select("outcome", "patient_id", "y", "fold", "x"))
 
 
+def _logistic(rows: DataFrame, seed: int = SEED):
+    return nested_models(rows, ["outcome"], sample_logistic(CANDIDATES, seed), seed)
+
+
 def logistic_model(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out risk per diabetes outcome from the tuned L1 logistic model on the eight predictors."""
-    rows = model_rows(Study(spark, folder))
-    return nested_logistic(rows, ["outcome"], len(FEATURES), SEED).predictions
+    run = _logistic(model_rows(Study(spark, folder)))
+    return single_label(run.predictions).select("outcome", "patient_id", "fold", "y", "score")
 
 
 def random_search(spark: SparkSession, folder: str) -> DataFrame:
     """Mean inner-fold AUROC of each sampled C per outcome and outer fold, and the chosen one."""
-    rows = model_rows(Study(spark, folder))
-    return nested_logistic(rows, ["outcome"], len(FEATURES), SEED).search
+    return search_table(_logistic(model_rows(Study(spark, folder))).fits, ["outcome", "fold"], {"c": "double"})
+
+
+def tree_random_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean inner-fold AUROC of each sampled number of trees, learning rate and depth per outcome and outer fold, and the chosen ones."""
+    run = nested_models(model_rows(Study(spark, folder)), ["outcome"], sample_trees(CANDIDATES, SEED), SEED)
+    return search_table(run.fits, ["outcome", "fold"], {"n_trees": "int", "learning_rate": "double", "depth": "int"})
 
 
 def logistic_coefficients(spark: SparkSession, folder: str, seeds: tuple[int, ...] = (23, 24)) -> DataFrame:
     """Coefficients of the tuned logistic model on standardized features per seed and outer fold."""
-    s = Study(spark, folder)
-    names = F.array(*[F.lit(f) for f in FEATURES])
-    out = None
+    s, out = Study(spark, folder), None
     for seed in seeds:
-        run = nested_logistic(model_rows(s, seed=seed), ["outcome"], len(FEATURES), seed)
-        coefs = run.coefficients.select(
-            "outcome", "fold", F.explode(F.arrays_zip(names.alias("feature"), F.col("coef").alias("coef"))).alias("p")
-        ).select("outcome", "fold", "p.feature", "p.coef")
-        coefs = coefs.unionByName(run.coefficients.select("outcome", "fold", F.lit("intercept").alias("feature"), F.col("intercept").alias("coef")))
-        coefs = cut_lineage(coefs.withColumn("seed", F.lit(seed)))
-        out = coefs if out is None else out.unionByName(coefs)
-    return out.select("outcome", F.col("seed").cast("int"), "fold", "feature", "coef")
+        found = coefficients(_logistic(model_rows(s, seed=seed), seed).fits, ["outcome", "fold"], FEATURES).withColumn("seed", F.lit(seed))
+        out = found if out is None else out.unionByName(found)
+    return out.select("outcome", "seed", "fold", "feature", "coef")
 
 
-def _trees(spark: SparkSession, folder: str):
-    rows = model_rows(Study(spark, folder))
-    return nested_trees(rows, ["outcome"], len(FEATURES), SEED)
+def _trees(spark: SparkSession, folder: str) -> DataFrame:
+    return single_label(nested_models(model_rows(Study(spark, folder)), ["outcome"], PLAIN_TREES, SEED).predictions)
 
 
 def boosted_trees_model(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out risk per diabetes outcome from boosted trees on unimputed features."""
-    return _trees(spark, folder).predictions.select("outcome", "patient_id", "fold", "y", "score")
+    return _trees(spark, folder).select("outcome", "patient_id", "fold", "y", "score")
 
 
 def calibrate_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Sigmoid-calibrated tree scores, averaged over four calibration splits per outer fold."""
-    return _trees(spark, folder).predictions.select("outcome", "patient_id", "score_calibrated")
+    return _trees(spark, folder).select("outcome", "patient_id", "score_calibrated")
 
 
 def calibration_by_decile(spark: SparkSession, folder: str) -> DataFrame:
     """Observed case rate against mean calibrated score per score decile, outcome and fold."""
-    return score_deciles(_trees(spark, folder).predictions, ["outcome", "fold"], "score_calibrated")
+    return score_deciles(_trees(spark, folder), ["outcome", "fold"], "score_calibrated")
+
+
+def label_rows(study: Study, population: str, features: DataFrame) -> DataFrame:
+    """(patient_id, fold, labels, x) of the complication-free members: all outcomes' labels, then `any`; folds are not stratified."""
+    from riskcohort.plans.cohort_jobs import complication_labels
+
+    wide = complication_labels(study).where(F.col("population") == population)
+    labels = wide.select("patient_id", F.array(*(F.col(t).cast("double") for t in TASKS)).alias("labels"))
+    members = VAL.assign_folds(labels, [], 5, SEED, stratify=None).select("patient_id", "fold", "labels")
+    return cut_lineage(members.join(features, "patient_id", "left"))
+
 
+TASKS = [*V.OUTCOMES, "any"]
 
-def multi_outcome_model(spark: SparkSession, folder: str, population: str = "diabetes") -> DataFrame:
+
+def multi_outcome_model(spark: SparkSession, folder: str, population: str = "diabetes", tune_by: str = "any") -> DataFrame:
     """One model per fold scoring all seven labels of the complication-free members.
 
-    Rows are (patient, task) with one 0/1 indicator per task appended to the
-    eight predictors, so a single L1 logistic model per fold learns a shared
-    risk direction and one offset per task; folds are by whole patients.
+    The L1 logistic model shares its coefficients between the labels and gives each a constant of its own, so it learns
+    one risk direction and one offset per label. Its penalty is chosen by the inner AUROC of the label `tune_by`.
     """
-    from riskcohort.plans.cohort_jobs import multi_outcome_labels
-
     s = Study(spark, folder)
-    tasks = list(V.OUTCOMES) + ["any"]
-    wide = multi_outcome_labels(spark, folder).where(F.col("population") == population)
-    panel = s.panel(population)
-    members = VAL.assign_folds(wide.select("patient_id"), [], 5, SEED, stratify=None).select("patient_id", "fold")
-    long = wide.select(
-        "patient_id",
-        F.explode(F.array(*[F.struct(F.lit(i).alias("task_id"), F.lit(t).alias("task"), F.col(t).alias("y")) for i, t in enumerate(tasks)])).alias("t"),
-    ).select("patient_id", "t.task_id", "t.task", "t.y")
-    rows = long.join(members, "patient_id").join(panel.baseline_matrix(FEATURES), "patient_id", "left")
-    rows = rows.select(
-        F.lit("all").alias("run"), "patient_id", "task", "y", "fold",
-        F.concat(F.col("x"), F.array(*[(F.col("task_id") == i).cast("double") for i in range(len(tasks))])).alias("x"),
-    )
-    # Folds hold whole patients, so a patient's seven rows share one held-out model.
-    preds = fixed_logistic(rows, ["run", "task"], len(FEATURES) + len(tasks), SEED, shared_keys=["run"])
-    return preds.select("patient_id", "task", "fold", "y", "score")
+    rows = label_rows(s, population, s.panel(population).baseline_matrix(FEATURES)).withColumn("run", F.lit("all"))
+    run = nested_models(rows, ["run"], sample_logistic(CANDIDATES, SEED), SEED, target=TASKS.index(tune_by), stratify=False)
+    names = F.array(*map(F.lit, TASKS))
+    each = F.arrays_zip(names.alias("task"), F.col("labels").alias("y"), F.col("scores").alias("score"))
+    return run.predictions.select("patient_id", "fold", F.inline(each)).select("patient_id", "task", "fold", F.col("y").cast("int"), "score")
 
 
 def sequence_model(spark: SparkSession, folder: str) -> DataFrame:
     """Risk from each patient's whole 2003-to-baseline vitals history (diabetes, eyes).
 
-    The year-by-feature matrix is flattened into one vector and scored by an
+    The year-by-feature matrix is flattened into one vector and scored by a tuned
     L1 logistic model per fold; the model is not recurrent.
     """
     from riskcohort.plans.feature_jobs import pack_sequences
 
-    packed = pack_sequences(spark, folder)
-    flat = packed.select("patient_id", "y", F.flatten("seq").alias("x"))
-    width = flat.select(F.max(F.size("x"))).first()[0] or 0
-    rows = VAL.assign_folds(flat.withColumn("task", F.lit("eyes")), ["task"], 5, SEED)
-    preds = fixed_logistic(rows.select("task", "patient_id", "y", "fold", "x"), ["task"], width, SEED, scale=False)
-    return preds.select("patient_id", "fold", "y", "score")
-
-
-def shap_values(spark: SparkSession, folder: str, n_trees: int = 50, depth: int = 3) -> DataFrame:
-    """Exact tree Shapley values of a boosted model refit on all at-risk diabetes rows, per outcome."""
-    rows = model_rows(Study(spark, folder), seed=SHAP_SEED)
-    d = len(FEATURES)
-    model = fit_boosted_trees(rows, ["outcome"], d, n_trees, depth)
-    trees = {k: (model.feat[k], model.thr[k], model.leaf[k], model.cover[k]) for k in model.base}
-    table = F.broadcast(model.table(spark).select("outcome", "_edges"))
-
-    binned = rows.join(table, "outcome").select("outcome", "patient_id", bins_expr(d).alias("bins"))
-    shap = binned.mapInPandas(explain_batches(trees, ["outcome"], d, depth), "outcome string, patient_id long, j int, shap double")
-    values = rows.select("outcome", "patient_id", F.posexplode("x").alias("j", "value"))
-    names = F.array(*[F.lit(f) for f in FEATURES])
-    return shap.join(values, ["outcome", "patient_id", "j"]).select(
-        "outcome", "patient_id", names[F.col("j")].alias("feature"), "value", "shap"
-    )
+    flat = pack_sequences(spark, folder).select(F.lit("eyes").alias("outcome"), "patient_id", "y", F.flatten("seq").alias("x"))
+    rows = cut_lineage(VAL.assign_folds(flat, ["outcome"], 5, SEED))
+    return single_label(_logistic(rows).predictions).select("patient_id", "fold", "y", "score")
+
+
+def attributions(model: Arrays, x) -> Iterable[pa.Array]:
+    """Shapley values of each row's features."""
+    yield pa.array(tree_shap(bins_of(model, x), fitted_trees(model)).tolist(), pa.list_(pa.float64()))
 
 
-def expected_margins(model) -> dict:
-    """Expected margin of each fitted ensemble (base plus each tree's cover-weighted mean)."""
-    out = {}
-    for k in model.base:
-        out[k] = model.base[k] + sum(
-            expected_tree_value(f, t, lv, c, model.depth)
-            for f, t, lv, c in zip(model.feat[k], model.thr[k], model.leaf[k], model.cover[k])
-        )
-    return out
+def shap_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact tree Shapley values of tuned boosted trees refit on all at-risk diabetes rows, per outcome."""
+    rows = model_rows(Study(spark, folder), seed=SHAP_SEED).withColumn("labels", F.array(F.col("y").cast("double")))
+    fits = fit_models(rows, ["outcome"], sample_trees(CANDIDATES, SHAP_SEED), SHAP_SEED)
+    named = rows.select("outcome", "patient_id", "x", F.col("x").alias("value"))
+    found = apply_models(named, fits, ["outcome"], attributions, "shap array<double>")
+    each = F.arrays_zip(F.array(*map(F.lit, FEATURES)).alias("feature"), "value", "shap")
+    return found.select("outcome", "patient_id", F.inline(each))
 
 
 def impute_chained(spark: SparkSession, folder: str, rounds: int = 3) -> DataFrame:
@@ -179,8 +183,6 @@ PREDICTION_COLUMNS = ["population", "model", "outcome", "patient_id", "fold", "s
 
 def stored_model_rows(study: Study, path: str, features: list[str] = FEATURES, sets: dict | None = None) -> DataFrame:
     """Write the model rows of both populations (and feature sets) to a training-set store and read them back."""
-    from riskcohort.sources import stores
-
     sets = sets or {"eight": features}
     parts = []
     for population in ("diabetes", "prediabetes"):
@@ -197,23 +199,24 @@ def stored_model_rows(study: Study, path: str, features: list[str] = FEATURES, s
     )
 
 
-def all_predictor_rows(study: Study, population: str) -> tuple[DataFrame, list[str]]:
-    """Model rows that hold every predictor of one population at baseline, and the predictors' names."""
+def all_predictors(study: Study, population: str) -> DataFrame:
+    """(patient_id, x): every predictor of one population at baseline."""
     names = [r["feature"] for r in catalog(study, population).where("feature_set = 'all'").orderBy("position").collect()]
-    labels = study.population_labels(population).select("population", "outcome", "patient_id", "y")
-    x = F.array(*[F.col("features")[n] for n in names]).alias("x")
-    rows = labels.join(baseline_features(study, population), "patient_id", "left").select("population", F.lit("all").alias("feature_set"), "outcome", "patient_id", "y", x)
-    return cut_lineage(VAL.assign_folds(rows, ["outcome"], 5, SEED)), names
+    return baseline_features(study, population).select("patient_id", F.array(*(F.col("features")[n] for n in names)).alias("x"))
 
 
-def _both_models(rows: DataFrame, tasks: list[str], d: int = len(FEATURES)) -> DataFrame:
-    lr = nested_logistic(rows, tasks, d, SEED).predictions.select(
-        *tasks, "patient_id", "fold", "y", "score", F.lit(None).cast("double").alias("score_calibrated"), F.lit("logreg").alias("model")
-    )
-    tr = nested_trees(rows, tasks, d, SEED).predictions.select(
-        *tasks, "patient_id", "fold", "y", "score", "score_calibrated", F.lit("trees").alias("model")
-    )
-    return lr.unionByName(tr)
+def all_predictor_rows(study: Study, population: str) -> DataFrame:
+    """Model rows that hold every predictor of one population at baseline."""
+    labels = study.population_labels(population).select("population", F.lit("all").alias("feature_set"), "outcome", "patient_id", "y")
+    rows = labels.join(all_predictors(study, population), "patient_id", "left")
+    return cut_lineage(VAL.assign_folds(rows, ["outcome"], 5, SEED))
+
+
+def _both_models(rows: DataFrame, tasks: list[str], candidates: int = CANDIDATES) -> DataFrame:
+    """Held-out scores of the tuned logistic model and of tuned trees."""
+    runs = {"logreg": sample_logistic(candidates, SEED), "trees": sample_trees(candidates, SEED)}
+    parts = [single_label(nested_models(rows, tasks, model, SEED).predictions).withColumn("model", F.lit(name)) for name, model in runs.items()]
+    return parts[0].unionByName(parts[1])
 
 
 def nested_cv_predictions(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
@@ -223,9 +226,6 @@ def nested_cv_predictions(spark: SparkSession, folder: str, path: str | None = N
     model in one batch and writes predictions partitioned by population,
     outcome and model; rewriting a run replaces only its partitions.
     """
-    from riskcohort.operators.sizing import fresh_folder
-    from riskcohort.sources import stores
-
     s = Study(spark, folder)
     root = path or fresh_folder(spark, "nested-cv")
     rows = stored_model_rows(s, f"{root}/training_sets").where(F.col("feature_set") == "eight").drop("feature_set")
@@ -242,24 +242,21 @@ def nested_cv_predictions(spark: SparkSession, folder: str, path: str | None = N
 EXPERIMENT_SETS = {"eight": FEATURES, "demographic": ["age", "sex", *V.VITALS]}
 
 
-def experiment_grid(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+def experiment_grid(spark: SparkSession, folder: str, path: str | None = None, candidates: int = 5) -> DataFrame:
     """Every configuration into one stored predictions table.
 
     Population x model (logreg, trees) x feature set x outcome, plus the
     sequence run and the multi-label run of the diabetes cohort. All predictors
-    differ by population, so each population's are a batch of their own.
+    differ by population, so each population's are a batch of their own. Each search tries `candidates` settings.
     """
-    from riskcohort.operators.sizing import fresh_folder
-    from riskcohort.sources import stores
-
     s = Study(spark, folder)
     root = path or fresh_folder(spark, "experiment")
     rows = stored_model_rows(s, f"{root}/training_sets", sets=EXPERIMENT_SETS)
     tasks = ["population", "feature_set", "outcome"]
-    grid = _both_models(rows, tasks)
+    grid = _both_models(rows, tasks, candidates)
     for population in POPULATIONS:
-        wide, names = all_predictor_rows(s, population)
-        grid = grid.unionByName(_both_models(wide, tasks, len(names)))
+        wide = all_predictor_rows(s, population)
+        grid = grid.unionByName(_both_models(wide, tasks, candidates))
     grid = grid.select(
         "population", "model", "feature_set", F.col("outcome").alias("task"), "patient_id", "fold", "y", "score"
     )

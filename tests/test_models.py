@@ -1,5 +1,5 @@
-"""Batched fitters on small rows built here with a planted signal, and exact
-tree Shapley values checked against brute-force enumeration."""
+"""Model fitting on small rows made up here with a planted signal, checked against optimality conditions, brute
+force and exact sums."""
 
 from __future__ import annotations
 
@@ -11,13 +11,27 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from riskcohort.operators.boosting import NO_SPLIT, bins_expr, boosted_scores, fit_boosted_trees
-from riskcohort.operators.logistic import fit_l1_logistic, logistic_scores
-from riskcohort.operators.modeling import nested_logistic
-from riskcohort.operators.treeshap import expected_tree_value, explain_batches, tree_shap
-
-
-def _planted(spark, n=400, seed=0):
+from riskcohort.operators.boosting import L2, NO_SPLIT, Trees, boost, feature_edges, to_bins, tree_margins
+from riskcohort.operators.logistic import fit_scaler, lasso_path
+from riskcohort.operators.modeling import (
+    BoostedTrees,
+    apply_models,
+    auroc,
+    bins_of,
+    coefficients,
+    fit_models,
+    fitted_trees,
+    nested_models,
+    sample_logistic,
+    sample_trees,
+    search_table,
+    single_label,
+)
+from riskcohort.operators.sizing import rows_for_fitting
+from riskcohort.operators.treeshap import expected_margin, tree_shap
+
+
+def _planted(spark, n=400, seed=0, flip_fold=None):
     """Made-up rows: y depends on features 0 and 1; feature 2 is noise; feature 3 is always missing."""
     rng = np.random.default_rng(seed)
     x = rng.normal(size=(n, 3))
@@ -25,53 +39,139 @@ def _planted(spark, n=400, seed=0):
     rows = []
     for i in range(n):
         v = [float(x[i, 0]), float(x[i, 1]) if i % 7 else None, float(x[i, 2]), None]
-        rows.append(("t", i + 1, int(y[i]), i % 3, v))
+        # Turned labels and other features in one fold, to see what they influence.
+        turned = i % 3 == flip_fold
+        rows.append(("t", i + 1, int(1 - y[i] if turned else y[i]), i % 3, [5.0] * 4 if turned else v))
     return spark.createDataFrame(rows, "task string, patient_id long, y int, fold int, x array<double>")
 
 
-def _auc(s, y):
-    r = pd.Series(s).rank()
-    y = np.asarray(y)
-    P = y.sum()
-    return (r[y == 1].sum() - P * (P + 1) / 2) / (P * (len(y) - P))
-
-
-def test_l1_logistic_recovers_signal_and_zeroes_noise(spark):
-    df = _planted(spark).where(F.col("x")[1].isNotNull())
-    rows = df.select("task", "y", F.slice("x", 1, 3).alias("x"), F.lit(0.05).alias("c"))
-    fit = fit_l1_logistic(rows, ["task"], 3).collect()[0]
-    assert fit["coef"][0] > 0 and fit["coef"][1] < 0
-    assert fit["coef"][2] == 0.0
-    scored = logistic_scores(rows, fit_l1_logistic(rows, ["task"], 3), ["task"], 3).toPandas()
-    assert _auc(scored.score, scored.y) > 0.9
-
-
-def test_nested_logistic_scores_each_patient_once(spark):
-    run = nested_logistic(_planted(spark), ["task"], 4, seed=3, k_outer=3, k_inner=2, n_candidates=3)
-    preds = run.predictions.toPandas()
-    assert preds.patient_id.is_unique and len(preds) == 400
-    assert _auc(preds.score, preds.y) > 0.85
-    search = run.search.toPandas()
-    assert (search.groupby("fold").chosen.sum() == 1).all()
-
-
-def test_boosted_trees_shapley_values_add_up_to_margins(spark):
-    rows = _planted(spark).select("task", "patient_id", "y", "x")
-    model = fit_boosted_trees(rows, ["task"], 4, n_trees=8, depth=3, learning_rate=0.3)
-    scored = boosted_scores(rows, model, 4).toPandas().set_index("patient_id")
-    assert _auc(scored.score, scored.y) > 0.9
-    key = ("t",)
-    assert all(f[n] != 3 or t[n] >= NO_SPLIT for f, t in zip(model.feat[key], model.thr[key]) for n in range(len(f)))
-    trees = {key: (model.feat[key], model.thr[key], model.leaf[key], model.cover[key])}
-    table = F.broadcast(model.table(spark).select("task", "_edges"))
-    binned = rows.join(table, "task").select("task", "patient_id", bins_expr(4).alias("bins"))
-    shap = binned.mapInPandas(explain_batches(trees, ["task"], 4, 3), "task string, patient_id long, j int, shap double").toPandas()
-    expected = model.base[key] + sum(
-        expected_tree_value(f, t, lv, c, 3) for f, t, lv, c in zip(model.feat[key], model.thr[key], model.leaf[key], model.cover[key])
-    )
-    totals = shap.groupby("patient_id").shap.sum() + expected
-    assert np.allclose(totals.sort_index().values, scored.margin.sort_index().values, atol=1e-6)
-    assert (shap[shap.j == 3].shap == 0).all()
+def test_auroc_counts_ties_one_half():
+    rng = np.random.default_rng(3)
+    score, y = rng.integers(0, 5, 60).astype(float), rng.integers(0, 2, 60)
+    pairs = [(a > b) + 0.5 * (a == b) for a in score[y == 1] for b in score[y == 0]]
+    assert auroc(score, y) == pytest.approx(np.mean(pairs))
+    assert math.isnan(auroc(score, np.zeros(60)))
+
+
+def test_lasso_path_is_optimal_and_drops_noise():
+    """At the optimum, a coefficient's gradient equals the penalty, or stays below it where the coefficient is zero."""
+    rng = np.random.default_rng(0)
+    x = fit_scaler(raw := rng.normal(size=(300, 40))).apply(raw)
+    y = (x[:, 0] - 0.7 * x[:, 1] + 0.5 * rng.normal(size=300) > 0).astype(float)
+    cs = np.array([1.0, 0.02, 0.1])
+    for c, b in zip(cs, lasso_path(x, y, cs)):
+        slope = x.T @ (y - 1 / (1 + np.exp(-(b[0] + x @ b[1:]))))
+        used = b[1:] != 0
+        assert slope[used] == pytest.approx(np.sign(b[1:][used]) / c, rel=1e-2, abs=1e-2)
+        assert (np.abs(slope[~used]) <= 1 / c * 1.01).all()
+    strong = lasso_path(x, y, np.array([0.02]))[0]
+    assert strong[1] > 0 > strong[2] and (strong[3:] == 0).mean() > 0.9
+
+
+def test_scaler_fills_with_medians_and_zeroes_constants():
+    x = np.array([[1.0, 5.0, np.nan], [2.0, 5.0, np.nan], [10.0, np.nan, np.nan], [np.nan, 5.0, np.nan]])
+    z = fit_scaler(x).apply(x)
+    filled = np.array([1.0, 2.0, 10.0, 2.0])
+    assert z[:, 0] == pytest.approx((filled - filled.mean()) / filled.std())
+    assert (z[:, 1:] == 0).all()
+
+
+@pytest.mark.parametrize("model", [sample_logistic(4, 1), BoostedTrees(((20, 0.2, 3), (5, 0.01, 4), (30, 0.1, 3)))])
+def test_nested_models_score_each_patient_once_without_leaks(spark, model):
+    run = nested_models(_planted(spark), ["task"], model, seed=3, k_outer=3, k_inner=2)
+    predictions = single_label(run.predictions).toPandas()
+    assert predictions.patient_id.is_unique and len(predictions) == 400
+    assert predictions.score.between(0, 1).all() and auroc(predictions.score, predictions.y) > 0.85
+    names = {f"s{i}": "double" for i in range(len(model.settings()[0]))}
+    search = search_table(run.fits, ["task", "fold"], names).toPandas()
+    assert (search.groupby("fold").chosen.sum() == 1).all() and len(search) == 3 * len(model.settings())
+    best = search.sort_values(["mean_auroc", "candidate"], ascending=[False, True]).groupby("fold").first()
+    assert best.chosen.all()
+    # What happens in fold 1 changes nothing in the search that holds it out.
+    turned = nested_models(_planted(spark, flip_fold=1), ["task"], model, seed=3, k_outer=3, k_inner=2)
+    again = search_table(turned.fits, ["task", "fold"], names).toPandas()
+    pd.testing.assert_frame_equal(*(s[s.fold == 1].sort_values("candidate").reset_index(drop=True) for s in (search, again)))
+    assert not search[search.fold == 0].mean_auroc.equals(again[again.fold == 0].mean_auroc)
+
+
+def test_logistic_coefficients_are_named(spark):
+    run = nested_models(_planted(spark), ["task"], sample_logistic(2, 1), seed=3, k_outer=3)
+    found = coefficients(run.fits, ["task", "fold"], ["a", "b", "c", "d"]).toPandas().pivot(index="fold", columns="feature", values="coef")
+    assert (found.a > 0).all() and (found.b < 0).all() and (found.d == 0).all() and "intercept" in found
+
+
+def test_calibrated_scores_match_the_case_rate(spark):
+    run = nested_models(_planted(spark, 900), ["task"], BoostedTrees(((60, 0.3, 4),)), seed=3, k_outer=3)
+    got = single_label(run.predictions).toPandas()
+    assert got.score_calibrated.between(0, 1, inclusive="neither").all()
+    assert got.score_calibrated.mean() == pytest.approx(got.y.mean(), abs=0.05)
+    high = got[got.score_calibrated > 0.8]
+    assert high.y.mean() > 0.75
+
+
+def test_samples_keep_the_case_rate_of_equal_rows(spark):
+    """Many patients without readings share one x; some of them are cases. A small limit must not drop either kind."""
+    rows = [("t", i, [float(i % 10 == 0)], [60.0, None]) for i in range(20_000)]
+    train = spark.createDataFrame(rows, "task string, patient_id long, labels array<double>, x array<double>")
+    for limits in ({"max_rows": 4000}, {"max_values": 8000}):
+        kept = rows_for_fitting(train, ["task"], **limits).select(F.col("labels")[0].alias("y")).toPandas()
+        assert 3500 < len(kept) < 4500 and kept.y.mean() == pytest.approx(0.1, abs=0.02)
+    assert rows_for_fitting(train, ["task"]).count() == 20_000
+
+
+def test_first_split_has_the_largest_summed_gain():
+    """Trees with two labels against all splits tried one by one."""
+    rng = np.random.default_rng(7)
+    x = rng.integers(0, 6, (80, 5)).astype(float)
+    x[rng.random(x.shape) < 0.1] = np.nan
+    y = np.stack([np.nan_to_num(x[:, 1]) > 2, (np.nan_to_num(x[:, 1]) > 2) ^ (rng.random(80) < 0.2)], 1).astype(float)
+    edges = feature_edges(x)
+    table = to_bins(x, edges)
+    _, models = boost(table, np.array([len(e) + 2 for e in edges]), y, np.ones((1, 80), bool), np.array([1]), np.array([1.0]), 1, keep=True)
+    g, h = y.mean(0) - y, np.tile(y.mean(0) * (1 - y.mean(0)), (80, 1))
+
+    def gain(j, b):
+        left = table[:, j] <= b
+        return sum(((g[side].sum(0) ** 2) / (h[side].sum(0) + L2)).sum() for side in (left, ~left)) if 0 < left.sum() < 80 else 0
+
+    best = max(gain(j, b) for j in range(5) for b in range(8))
+    j, b = int(models[0].feat[0, 0]), int(models[0].thr[0, 0])
+    assert gain(j, b) == pytest.approx(best)
+    left = table[:, j] <= b
+    assert models[0].leaf[0, 0] == pytest.approx(-g[left].sum(0) / (h[left].sum(0) + L2))
+
+
+def test_trees_grow_alike_alone_and_together_in_any_row_order():
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(200, 30))
+    y = (x[:, :1] + rng.normal(size=(200, 1)) > 0).astype(float)
+    edges = feature_edges(x)
+    sizes, table = np.array([len(e) + 2 for e in edges]), to_bins(x, edges)
+    train = np.stack([np.arange(200) % 4 != k for k in range(3)])
+    counts, rates = np.array([5, 12, 8]), np.array([0.1, 0.3, 1.0])
+    together, models = boost(table, sizes, y, train, counts, rates, 4, keep=True)
+    order = rng.permutation(200)
+    for k in range(3):
+        alone, _ = boost(table[order], sizes, y[order], train[[k]][:, order], counts[[k]], rates[[k]], 4)
+        assert (alone[0] == together[k][order]).all()
+        assert tree_margins(table, models[k]) == pytest.approx(together[k]) and len(models[k].feat) == counts[k]
+
+
+def test_shapley_values_add_up_to_margins(spark):
+    rows = _planted(spark).withColumn("labels", F.array(F.col("y").cast("double"))).select("task", "patient_id", "labels", "x")
+    fits = fit_models(rows, ["task"], BoostedTrees(((25, 0.3, 4),)), 3)
+
+    def explain(model, x):
+        import pyarrow as pa
+
+        trees, bins = fitted_trees(model), bins_of(model, x)
+        yield pa.array(tree_shap(bins, trees).tolist(), pa.list_(pa.float64()))
+        yield pa.array(tree_margins(bins, trees)[:, 0] - expected_margin(trees))
+
+    got = apply_models(rows, fits, ["task"], explain, "shap array<double>, above double").toPandas()
+    shap = np.stack(got["shap"])
+    assert len(got) == 400 and shap.sum(1) == pytest.approx(got.above.to_numpy(), abs=1e-9)
+    assert (shap[:, 3] == 0).all() and np.abs(shap[:, 0]).mean() > np.abs(shap[:, 2]).mean()
 
 
 def test_tree_shap_matches_brute_force_enumeration():
@@ -108,34 +208,27 @@ def test_tree_shap_matches_brute_force_enumeration():
                     cover[n] = 0.0
         for i in range(n_inner - 1, -1, -1):
             cover[i] = cover[2 * i + 1] + cover[2 * i + 2]
-        bins = rng.integers(0, 5, size=d)
-        phi = np.zeros(d)
-        tree_shap(bins, feat, thr, leaf, cover, depth, phi)
-        brute = np.zeros(d)
-        for j in range(d):
-            others = [k for k in range(d) if k != j]
-            for r in range(d):
-                for S in itertools.combinations(others, r):
-                    w = math.factorial(r) * math.factorial(d - r - 1) / math.factorial(d)
-                    tree = (feat, thr, leaf, cover)
-                    brute[j] += w * (cond_exp(bins, set(S) | {j}, *tree) - cond_exp(bins, set(S), *tree))
-        assert phi == pytest.approx(brute)
-
-
-def test_boosted_trees_do_not_depend_on_partitioning(spark):
-    rows = _planted(spark).select("task", "patient_id", "y", "x")
-    a = fit_boosted_trees(rows, ["task"], 4, n_trees=4, depth=3, learning_rate=0.3)
-    b = fit_boosted_trees(rows.repartition(7, "patient_id"), ["task"], 4, n_trees=4, depth=3, learning_rate=0.3)
-    key = ("t",)
-    assert a.feat[key] == b.feat[key] and a.thr[key] == b.thr[key] and a.leaf[key] == b.leaf[key]
+        rows = rng.integers(0, 5, size=(6, d))
+        model = Trees(np.zeros(1), np.array([feat]), np.array([thr], np.uint8), np.array(leaf)[None, :, None], np.array([cover]))
+        phi = tree_shap(rows, model)
+        for bins, found in zip(rows, phi):
+            brute = np.zeros(d)
+            for j in range(d):
+                others = [k for k in range(d) if k != j]
+                for r in range(d):
+                    for S in itertools.combinations(others, r):
+                        w = math.factorial(r) * math.factorial(d - r - 1) / math.factorial(d)
+                        tree = (feat, thr, leaf, cover)
+                        brute[j] += w * (cond_exp(bins, set(S) | {j}, *tree) - cond_exp(bins, set(S), *tree))
+            assert found == pytest.approx(brute)
 
 
 def test_experiment_grid_holds_every_predictor_set(spark, data_root, monkeypatch):
     """With stand-ins for the fitted models, all configurations reach the stored table, each with rows of its own width."""
     from riskcohort.plans import model_jobs as jobs
 
-    def constant(rows, tasks, d=len(jobs.FEATURES)):
-        assert rows.where(F.size("x") != d).count() == 0
+    def constant(rows, tasks, candidates):
+        assert rows.groupBy("feature_set").agg(F.count_distinct(F.size("x")).alias("widths")).where("widths > 1").count() == 0
         scored = rows.select(*tasks, "patient_id", "fold", "y", F.lit(0.5).alias("score"))
         return scored.withColumn("model", F.explode(F.array(F.lit("logreg"), F.lit("trees"))))
 

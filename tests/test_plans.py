@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 
 from riskcohort.plans import cohort_jobs
+from riskcohort.plans.study import Study
 
 
 def _plan(df) -> str:
@@ -13,7 +14,7 @@ def _plan(df) -> str:
 
 
 def test_lab_scan_prunes_columns_and_pushes_filters(spark, data_root):
-    plan = _plan(cohort_jobs.clean_labs(spark, os.path.join(data_root, "sf0.001")))
+    plan = _plan(Study(spark, os.path.join(data_root, "sf0.001")).labs)
     pushed = plan.split("PushedFilters:")[1].split("ReadSchema:")[0]
     assert "IsNotNull(result_value)" in pushed and "Not(EqualTo(result_value,0" in pushed
     read = plan.split("ReadSchema:")[1].split("\n")[0]
