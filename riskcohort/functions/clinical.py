@@ -39,6 +39,12 @@ def sample_date(date_text) -> Column:
     return F.try_to_date(F.substring(_col(date_text), 1, 8), "yyyyMMdd")
 
 
+def period_day(date_text) -> Column:
+    """YYYYMMDD integer of a raw date text, only where its first eight characters are a valid date."""
+    head = F.substring(_col(date_text), 1, 8)
+    return F.when(head.rlike("^[0-9]{8}$") & sample_date(head).isNotNull(), head.try_cast("int"))
+
+
 def icd9_is_numeric(code) -> Column:
     """Diagnosis codes that start with a digit; drops V and E codes, blanks and nulls."""
     return F.coalesce(_col(code).rlike("^[0-9]"), F.lit(False))

@@ -2,7 +2,8 @@
 
 Each function maps one raw extract to its cleaned form with built-in
 expressions only, so Catalyst prunes columns and pushes the null checks into
-the Parquet scan.
+the Parquet scan. `period` makes the key in the column `year` from a date text:
+the year, or the whole date for panels by day.
 """
 
 from __future__ import annotations
@@ -44,17 +45,17 @@ def clean_patients(demographics: DataFrame) -> DataFrame:
     )
 
 
-def bmi_rows(bmi_readings: DataFrame) -> DataFrame:
+def bmi_rows(bmi_readings: DataFrame, period=C.period_year) -> DataFrame:
     """(patient_id, year, bmi) for readings with a usable year; null values kept."""
     return bmi_readings.select(
-        "patient_id", C.period_year("measured_on").alias("year"), "bmi"
+        "patient_id", period("measured_on").alias("year"), "bmi"
     ).where(F.col("year").isNotNull())
 
 
-def bp_rows(bp_readings: DataFrame) -> DataFrame:
+def bp_rows(bp_readings: DataFrame, period=C.period_year) -> DataFrame:
     """(patient_id, year, systolic_bp, diastolic_bp) for readings with a usable year."""
     return bp_readings.select(
-        "patient_id", C.period_year("measured_on").alias("year"), "systolic_bp", "diastolic_bp"
+        "patient_id", period("measured_on").alias("year"), "systolic_bp", "diastolic_bp"
     ).where(F.col("year").isNotNull())
 
 
@@ -70,11 +71,11 @@ def clean_vitals(bmi_readings: DataFrame, bp_readings: DataFrame, patients: Data
     )
 
 
-def clean_diagnoses(diagnosis_events: DataFrame) -> DataFrame:
+def clean_diagnoses(diagnosis_events: DataFrame, period=C.period_year) -> DataFrame:
     """Diagnosis rows with cleaned code, numeric prefix and chapter; repeats kept."""
     kept = diagnosis_events.where(C.icd9_is_numeric("icd9_code")).select(
         "patient_id",
-        C.period_year("recorded_on").alias("year"),
+        period("recorded_on").alias("year"),
         C.icd9_clean("icd9_code").alias("icd9"),
     ).where(F.col("year").isNotNull())
     return kept.select(
@@ -85,18 +86,18 @@ def clean_diagnoses(diagnosis_events: DataFrame) -> DataFrame:
     ).withColumn("icd9_bucket", C.icd9_chapter("icd9_prefix"))
 
 
-def medication_words(medication_orders: DataFrame) -> DataFrame:
+def medication_words(medication_orders: DataFrame, period=C.period_year) -> DataFrame:
     """Every dispensing with a usable year and drug word, before removing repeats."""
     return medication_orders.select(
         "patient_id",
-        C.period_year("dispensed_on").alias("year"),
+        period("dispensed_on").alias("year"),
         C.drug_word("drug_text").alias("med"),
     ).where(F.col("year").isNotNull() & F.col("med").isNotNull())
 
 
-def clean_medications(medication_orders: DataFrame) -> DataFrame:
+def clean_medications(medication_orders: DataFrame, period=C.period_year) -> DataFrame:
     """Distinct (patient_id, year, med) dispensing events."""
-    return medication_words(medication_orders).dropDuplicates(["patient_id", "year", "med"])
+    return medication_words(medication_orders, period).dropDuplicates(["patient_id", "year", "med"])
 
 
 def medication_classes(medications: DataFrame, drug_names: DataFrame, drug_class_map: DataFrame) -> DataFrame:
@@ -108,14 +109,14 @@ def medication_classes(medications: DataFrame, drug_names: DataFrame, drug_class
     )
 
 
-def clean_labs(lab_results: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def clean_labs(lab_results: DataFrame, keep: tuple[str, ...] = (), period=C.period_year) -> DataFrame:
     """Lab readings with normalised test names; value 0 means not measured and is dropped.
 
     `keep` names raw columns (such as loaded_at) carried through unchanged.
     """
     return lab_results.select(
         "patient_id",
-        C.period_year("sampled_on").alias("year"),
+        period("sampled_on").alias("year"),
         C.period_date("sampled_on").alias("event_date"),
         C.lab_test_name("test_name").alias("test"),
         F.col("result_value").alias("test_outcome"),

@@ -99,7 +99,11 @@ def complication_free_cohort(spark: SparkSession, folder: str) -> DataFrame:
 
 def smoking_flag(spark: SparkSession, folder: str) -> DataFrame:
     """Per cohort member, 1 when a smoking code was recorded by baseline."""
-    s = Study(spark, folder)
+    return smoking_members(Study(spark, folder))
+
+
+def smoking_members(s: Study) -> DataFrame:
+    """(population, patient_id, smoking) of every cohort member."""
     members = s.diabetes.select(F.lit("diabetes").alias("population"), "patient_id").unionByName(
         s.prediabetes.select(F.lit("prediabetes").alias("population"), "patient_id")
     )
@@ -116,13 +120,32 @@ def smoking_flag(spark: SparkSession, folder: str) -> DataFrame:
 
 def time_since_onset(spark: SparkSession, folder: str) -> DataFrame:
     """Years from cohort onset to baseline per member."""
-    s = Study(spark, folder)
+    return onset_ages(Study(spark, folder))
+
+
+def onset_ages(s: Study) -> DataFrame:
+    """(population, patient_id, years) of every cohort member."""
     b = s.config.baseline
     return s.diabetes.select(F.lit("diabetes").alias("population"), "patient_id", "onset_year").unionByName(
         s.prediabetes.select(F.lit("prediabetes").alias("population"), "patient_id", "onset_year")
     ).select("population", "patient_id", (F.lit(b) - F.col("onset_year")).cast("int").alias("years"))
 
 
+def label_revisions(spark: SparkSession, folder: str, as_of: str = "2014-01-01 00:00:00") -> DataFrame:
+    """Patients whose training label differs from the one that the rows loaded by an earlier time gave.
+
+    Cohorts, follow-up and labels are derived twice. A patient is a case, a control, or absent from the population's
+    at-risk members; late diagnoses and lab results can move patients between all three.
+    """
+
+    def states(loaded_by: str | None, name: str) -> DataFrame:
+        labels = Study(spark, folder, loaded_by=loaded_by).labels
+        return labels.select("population", "outcome", "patient_id", F.when(F.col("y") == 1, "case").otherwise("control").alias(name))
+
+    both = states(as_of, "state_then").join(states(None, "state_now"), ["population", "outcome", "patient_id"], "full")
+    return both.fillna("absent", ["state_then", "state_now"]).where("state_then != state_now")
+
+
 def complication_labels(study: Study) -> DataFrame:
     """One row per complication-free member: a 0/1 column per outcome, and `any`."""
     outcomes = list(study.config.outcomes)

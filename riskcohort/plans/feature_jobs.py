@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskcohort.functions import clinical as C
 from riskcohort.functions import vocab as V
+from riskcohort.operators import cleaning
 from riskcohort.operators import features as FT
+from riskcohort.operators.dated import latest_values, number_dates
 from riskcohort.operators.stats import exact_quantiles
 from riskcohort.plans.study import Study
 
@@ -157,3 +162,39 @@ def snapshot_at_onset(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("onset_year") - F.col("birthyear")).cast("int").alias("age"),
         *V.VITALS,
     )
+
+
+def lab_feature_panel_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """The diabetes cohort's features at every date with any record, and at the end of the baseline year.
+
+    Lab values, body mass and pressures are the mean of the latest date that has any; diagnosis and drug flags hold on
+    their own date only.
+    """
+    s = Study(spark, folder)
+    t, members = s.tables, s.diabetes.select("patient_id")
+
+    def of_members(rows: DataFrame) -> DataFrame:
+        return rows.withColumnRenamed("year", "date").join(members, "patient_id", "left_semi")
+
+    labs = of_members(cleaning.clean_labs(t.lab_results, period=C.period_day))
+    bmi, bp = (of_members(rows(table, C.period_day)) for rows, table in ((cleaning.bmi_rows, t.bmi_readings), (cleaning.bp_rows, t.bp_readings)))
+    codes = of_members(cleaning.clean_diagnoses(t.diagnosis_events, C.period_day))
+    drugs = of_members(cleaning.medication_classes(cleaning.clean_medications(t.medication_orders, C.period_day), t.drug_names, t.drug_class_map))
+
+    seen = number_dates([labs, bmi, bp, codes, drugs])
+    b = s.config.baseline
+    in_baseline_year = seen.where(F.floor(F.col("date") / 10_000) == b).select("patient_id")
+    added = members.join(in_baseline_year, "patient_id", "left_anti").select("patient_id", F.lit(b * 10_000 + 1231).alias("date"))
+    dates = s.keep(number_dates([seen, added]))
+
+    readings = [labs.select("patient_id", "date", F.concat(F.lit("lab_"), "test").alias("feature"), F.col("test_outcome").alias("value"))]
+    readings += [rows.select("patient_id", "date", F.lit(v).alias("feature"), F.col(v).alias("value")) for rows, v in ((bmi, "bmi"), (bp, "systolic_bp"), (bp, "diastolic_bp"))]
+    values = reduce(DataFrame.unionByName, readings).where("value is not null").groupBy("patient_id", "date", "feature").agg(F.avg("value").alias("value"))
+
+    prefix, chapter = F.concat(F.lit("dx_"), "icd9_prefix"), F.concat(F.lit("dx_chapter_"), "icd9_bucket")
+    flags = codes.select("patient_id", "date", F.explode(F.array_compact(F.array(prefix, chapter))).alias("feature"))
+    flags = flags.unionByName(drugs.select("patient_id", "date", F.concat(F.lit("med_"), "class_id").alias("feature"))).distinct()
+    age = (F.floor(F.col("date") / 10_000) - F.col("birthyear")).cast("double")
+    person = F.array(F.struct(F.lit("age").alias("feature"), age.alias("value")), F.struct(F.lit("sex").alias("feature"), F.col("sex").cast("double").alias("value")))
+    people = dates.join(s.patients, "patient_id").select("patient_id", "date", F.inline(person)).where("value is not null")
+    return latest_values(dates, values).unionByName(flags.withColumn("value", F.lit(1.0))).unionByName(people)

@@ -54,12 +54,12 @@ class Study:
     """Lazy DataFrames of one study over one folder of extracts."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, config: StudyConfig | None = None, materialize: bool = True
+        self, spark: SparkSession, folder: str, config: StudyConfig | None = None, materialize: bool = True, loaded_by: str | None = None
     ):
         self.spark = spark
         self.folder = folder
         self.config = config or StudyConfig()
-        self.tables = Tables(spark, folder)
+        self.tables = Tables(spark, folder, loaded_by)
         self.materialize = materialize
 
     def keep(self, df: DataFrame) -> DataFrame:

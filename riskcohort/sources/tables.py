@@ -8,6 +8,7 @@ the CSV reader covers headerless Latin-1 extracts addressed by position.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RAW_SCHEMAS: dict[str, T.StructType] = {
@@ -95,16 +96,20 @@ def read_csv_extract(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the raw tables of one folder."""
+    """Lazy access to the raw tables of one folder, or to their state at an earlier load time (UTC)."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, loaded_by: str | None = None):
         self.spark = spark
         self.folder = folder
+        self.loaded_by = loaded_by
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in RAW_SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.folder, name)
+            table = read_table(self.spark, self.folder, name)
+            if self.loaded_by and "loaded_at" in table.columns:
+                table = table.where(F.col("loaded_at") <= F.lit(f"{self.loaded_by} UTC").cast("timestamp"))
+            self._cache[name] = table
         return self._cache[name]
