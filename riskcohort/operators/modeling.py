@@ -30,6 +30,9 @@ TREE_COUNTS, TREE_RATES, TREE_DEPTHS = range(50, 500), np.logspace(-3, 0, 50), r
 SCORED_ROWS, TOGETHER = 200_000, 2_000_000
 
 Arrays = dict[str, np.ndarray]
+# What models can add to rows: a number, or one for each label or feature.
+NUMBER, NUMBERS = pa.float64(), pa.list_(pa.float64())
+SPARK_TYPES = {NUMBER: T.DoubleType(), NUMBERS: T.ArrayType(T.DoubleType())}
 
 
 class Logistic(NamedTuple):
@@ -199,20 +202,20 @@ def fit_models(train: DataFrame, keys: list[str], model: Logistic | BoostedTrees
 T_FOUND = pa.list_(pa.struct([("candidate", pa.int32()), ("settings", pa.list_(pa.float64())), ("mean_auroc", pa.float64()), ("chosen", pa.int32())]))
 
 
-def apply_models(rows: DataFrame, fits: DataFrame, keys: list[str], use: Callable[[Arrays, np.ndarray], Iterable[pa.Array]], outputs: str) -> DataFrame:
+def apply_models(rows: DataFrame, fits: DataFrame, keys: list[str], use: Callable[[Arrays, np.ndarray], Iterable[pa.Array]], outputs: dict[str, pa.DataType]) -> DataFrame:
     """The rows without x, plus the columns that `use` makes of each row's model and features; null where no model was fitted.
 
     Rows of a group are dealt to parts of bounded size, each of which gets a copy of the model.
     """
     parts = rows.count() // SCORED_ROWS + 1
-    kept, added = [c for c in rows.columns if c != "x"], T.StructType.fromDDL(outputs)
-    schema = T.StructType([*(rows.schema[c] for c in kept), *added])
+    kept = [c for c in rows.columns if c != "x"]
+    schema = T.StructType([*(rows.schema[c] for c in kept), *(T.StructField(name, SPARK_TYPES[kind]) for name, kind in outputs.items())])
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         if right.num_rows and left.num_rows:
             made = list(use(unpack(right["model"][0].as_py()), _features(left)))
         else:
-            made = [pa.nulls(left.num_rows)] * len(added)
+            made = [pa.nulls(left.num_rows, kind) for kind in outputs.values()]
         return pa.table([*(left[c] for c in kept), *made], names=schema.names)
 
     dealt = rows.withColumn("_part", F.pmod(F.xxhash64("patient_id"), F.lit(parts)))
@@ -223,11 +226,11 @@ def apply_models(rows: DataFrame, fits: DataFrame, keys: list[str], use: Callabl
 def risk_columns(model: Arrays, x: np.ndarray) -> Iterable[pa.Array]:
     """Scores of all labels as an array column, and the calibrated score."""
     score, calibrated = risks(model, x)
-    yield pa.array(score.tolist(), pa.list_(pa.float64()))
-    yield pa.nulls(len(x), pa.float64()) if calibrated is None else pa.array(calibrated)
+    yield pa.array(score.tolist(), NUMBERS)
+    yield pa.nulls(len(x), NUMBER) if calibrated is None else pa.array(calibrated)
 
 
-SCORES = "scores array<double>, score_calibrated double"
+SCORES = {"scores": NUMBERS, "score_calibrated": NUMBER}
 
 
 def search_table(fits: DataFrame, keys: list[str], settings: dict[str, str]) -> DataFrame:

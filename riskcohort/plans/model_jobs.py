@@ -18,6 +18,7 @@ from riskcohort.functions import vocab as V
 from riskcohort.operators import validation as VAL
 from riskcohort.operators.metrics import score_deciles
 from riskcohort.operators.modeling import (
+    NUMBERS,
     Arrays,
     BoostedTrees,
     apply_models,
@@ -146,7 +147,7 @@ def sequence_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def attributions(model: Arrays, x) -> Iterable[pa.Array]:
     """Shapley values of each row's features."""
-    yield pa.array(tree_shap(bins_of(model, x), fitted_trees(model)).tolist(), pa.list_(pa.float64()))
+    yield pa.array(tree_shap(bins_of(model, x), fitted_trees(model)).tolist(), NUMBERS)
 
 
 def shap_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,7 +155,7 @@ def shap_values(spark: SparkSession, folder: str) -> DataFrame:
     rows = model_rows(Study(spark, folder), seed=SHAP_SEED).withColumn("labels", F.array(F.col("y").cast("double")))
     fits = fit_models(rows, ["outcome"], sample_trees(CANDIDATES, SHAP_SEED), SHAP_SEED)
     named = rows.select("outcome", "patient_id", "x", F.col("x").alias("value"))
-    found = apply_models(named, fits, ["outcome"], attributions, "shap array<double>")
+    found = apply_models(named, fits, ["outcome"], attributions, {"shap": NUMBERS})
     each = F.arrays_zip(F.array(*map(F.lit, FEATURES)).alias("feature"), "value", "shap")
     return found.select("outcome", "patient_id", F.inline(each))
 

@@ -8,12 +8,15 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from riskcohort.operators.boosting import L2, NO_SPLIT, Trees, boost, feature_edges, to_bins, tree_margins
 from riskcohort.operators.logistic import fit_scaler, lasso_path
 from riskcohort.operators.modeling import (
+    NUMBER,
+    NUMBERS,
     BoostedTrees,
     apply_models,
     auroc,
@@ -162,13 +165,11 @@ def test_shapley_values_add_up_to_margins(spark):
     fits = fit_models(rows, ["task"], BoostedTrees(((25, 0.3, 4),)), 3)
 
     def explain(model, x):
-        import pyarrow as pa
-
         trees, bins = fitted_trees(model), bins_of(model, x)
-        yield pa.array(tree_shap(bins, trees).tolist(), pa.list_(pa.float64()))
+        yield pa.array(tree_shap(bins, trees).tolist(), NUMBERS)
         yield pa.array(tree_margins(bins, trees)[:, 0] - expected_margin(trees))
 
-    got = apply_models(rows, fits, ["task"], explain, "shap array<double>, above double").toPandas()
+    got = apply_models(rows, fits, ["task"], explain, {"shap": NUMBERS, "above": NUMBER}).toPandas()
     shap = np.stack(got["shap"])
     assert len(got) == 400 and shap.sum(1) == pytest.approx(got.above.to_numpy(), abs=1e-9)
     assert (shap[:, 3] == 0).all() and np.abs(shap[:, 0]).mean() > np.abs(shap[:, 2]).mean()
