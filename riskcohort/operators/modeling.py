@@ -134,6 +134,10 @@ def _fit_trees(model: BoostedTrees, x: np.ndarray, y: np.ndarray, fold: np.ndarr
     return means, best, {**stacked, "lines": np.array(lines).reshape(-1, 2), "edges": np.concatenate(edges), "edge_counts": sizes - 2}
 
 
+def _sigmoid(margin: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(margin, -500, 500)))
+
+
 def pack(arrays: Arrays) -> bytes:
     file = io.BytesIO()
     np.savez(file, **arrays)
@@ -160,12 +164,12 @@ def risks(model: Arrays, x: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
     if "coef" in model:
         labels, b = int(model["labels"]), model["coef"]
         z = _stacked(Scaler(model["fill"], model["mean"], model["std"]).apply(x), labels)
-        return 1 / (1 + np.exp(-(b[0] + z @ b[1:]).reshape(-1, labels))), None
+        return _sigmoid(b[0] + z @ b[1:]).reshape(-1, labels), None
     bins = bins_of(model, x)
-    score = 1 / (1 + np.exp(-tree_margins(bins, fitted_trees(model))))
+    score = _sigmoid(tree_margins(bins, fitted_trees(model)))
     if not len(model["lines"]):
         return score, None
-    each = [1 / (1 + np.exp(-(line[0] + line[1] * tree_margins(bins, fitted_trees(model, k))[:, 0]))) for k, line in enumerate(model["lines"], 1)]
+    each = [_sigmoid(line[0] + line[1] * tree_margins(bins, fitted_trees(model, k))[:, 0]) for k, line in enumerate(model["lines"], 1)]
     return score, np.mean(each, axis=0)
 
 

@@ -27,8 +27,8 @@ HISTORY_FEATURES = [
     "age", "sex", "smoking", "years_since_onset", *V.VITALS, *HISTORY_TESTS,
     *(f"{m}_{name}" for m in (*V.VITALS, *HISTORY_TESTS) for name in STATISTICS),
 ]
-# Settings tried per search when labels are compared; every variant gets the same.
-LABEL_CANDIDATES = 6
+# Settings tried per search when predictor sets or labels are compared; every side gets the same.
+SET_CANDIDATES, LABEL_CANDIDATES = 8, 6
 
 
 def auroc_summary(predictions: DataFrame, keys: list[str], score: str = "score") -> DataFrame:
@@ -55,7 +55,7 @@ def predictor_rows(study: Study, folder: str) -> DataFrame:
     return cut_lineage(reduce(DataFrame.unionByName, (p.select(*columns) for p in parts)))
 
 
-def predictor_set_comparison(spark: SparkSession, folder: str, path: str | None = None, candidates: int = CANDIDATES) -> DataFrame:
+def predictor_set_comparison(spark: SparkSession, folder: str, path: str | None = None, candidates: int = SET_CANDIDATES) -> DataFrame:
     """Does the full predictor set, or patient history, predict complications better than eight predictors?
 
     Both models are tuned on each set, with the same folds everywhere. Trees are judged by their calibrated scores.
