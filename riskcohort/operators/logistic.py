@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-STEPS, SWEEPS, TOLERANCE = 25, 100, 1e-5
+STEPS, SWEEPS, TOLERANCE = 25, 15, 1e-5
 
 
 class Scaler(NamedTuple):
