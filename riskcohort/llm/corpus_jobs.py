@@ -28,6 +28,8 @@ from riskcohort.operators.sizing import fresh_folder
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 2
 # A document is selected if its chance of the best grade is at least this.
 SELECT_FROM = 0.5
+# Share of each language's own documents that the limit for foreign texts may reject.
+REJECT_SHARE = 0.005
 # One embedding in this many is a search query.
 QUERY_STEP, NEIGHBOURS, EMBEDDING_SCALE = 20, 20, 64
 
@@ -91,7 +93,10 @@ def grade_expression() -> Column:
 
 
 def graded_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents with their expected grade and chance of the best grade, from a model fitted on the rated ones."""
+    """Documents with their expected grade and chance of the best grade, from a model fitted on the rated ones.
+
+    Without any rating there is nothing to learn from: no document has a grade, and all have a chance of 1.
+    """
     grader = fit_grader(documents, labels.select("doc_id", grade_expression().alias("grade")))
     if grader is None:
         return documents.withColumns({"expected_grade": F.lit(None).cast("double"), "top_probability": F.lit(1.0)})
@@ -151,8 +156,8 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, by models that never see the held-out quarter."""
     documents = table(spark, folder, "documents")
-    models = fit_languages(documents.where(~held_out(F.col("doc_id"))))
-    return identify_language(documents, models).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+    models = fit_languages(documents.where(~held_out(F.col("doc_id"))), reject_share=REJECT_SHARE)
+    return identify_language(documents, models).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "rejected")
 
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -127,7 +127,7 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
     """Fit one model per value of lang on about `per_language` of its documents (doc_id, text, lang), chosen by hash.
 
     Rows without text or lang are left out; None if no row is left. With `reject_share`, texts whose cross-entropy
-    lies above that share of the language's own documents are later called undetermined.
+    is one that only this share of the language's own documents exceeds are later marked as rejected.
     """
     rows = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
@@ -153,7 +153,7 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
 def _identify(batches: Iterable[pa.RecordBatch], models: LanguageModels | None) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         n = batch.num_rows
-        lang, score, entropy = np.full(n, UNDETERMINED, object), np.zeros(n), np.full(n, np.nan)
+        lang, score, entropy, rejected = np.full(n, UNDETERMINED, object), np.zeros(n), np.full(n, np.nan), np.zeros(n, bool)
         if models:
             words = split_words(texts_of(batch))
             grams, word = _word_grams(words.distinct)
@@ -167,19 +167,20 @@ def _identify(batches: Iterable[pa.RecordBatch], models: LanguageModels | None)
             odds = np.exp((mean - mean.max(1, keepdims=True)) * np.minimum(length, SURE_LENGTH)[:, None])
             entropy[has] = -mean.max(1)[has]
             if models.max_entropy is not None:
-                has &= entropy <= models.max_entropy[best]
+                rejected = has & (entropy > models.max_entropy[best])
             lang[has] = np.array(models.languages, object)[best[has]]
             score[has] = (1 / odds.sum(1))[has]
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(lang, pa.string()), pa.array(score), pa.array(entropy, from_pandas=True)], ["doc_id", "lang_pred", "score", "entropy"])
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(lang, pa.string()), pa.array(score), pa.array(entropy, from_pandas=True), pa.array(rejected)], ["doc_id", "lang_pred", "score", "entropy", "rejected"])
 
 
 def identify_language(documents: DataFrame, models: LanguageModels | None) -> DataFrame:
-    """doc_id, lang_pred, score (0 to 1) and entropy (nats per character) for every document, from its whole text alone.
+    """doc_id, lang_pred, score (0 to 1), entropy (nats per character) and rejected for every document, from its whole text alone.
 
+    A rejected text is too unlike all languages that were learned; lang_pred is the nearest of them.
     Null texts and texts without a letter are `und` with score 0 and no entropy, as are all texts without a model.
     Repeated rows give repeated results; other columns are dropped.
     """
-    return documents.select("doc_id", "text").mapInArrow(partial(_identify, models=models), "doc_id bigint, lang_pred string, score double, entropy double")
+    return documents.select("doc_id", "text").mapInArrow(partial(_identify, models=models), "doc_id bigint, lang_pred string, score double, entropy double, rejected boolean")
 
 
 def held_out(doc_id: Column) -> Column:

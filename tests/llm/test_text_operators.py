@@ -279,3 +279,18 @@ def test_rejected_documents_keep_their_grades(spark, data_root):
     rows = jobs.quality_selection(spark, folder).collect()
     assert sorted(r["doc_id"] for r in rows) == sorted(r["doc_id"] for r in jobs.table(spark, folder, "documents").select("doc_id").collect())
     assert {r["selected"] for r in rows} == {True, False} and all(r["selected"] == (r["top_probability"] >= jobs.SELECT_FROM) for r in rows)
+
+
+def test_texts_in_an_unknown_language_are_rejected(spark):
+    """Two made-up languages are learned; a third has letters of its own."""
+    def text(letters: str, seed: int) -> str:
+        rng = random.Random(seed)
+        return " ".join("".join(rng.choice(letters) for _ in range(rng.randrange(3, 8))) for _ in range(60))
+
+    alphabets = {"aa": "abcde", "kk": "klmno", None: "vwxyz"}
+    rows = [(i, text(letters, i), lang) for i, (lang, letters) in enumerate(list(alphabets.items()) * 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = identify_language(docs, fit_languages(docs, reject_share=0.01)).join(docs.select("doc_id", "lang"), "doc_id").toPandas()
+    known = got[got.lang.notna()]
+    assert (known.lang_pred == known.lang).all() and known.rejected.mean() <= 0.05
+    assert got[got.lang.isna()].rejected.all() and not identify_language(docs, fit_languages(docs)).where("rejected").count()
