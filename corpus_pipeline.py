@@ -3,6 +3,9 @@
 Each stage takes what the one before kept: poor and toxic documents go, one
 document of each group of near-duplicates stays, documents that hold benchmark
 passages go, secrets are blacked out, and the rest is packed into sequences.
+
+Null and empty texts count as poor once ratings exist. Repeated rows of a document are one document from the second
+stage on. A stage without rows passes none on.
 """
 
 from __future__ import annotations
@@ -18,6 +21,10 @@ from riskcohort.llm.secret_scan import find_secrets, fit_secret_field, redact
 from riskcohort.operators.sizing import fresh_folder
 
 
+# A document goes if a benchmark passage of this many characters stands in it; shorter matches can be chance.
+PASSAGE_CHARS = 50
+
+
 def select_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that most likely have the best grade."""
     graded = jobs.graded_documents(docs, jobs.table(spark, folder, "labels"))
@@ -31,8 +38,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without benchmark passages."""
-    hits = find_contamination(docs, jobs.table(spark, folder, "benchmark")).select("doc_id").distinct()
+    """Documents without benchmark passages. Short benchmark items, a single word say, don't make a document go."""
+    hits = find_contamination(docs, jobs.table(spark, folder, "benchmark")).where(F.col("end") - F.col("start") >= PASSAGE_CHARS).select("doc_id").distinct()
     return docs.join(hits, "doc_id", "left_anti")
 
 
