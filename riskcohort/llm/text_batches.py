@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text bytes that one step works on; bounds a task's memory whatever the batch size.
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 3 << 20
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
