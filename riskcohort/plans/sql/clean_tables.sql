@@ -53,7 +53,7 @@ clean_diagnoses AS (
     FROM dx_prefixed
 ),
 med_words AS (
-    SELECT patient_id, TRY_CAST(substr(dispensed_on, 1, 4) AS INTEGER) AS year,
+    SELECT patient_id, dispensed_on, TRY_CAST(substr(dispensed_on, 1, 4) AS INTEGER) AS year,
            CASE WHEN drug_text IS NOT NULL AND NOT regexp_matches(drug_text, '[^\x00-\x7F]') THEN
                list_filter(
                    list_transform(

@@ -29,6 +29,8 @@ class StudyConfig:
     history_start: int = 2003
     follow_up_year: int = 2013
     horizon: int = 5
+    # Events of later years are left out everywhere, as if the study had been made then.
+    last_event_year: int | None = None
     hba1c_test: str = V.HBA1C_TEST
     diabetes_hba1c: float = 6.5
     prediabetes_low: float = 5.7
@@ -59,7 +61,7 @@ class Study:
         self.spark = spark
         self.folder = folder
         self.config = config or StudyConfig()
-        self.tables = Tables(spark, folder, loaded_by)
+        self.tables = Tables(spark, folder, loaded_by, self.config.last_event_year)
         self.materialize = materialize
 
     def keep(self, df: DataFrame) -> DataFrame:

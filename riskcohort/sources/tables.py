@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskcohort.functions.clinical import period_year
+
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "demographics": T.StructType(
         [
@@ -72,6 +74,10 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 }
 
 EXTRACTS = ["demographics", "bmi_readings", "bp_readings", "diagnosis_events", "medication_orders", "lab_results"]
+EVENT_DATES = {
+    "bmi_readings": "measured_on", "bp_readings": "measured_on", "diagnosis_events": "recorded_on",
+    "medication_orders": "dispensed_on", "lab_results": "sampled_on",
+}
 VOCABULARIES = ["drug_names", "drug_class_map", "drug_classes", "code_labels"]
 
 
@@ -96,12 +102,13 @@ def read_csv_extract(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the raw tables of one folder, or to their state at an earlier load time (UTC)."""
+    """Lazy access to the raw tables of one folder, or to their state at an earlier load time (UTC), or to events up to a year."""
 
-    def __init__(self, spark: SparkSession, folder: str, loaded_by: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, loaded_by: str | None = None, last_year: int | None = None):
         self.spark = spark
         self.folder = folder
         self.loaded_by = loaded_by
+        self.last_year = last_year
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -111,5 +118,7 @@ class Tables:
             table = read_table(self.spark, self.folder, name)
             if self.loaded_by and "loaded_at" in table.columns:
                 table = table.where(F.col("loaded_at") <= F.lit(f"{self.loaded_by} UTC").cast("timestamp"))
+            if self.last_year and name in EVENT_DATES:
+                table = table.where(period_year(EVENT_DATES[name]) <= self.last_year)
             self._cache[name] = table
         return self._cache[name]
