@@ -3,7 +3,8 @@
 The field tags each word as outside, begin or inside of a secret. A word's
 evidence comes from its shape, its neighbours and how much of the file looks
 like code; the tags are decoded by Viterbi. It is fitted on windows of the
-corpus into which made-up secrets are put.
+corpus into which made-up secrets are put, and numbers and addresses that only
+look like secrets.
 """
 
 from __future__ import annotations
@@ -46,12 +47,12 @@ _CLASSES[np.frombuffer(b"0123456789", np.uint8)] = 1
 _CLASSES[np.frombuffer(b"abcdefghijklmnopqrstuvwxyz", np.uint8)] = 2
 _CLASSES[np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", np.uint8)] = 3
 _CLASSES[np.frombuffer(b"+/_=-", np.uint8)] = 4
-FORMS, LENGTHS = 3 * 3 * 2 * 2, 6 * 3
+FORMS, LENGTHS = 3 * 3 * 2 * 2, 6 * 4
 FEATURES = ("form", "length", "before", "second", "after", "file")
 
 
 def word_shapes(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The shape of each word: its form (digits, mix of cases, marks, other letters), its length with digits, and whether it has digits."""
+    """The shape of each word: its form (digits, mix of cases, marks, other letters), its length with digits (or nothing but digits and marks), and whether it has digits."""
     offsets = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1].astype(np.int64)
     data = np.frombuffer(words.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
     offsets = offsets - offsets[0]
@@ -61,7 +62,8 @@ def word_shapes(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     digits = np.where(count[1] == 0, 0, np.where(count[1] * 5 < size, 1, 2))
     cases = np.where((count[2] > 0) & (count[3] > 1), 2, np.where(count[3] > 1, 1, 0))
     plain = (sum(count.values()) + 4 < size) & (size > 0)
-    return ((digits * 3 + cases) * 2 + (count[4] > 0)) * 2 + plain, length * 3 + digits, count[1] > 0
+    numeric = np.where((digits > 0) & (count[2] + count[3] == 0), 3, digits)
+    return ((digits * 3 + cases) * 2 + (count[4] > 0)) * 2 + plain, length * 4 + numeric, count[1] > 0
 
 
 def neighbour_buckets(words: pa.Array) -> np.ndarray:
@@ -152,8 +154,26 @@ def made_up_secret(rng: random.Random) -> list[str]:
     return [*lead, words]
 
 
+def made_up_number(rng: random.Random) -> list[str]:
+    """Words of an invented card or phone number, network or mail address, date, or order number: none of them is a secret."""
+
+    def digits(n: int) -> str:
+        return "".join(rng.choices("0123456789", k=n))
+
+    def name() -> str:
+        return "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(3, 10)))
+
+    card = [digits(4) for _ in range(4)]
+    number = rng.choice((
+        ["".join(card)], ["-".join(card)], card, [".".join(str(rng.randint(1, 254)) for _ in range(4))],
+        [f"{name()}.{digits(2)}@{name()}{digits(1)}.{name()}.com"], [f"{name()}@{name()}.org"], [f"https://{name()}.com/{name()}/{digits(5)}"],
+        [f"+{digits(2)}-{digits(3)}-{digits(7)}"], [f"20{digits(2)}-0{rng.randint(1, 9)}-1{digits(1)}T1{digits(1)}:{digits(2)}:00"], [f"{name().upper()}-{digits(8)}"], [digits(rng.randint(6, 20))],
+    ))
+    return [*rng.choice(([], [], ["number"], ["card"], ["address:"], ["id"], ["order"], ["date:"], ["is"], ["contact", "is"])), *number]
+
+
 def _window_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A few windows of words per document; every other one gets a made-up secret."""
+    """A few windows of words per document; every other one gets a made-up secret, and every other one something that looks like one."""
     for batch in text_slices(batches):
         texts, tags = [], []
         for doc_id, text in zip(batch["doc_id"].to_pylist() * WINDOWS, texts_of(batch).to_pylist() * WINDOWS):
@@ -161,6 +181,9 @@ def _window_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = re.split("[ \n]", text)
             at = rng.randrange(max(1, len(words) - WINDOW))
             words = words[at : at + WINDOW]
+            if rng.random() < 0.5:
+                place = rng.randint(0, len(words))
+                words[place:place] = made_up_number(rng)
             marks = [OUTSIDE] * len(words)
             place = rng.randint(0, len(words))
             if rng.random() < 0.5:

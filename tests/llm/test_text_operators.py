@@ -210,6 +210,18 @@ def test_secrets_are_found_placed_and_blacked_out(spark, odd_documents):
     assert found[0]["clean"] is None and len(found) == documents.count()
 
 
+def test_numbers_and_addresses_are_no_secrets(spark):
+    # Card numbers, addresses and secrets, all made up for the test.
+    plain = ["4929 1736 0482 5519", "4929173604825519", "203.0.113.77", "anna.lee42@mail7.example.com", "2021-03-14T15:09:26", "+49-170-5550199"]
+    secrets = ["Zk3v9QpL0xWq8RtY2mNb", "f81k2m9x0q7w3e5r6t1y8u4i", "Q7W9E2R5T8Y1U4I7O0P3"]
+    rows = [(i, prose(i, 150)) for i in range(400)]
+    rows += [(1000 + i, f"{prose(i, 40)} {w} {prose(i + 1, 40)}") for i, w in enumerate(plain * 5)]
+    rows += [(2000 + i, f"{prose(i, 40)} the key is {w} {prose(i + 1, 40)}") for i, w in enumerate(secrets * 5)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"] for r in find_secrets(documents, fit_secret_field(documents.where("doc_id < 1000"))).where("size(secret_spans) > 0").collect()}
+    assert len([i for i in found if i < 2000]) <= 1 and len([i for i in found if i >= 2000]) >= 14
+
+
 def test_secrets_that_patterns_cover_in_part_are_blacked_out_whole(spark):
     widths = (FORMS, LENGTHS, NEIGHBOURS, NEIGHBOURS, NEIGHBOURS, len(FILE_LEVELS) + 1, 3)
     field = SecretField(*(np.zeros((w, 3)) for w in widths))
