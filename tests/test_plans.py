@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 
 from riskcohort.plans import cohort_jobs
+from riskcohort.plans.evaluation_jobs import baseline_lab_rows
 from riskcohort.plans.study import Study
 
 
@@ -26,3 +27,8 @@ def test_cohort_jobs_stay_in_the_jvm(spark, data_root):
     for job in (cohort_jobs.clean_medications, cohort_jobs.training_labels, cohort_jobs.outcome_onset):
         plan = _plan(job(spark, folder))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_baseline_grid_is_expanded_once(spark, data_root):
+    rows = baseline_lab_rows(spark, os.path.join(data_root, "sf0.001"))
+    assert "Generate" not in _plan(rows.where("value is not null"))
