@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
+from riskcohort.operators.bootstrap import bootstrap_areas
 from riskcohort.operators.cohorts import attrition
-from riskcohort.operators.metrics import score_deciles
+from riskcohort.operators.metrics import auprc, curve_table, score_deciles
+from riskcohort.operators.modeling import auroc
 from riskcohort.plans.evaluation_jobs import bootstrap_intervals
 
 
@@ -44,3 +47,29 @@ def test_bootstrap_intervals_hold_the_replicates(spark):
     full = found[found["g"] == "a"]
     assert full["auroc_low"].nunique() == 1 and full["auroc"].nunique() > 5
     assert full["auroc"].quantile(0.025) == pytest.approx(full["auroc_low"].iloc[0])
+
+
+def test_bootstrap_areas_spread_like_redrawn_rows(spark):
+    rng = np.random.default_rng(1)
+    y = np.arange(300) % 3 == 0
+    score = np.round(rng.normal(size=300) + 0.7 * y, 1)
+    rows = [("a", int(label), float(s)) for label, s in zip(y, score)]
+    curve = curve_table(spark.createDataFrame(rows, "g string, y int, score double"), ["g"])
+    cases, others = score[y], score[~y]
+    drawn = [(rng.choice(cases, len(cases)), rng.choice(others, len(others))) for _ in range(2_000)]
+    redrawn = [auroc(np.concatenate(pair), np.arange(300) < len(cases)) for pair in drawn]
+    for part_rows in (20, 1_000):
+        found = bootstrap_areas(curve, ["g"], 2_000, 23, part_rows).toPandas()
+        again = bootstrap_areas(curve.repartition(7), ["g"], 2_000, 23, part_rows).toPandas()
+        assert sorted(found["auroc"]) == sorted(again["auroc"]) and sorted(found["replicate"]) == list(range(2_000))
+        assert found["auroc"].mean() == pytest.approx(np.mean(redrawn), abs=0.004)
+        assert found["auroc"].std() == pytest.approx(np.std(redrawn), rel=0.1)
+        exact = auprc(curve, ["g"]).first()["auprc"]
+        assert found["auprc"].mean() == pytest.approx(exact, abs=0.05)
+
+
+def test_bootstrap_areas_of_scores_that_tell_all(spark):
+    rows = [("a", int(i < 50), float(-i)) for i in range(200)]
+    curve = curve_table(spark.createDataFrame(rows, "g string, y int, score double"), ["g"])
+    found = bootstrap_areas(curve, ["g"], 5, 23, 30).toPandas()
+    assert found["auroc"].tolist() == [1.0] * 5 and found["auprc"].tolist() == pytest.approx([1.0] * 5)
