@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+from riskcohort.operators.dated import latest_values, number_dates
 from riskcohort.plans import cohort_jobs
 from riskcohort.plans.evaluation_jobs import baseline_lab_rows
 from riskcohort.plans.study import Study
@@ -32,3 +33,9 @@ def test_cohort_jobs_stay_in_the_jvm(spark, data_root):
 def test_baseline_grid_is_expanded_once(spark, data_root):
     rows = baseline_lab_rows(spark, os.path.join(data_root, "sf0.001"))
     assert "Generate" not in _plan(rows.where("value is not null"))
+
+
+def test_carried_values_are_copied_after_all_shuffles(spark):
+    values = spark.createDataFrame([(1, 20080105, "a", 1.0)], "patient_id long, date int, feature string, value double")
+    plan = _plan(latest_values(number_dates([values]), values))
+    assert "Generate" in plan and "Exchange" not in plan.split("Generate")[0]
