@@ -6,7 +6,7 @@ from __future__ import annotations
 import os
 
 from riskcohort.operators.dated import latest_values, number_dates
-from riskcohort.plans import cohort_jobs
+from riskcohort.plans import cohort_jobs, dataset_jobs
 from riskcohort.plans.evaluation_jobs import baseline_lab_rows
 from riskcohort.plans.study import Study
 
@@ -35,6 +35,11 @@ def test_baseline_grid_is_expanded_once(spark, data_root):
     assert "Generate" not in _plan(rows.where("value is not null"))
 
 
+def test_wide_panel_is_shuffled_once(spark, data_root):
+    plan = _plan(dataset_jobs.baseline_panel(spark, os.path.join(data_root, "sf0.001")))
+    assert plan.split("Union")[0].count("Exchange") == 1
+
+
 def test_carried_values_are_copied_after_all_shuffles(spark):
     values = spark.createDataFrame([(1, 20080105, "a", 1.0)], "patient_id long, date int, feature string, value double")
     plan = _plan(latest_values(number_dates([values]), values))
