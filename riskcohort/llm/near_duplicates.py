@@ -220,17 +220,17 @@ def _shingle_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def rows_of(table: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of a table whose doc_id is among `ids`.
+    """Rows of a table whose doc_id is among `ids`, and a few others whose hash is the same.
 
-    A broadcast bitmap of hashed ids, of bounded size, drops most other rows before the exact join shuffles them.
+    A broadcast bitmap of hashed ids, of bounded size, tells them. No row is shuffled; an exact join is left to the caller,
+    after a step that makes rows smaller or drops columns. Right here, Spark would do that join first, on all texts.
     """
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)) + 1
     part, place = F.bitmap_bucket_number(slot).alias("part"), F.bitmap_bit_position(slot)
     bitmap = ids.select(part, place.alias("place")).groupBy("part").agg(F.bitmap_construct_agg("place").alias("bits"))
     byte = F.conv(F.hex(F.substring("bits", (F.col("place") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("bigint")
     hit = F.getbit(byte, (F.col("place") % 8).cast("int")) == 1
-    near = table.select("*", part, place.alias("place")).join(F.broadcast(bitmap), "part").where(hit).drop("part", "place", "bits")
-    return near.join(ids, "doc_id", "left_semi")
+    return table.select("*", part, place.alias("place")).join(F.broadcast(bitmap), "part").where(hit).drop("part", "place", "bits")
 
 
 def smallest_member(links: DataFrame, scratch: ScratchTables, rounds: int | None = None) -> DataFrame:
@@ -279,7 +279,7 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     paired = members.select("*", other).select("doc_id", "band", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
     values, pair = single.drop("n"), ["band", "first", "second"]
     hopeful = scratch.put(paired.join(values, "doc_id").groupBy(*pair).applyInArrow(_with_partner, paired.schema))
-    sets = rows_of(texts, hopeful.select("doc_id").distinct()).dropDuplicates(["doc_id"]).mapInArrow(_shingle_sets, "doc_id bigint, shingles binary")
+    sets = rows_of(texts, hopeful.select("doc_id")).mapInArrow(_shingle_sets, "doc_id bigint, shingles binary").dropDuplicates(["doc_id"])
     links = scratch.put(hopeful.join(values, "doc_id").join(sets, "doc_id").groupBy(*pair).applyInArrow(_links, "id bigint, near bigint, links bigint"))
     classes = smallest_member(links.where("id != near").select(F.col("near").alias("a"), F.col("id").alias("b")), scratch)
     degree = links.groupBy(F.col("id").alias("first")).agg(F.sum("links").alias("n_links"))

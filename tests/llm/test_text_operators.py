@@ -18,7 +18,7 @@ from riskcohort.llm.chat import ChatTemplate, format_conversations, learned_text
 from riskcohort.llm.decontaminate import find_contamination
 from riskcohort.llm.language import fit_languages, identify_language
 from riskcohort.llm.licenses import find_licenses
-from riskcohort.llm.near_duplicates import fewest_matches, near_duplicate_classes
+from riskcohort.llm.near_duplicates import fewest_matches, near_duplicate_classes, rows_of
 from riskcohort.llm.nearest import top_k, whole_vector
 from riskcohort.llm.packing import Limits, pack_documents, pack_examples
 from riskcohort.llm.quality import fit_grader, grade_documents
@@ -171,6 +171,18 @@ def test_every_link_of_a_large_group_counts(spark):
     assert {(r["class_id"], r["n_copies"], r["n_links"]) for r in got} == {(0, 1, len(texts) - 1)}
 
 
+def test_wanted_texts_are_found_without_a_shuffle(spark):
+    texts = spark.range(1000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = rows_of(texts, texts.where("doc_id % 100 = 7").select("doc_id"))
+        assert "hashpartitioning(doc_id" not in found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r["doc_id"] for r in found.collect()) == list(range(7, 1000, 100))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_benchmark_passages_are_found_despite_edits(spark):
     passage = prose(77, 40)
     edited = passage.replace("river", "rivr").upper().replace(" ", ", ", 5)
