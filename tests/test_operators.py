@@ -137,6 +137,29 @@ def test_imputation_uses_training_folds_only(spark):
     assert again[2] == 20.0
 
 
+def test_scaling_leaves_values_where_they_are(spark):
+    """Held-out values meet broadcast statistics of the other folds; no join sorts or shuffles the values."""
+    import numpy as np
+
+    values = {i: float((i * 37) % 101) if i % 6 else None for i in range(60)}
+    rows = spark.createDataFrame([(i, i % 3, "a", v) for i, v in values.items()], "patient_id long, fold int, test string, value double")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        scaled = VAL.standardize_folds(rows, "test", 3)
+        plan = scaled._jdf.queryExecution().executedPlan().toString()
+        assert "LeftOuter" in plan and not [line for line in plan.splitlines() if "SortMergeJoin" in line and "LeftOuter" in line]
+        got = {r["patient_id"]: r["z"] for r in scaled.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    for fold in range(3):
+        train = [v for i, v in values.items() if i % 3 != fold]
+        fill = np.median([v for v in train if v is not None])
+        filled = np.array([fill if v is None else v for v in train])
+        for i in range(fold, 60, 3):
+            assert abs(got[i] - ((fill if values[i] is None else values[i]) - filled.mean()) / filled.std()) < 1e-9
+
+
 def test_merge_is_order_free_and_idempotent(spark):
     import datetime as dt
 
