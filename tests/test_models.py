@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from riskcohort.operators import boosting
 from riskcohort.operators.boosting import L2, NO_SPLIT, Trees, boost, feature_edges, to_bins, tree_margins
 from riskcohort.operators.logistic import fit_scaler, lasso_path
 from riskcohort.operators.modeling import (
@@ -160,6 +161,38 @@ def test_trees_grow_alike_alone_and_together_in_any_row_order():
         assert tree_margins(table, models[k]) == pytest.approx(together[k]) and len(models[k].feat) == counts[k]
 
 
+def test_large_nodes_are_summed_two_features_at_a_time(monkeypatch):
+    """One split of many rows: few passes over them, and the same gains as when all thresholds are tried one by one."""
+    rng = np.random.default_rng(5)
+    x, n = rng.integers(0, 9, (4000, 5)).astype(float), 4000
+    y = (x[:, 3:4] + 3 * rng.normal(size=(n, 1)) > 4).astype(float)
+    edges, passes, sums = feature_edges(x), [], boosting._sums
+    monkeypatch.setattr(boosting, "_sums", lambda key, values, cells: passes.append(len(key)) or sums(key, values, cells))
+    table = to_bins(x, edges)
+    _, models = boost(table, np.array([len(e) + 2 for e in edges]), y, np.ones((1, n), bool), np.array([1]), np.array([1.0]), 1, keep=True)
+    # Two pairs of features, the fifth one, and the leaves.
+    assert passes == [n] * 4
+    share = y.mean()
+    gains = {}
+    for j, b in itertools.product(range(5), range(10)):
+        left = table[:, j] <= b
+        if 0 < left.sum() < n:
+            gains[j, b] = sum((share - y[side]).sum() ** 2 / (side.sum() * share * (1 - share) + L2) for side in (left, ~left))
+    assert gains[int(models[0].feat[0, 0]), int(models[0].thr[0, 0])] == pytest.approx(max(gains.values()))
+
+
+def test_models_of_many_rows_grow_one_after_the_other(monkeypatch):
+    """What a task holds at once does not grow with the number of models."""
+    rng = np.random.default_rng(6)
+    table, y = rng.integers(1, 9, (500, 3)).astype(np.uint8), rng.integers(0, 2, (500, 1)).astype(float)
+    train = np.stack([np.arange(500) % 4 != k for k in range(4)])
+    arguments = table, np.full(3, 10), y, train, np.array([3, 9, 5, 7]), np.full(4, 0.3), 3
+    together, grow, rows = boost(*arguments)[0], boosting._grow_tree, []
+    monkeypatch.setattr(boosting, "TOGETHER", 1000)
+    monkeypatch.setattr(boosting, "_grow_tree", lambda *a: rows.append(a[1].shape[1]) or grow(*a))
+    assert (boost(*arguments)[0] == together).all() and max(rows) == 1000
+
+
 def test_shapley_values_add_up_to_margins(spark):
     rows = _planted(spark).withColumn("labels", F.array(F.col("y").cast("double"))).select("task", "patient_id", "labels", "x")
     fits = fit_models(rows, ["task"], BoostedTrees(((25, 0.3, 4),)), 3)
