@@ -181,6 +181,18 @@ def test_large_nodes_are_summed_two_features_at_a_time(monkeypatch):
     assert gains[int(models[0].feat[0, 0]), int(models[0].thr[0, 0])] == pytest.approx(max(gains.values()))
 
 
+@pytest.mark.parametrize("n", [200, 9000])
+def test_sums_of_features_with_few_and_many_bins_keep_apart(n):
+    """Sums of some of the rows, in three nodes, against one feature, bin and node at a time."""
+    rng, sizes = np.random.default_rng(8), np.array([3, 31, 4])
+    columns = np.stack([rng.integers(0, size, n) for size in sizes]).astype(np.uint8)
+    rows = np.flatnonzero(rng.random(n) < 0.7)
+    slot, values = rng.integers(0, 3, len(rows)), rng.integers(-9, 9, len(rows)) + 1j * rng.integers(1, 9, len(rows))
+    found = boosting._histograms(boosting.index_bins(columns, sizes, np.arange(3)), slot, rows, 3, [values])
+    want = [[values[(slot == node) & (columns[j, rows] == b)].sum() for j in range(3) for b in range(sizes[j])] for node in range(3)]
+    assert (found[:, 0] + 1j * found[:, 1] == np.array(want)).all()
+
+
 def test_models_of_many_rows_grow_one_after_the_other(monkeypatch):
     """What a task holds at once does not grow with the number of models."""
     rng = np.random.default_rng(6)
