@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from riskcohort.operators import boosting
+from riskcohort.operators import boosting, modeling
 from riskcohort.operators.boosting import L2, NO_SPLIT, Trees, boost, feature_edges, to_bins, tree_margins
 from riskcohort.operators.logistic import fit_scaler, lasso_path
 from riskcohort.operators.modeling import (
@@ -98,6 +98,17 @@ def test_nested_models_score_each_patient_once_without_leaks(spark, model):
     assert not search[search.fold == 0].mean_auroc.equals(again[again.fold == 0].mean_auroc)
 
 
+def test_few_groups_share_their_search_among_tasks(spark, monkeypatch):
+    """One group's settings are tried in several tasks, and the models are those of a search in one task."""
+    rows = _planted(spark).withColumn("labels", F.array(F.col("y").cast("double")))
+    model, found = BoostedTrees(((20, 0.2, 3), (5, 0.01, 4), (30, 0.1, 3), (9, 0.3, 5))), []
+    assert modeling.search_tasks(rows, ["task"], model) > 1 == modeling.search_tasks(rows, ["patient_id"], model)
+    for tasks in (1, 3):
+        monkeypatch.setattr(modeling, "search_tasks", lambda *_: tasks)
+        found.append(fit_models(rows, ["task"], model, 3).collect())
+    assert found[0] == found[1] and len(found[0][0]["candidates"]) == 4
+
+
 def test_logistic_coefficients_are_named(spark):
     run = nested_models(_planted(spark), ["task"], sample_logistic(2, 1), seed=3, k_outer=3)
     found = coefficients(run.fits, ["task", "fold"], ["a", "b", "c", "d"]).toPandas().pivot(index="fold", columns="feature", values="coef")
