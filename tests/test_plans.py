@@ -44,3 +44,10 @@ def test_carried_values_are_copied_after_all_shuffles(spark):
     values = spark.createDataFrame([(1, 20080105, "a", 1.0)], "patient_id long, date int, feature string, value double")
     plan = _plan(latest_values(number_dates([values]), values))
     assert "Generate" in plan and "Exchange" not in plan.split("Generate")[0]
+
+
+def test_cohorts_read_events_that_were_cleaned_once(spark, data_root):
+    study = Study(spark, os.path.join(data_root, "sf0.001"))
+    for events in (study.diagnoses, study.med_classes, study.panel().lab_values):
+        plan = _plan(events)
+        assert not any(raw in plan for raw in ("diagnosis_events", "medication_orders", "lab_results"))
