@@ -6,7 +6,7 @@ from __future__ import annotations
 import os
 
 from riskcohort.operators.dated import latest_values, number_dates
-from riskcohort.plans import cohort_jobs, dataset_jobs
+from riskcohort.plans import cohort_jobs, dataset_jobs, epidemiology_jobs
 from riskcohort.plans.evaluation_jobs import baseline_lab_rows
 from riskcohort.plans.study import Study
 
@@ -51,3 +51,7 @@ def test_cohorts_read_events_that_were_cleaned_once(spark, data_root):
     for events in (study.diagnoses, study.med_classes, study.panel().lab_values):
         plan = _plan(events)
         assert not any(raw in plan for raw in ("diagnosis_events", "medication_orders", "lab_results"))
+
+
+def test_matched_histories_read_stored_values(spark, data_root):
+    assert "lab_results" not in _plan(epidemiology_jobs.matched_case_histories(spark, os.path.join(data_root, "sf0.001")))
