@@ -8,7 +8,7 @@ import os
 from riskcohort.operators.dated import latest_values, number_dates
 from riskcohort.plans import cohort_jobs, dataset_jobs, epidemiology_jobs
 from riskcohort.plans.evaluation_jobs import baseline_lab_rows
-from riskcohort.plans.study import Study
+from riskcohort.plans.study import Study, StudyConfig
 
 
 def _plan(df) -> str:
@@ -55,3 +55,10 @@ def test_cohorts_read_events_that_were_cleaned_once(spark, data_root):
 
 def test_matched_histories_read_stored_values(spark, data_root):
     assert "lab_results" not in _plan(epidemiology_jobs.matched_case_histories(spark, os.path.join(data_root, "sf0.001")))
+
+
+def test_a_study_of_other_years_shares_cleaned_events(spark, data_root):
+    folder, years = os.path.join(data_root, "sf0.001"), {"baseline": 2005, "horizon": 3, "follow_up_year": 2008, "last_event_year": 2008}
+    shared, alone = Study(spark, folder).of_years(**years), Study(spark, folder, StudyConfig(**years))
+    assert "diagnosis_events" not in _plan(shared.diagnoses)
+    assert sorted(shared.labels.collect()) == sorted(alone.labels.collect())
