@@ -6,7 +6,7 @@ from __future__ import annotations
 import os
 
 from riskcohort.operators.dated import latest_values, number_dates
-from riskcohort.plans import cohort_jobs, dataset_jobs, epidemiology_jobs
+from riskcohort.plans import cohort_jobs, dataset_jobs, epidemiology_jobs, feature_jobs, report_jobs
 from riskcohort.plans.evaluation_jobs import baseline_lab_rows
 from riskcohort.plans.study import Study, StudyConfig
 
@@ -62,3 +62,11 @@ def test_a_study_of_other_years_shares_cleaned_events(spark, data_root):
     shared, alone = Study(spark, folder).of_years(**years), Study(spark, folder, StudyConfig(**years))
     assert "diagnosis_events" not in _plan(shared.diagnoses)
     assert sorted(shared.labels.collect()) == sorted(alone.labels.collect())
+
+
+def test_characteristics_come_from_one_study(spark, data_root, monkeypatch):
+    made = []
+    for jobs in (report_jobs, feature_jobs):
+        monkeypatch.setattr(jobs, "Study", lambda *args: made.append(args) or Study(*args))
+    report_jobs.characteristics_table(spark, os.path.join(data_root, "sf0.001"))
+    assert len(made) == 1
