@@ -70,3 +70,8 @@ def test_characteristics_come_from_one_study(spark, data_root, monkeypatch):
         monkeypatch.setattr(jobs, "Study", lambda *args: made.append(args) or Study(*args))
     report_jobs.characteristics_table(spark, os.path.join(data_root, "sf0.001"))
     assert len(made) == 1
+
+
+def test_sequence_values_are_looked_up_in_one_loop(spark, data_root):
+    plan = dataset_jobs.sequence_dataset(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "transform(" in plan.split("Join")[0]
