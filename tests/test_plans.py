@@ -75,3 +75,9 @@ def test_characteristics_come_from_one_study(spark, data_root, monkeypatch):
 def test_sequence_values_are_looked_up_in_one_loop(spark, data_root):
     plan = dataset_jobs.sequence_dataset(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert "transform(" in plan.split("Join")[0]
+
+
+def test_history_sets_use_the_study_that_they_are_given(spark, data_root, monkeypatch):
+    study = Study(spark, os.path.join(data_root, "sf0.001"))
+    monkeypatch.setattr(dataset_jobs, "Study", None)
+    assert dataset_jobs.stored_histories(study).limit(1).count()
