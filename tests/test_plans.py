@@ -81,3 +81,9 @@ def test_history_sets_use_the_study_that_they_are_given(spark, data_root, monkey
     study = Study(spark, os.path.join(data_root, "sf0.001"))
     monkeypatch.setattr(dataset_jobs, "Study", None)
     assert dataset_jobs.stored_histories(study).limit(1).count()
+
+
+def test_sequences_use_the_study_that_they_are_given(spark, data_root, monkeypatch):
+    study = Study(spark, os.path.join(data_root, "sf0.001"))
+    monkeypatch.setattr(feature_jobs, "Study", None)
+    assert feature_jobs.vitals_sequences(study).count() == study.population_labels("diabetes").where("outcome = 'eyes'").count()
